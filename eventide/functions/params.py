@@ -60,7 +60,7 @@ def _number_value(text: Column) -> Column:
     """Value of an optional ``+`` and decimal digits, capped so huge numbers stay huge."""
     digits = F.regexp_replace(text, r"^\+?0*", "")
     return F.when(F.length(digits) > 12, F.lit(10**12)).otherwise(
-        F.coalesce(F.try_cast(F.nullif(digits, F.lit("")), "long"), F.lit(0))
+        F.coalesce(F.nullif(digits, F.lit("")).try_cast("long"), F.lit(0))
     )
 
 

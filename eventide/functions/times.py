@@ -53,38 +53,28 @@ def parse_rfc3339(text: Column) -> Column:
     microseconds (finer digits cut off) and in whole epoch seconds, or NULL when
     the text is not such a date-time, names an impossible date or time, or
     lies outside the stored range 1970-01-01T00:00:00Z to 2106-02-07T06:28:15Z.
+    One regular-expression check fixes the shape; fields are then read by
+    position.
     """
     ok = F.coalesce(text.rlike(_RFC3339), F.lit(False))
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, _RFC3339, i)
-
-    frac = F.rpad(F.substring(part(7), 1, 6), 6, "0")
-    seconds = F.concat(part(6), F.lit("."), frac).cast("decimal(8,6)")
-    local = F.try_make_timestamp(
-        part(1).cast("int"),
-        part(2).cast("int"),
-        part(3).cast("int"),
-        part(4).cast("int"),
-        part(5).cast("int"),
-        seconds,
-        F.lit("UTC"),
-    )
-    offset = part(8)
-    off_h = F.substring(offset, 2, 2).cast("int")
-    off_m = F.substring(offset, 5, 2).cast("int")
+    def num(pos: int, n: int) -> Column:
+        return F.substring(text, pos, n).try_cast("int")
+
+    rest = F.substring(text, 20, 64)
+    zulu = F.upper(F.substring(text, -1, 1)) == "Z"
+    offset = F.when(zulu, F.lit("Z")).otherwise(F.substring(text, -6, 6))
+    frac = F.rpad(F.substring(F.regexp_extract(rest, r"^\.([0-9]+)", 1), 1, 6), 6, "0")
+    seconds = F.concat(F.substring(text, 18, 2), F.lit("."), frac).try_cast("decimal(8,6)")
+    local = F.try_make_timestamp(num(1, 4), num(6, 2), num(9, 2), num(12, 2), num(15, 2), seconds, F.lit("UTC"))
+    off_h = F.substring(offset, 2, 2).try_cast("int")
+    off_m = F.substring(offset, 5, 2).try_cast("int")
     sign = F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_s = F.when(F.upper(offset) == "Z", F.lit(0)).otherwise(sign * (off_h * 3600 + off_m * 60))
-    offset_ok = (F.upper(offset) == "Z") | ((off_h <= 23) & (off_m <= 59))
+    offset_s = F.when(zulu, F.lit(0)).otherwise(sign * (off_h * 3600 + off_m * 60))
+    offset_ok = zulu | ((off_h <= 23) & (off_m <= 59))
     micros = F.unix_micros(local) - offset_s.cast("long") * F.lit(1_000_000)
     whole = F.floor(micros / F.lit(1_000_000)).cast("long")
-    valid = (
-        ok
-        & offset_ok
-        & (part(6).cast("int") <= 59)
-        & local.isNotNull()
-        & whole.between(0, MAX_STORED_SECOND)
-    )
+    valid = ok & offset_ok & (num(18, 2) <= 59) & local.isNotNull() & whole.between(0, MAX_STORED_SECOND)
     return F.when(valid, F.struct(micros.alias("micros"), whole.alias("seconds")))
 
 

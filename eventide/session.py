@@ -37,3 +37,16 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared root for one run of a job."""
     return os.path.join(shared_root(spark), "eventide", f"{label}-{uuid.uuid4().hex}")
+
+
+def spread(df):
+    """Round-robin ``df`` over the cluster's cores when it has fewer partitions.
+
+    Large inputs already arrive in many splits and are returned unchanged; a
+    small input stored as one row group would otherwise leave CPU-heavy
+    per-row work (JSON validation, protobuf decoding) on a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

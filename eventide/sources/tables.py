@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventide.functions.times import day_key, to_datetime, ts_lit
 from eventide.schemas import TABLE_SCHEMAS, stored_event
@@ -83,12 +84,28 @@ def write_events(
     )
 
 
+# Types of the lineage columns raw tables may carry besides the event columns.
+LINEAGE_COLUMNS = {
+    "body_id": T.LongType(),
+    "batch_id": T.LongType(),
+    "topic": T.StringType(),
+    "partition": T.IntegerType(),
+    "offset": T.LongType(),
+}
+
+
 def read_events(spark: SparkSession, path: str, kind: str, *, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Read a raw table written by :func:`write_events` with its declared schema."""
-    schema = stored_event(kind)
-    df = spark.read.option("basePath", path).parquet(path)
-    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-    return df.select(*cols, *[F.col(c) for c in extra if c in df.columns], "day")
+    """Read a raw table written by :func:`write_events` with its declared schema.
+
+    ``extra`` names lineage columns (see ``LINEAGE_COLUMNS``) stored beside the
+    event columns. The schema is given, so an empty table reads as no rows.
+    """
+    schema = T.StructType(
+        list(stored_event(kind).fields)
+        + [T.StructField(c, LINEAGE_COLUMNS[c]) for c in extra]
+        + [T.StructField("day", T.IntegerType())]
+    )
+    return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
 def day_range_filter(start, stop=None):
