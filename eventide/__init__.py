@@ -9,4 +9,8 @@ Operators are plain ``DataFrame -> DataFrame`` functions shared by batch jobs
 (``eventide.plans``) and Structured Streaming jobs (``eventide.streaming``).
 """
 
+from eventide.session import ship_code as _ship_code
+
+_ship_code()
+
 __all__ = ["functions", "operators", "plans", "schemas", "session", "sources", "streaming"]

@@ -50,3 +50,17 @@ def spread(df):
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def ship_code() -> None:
+    """Send this package's code to Python workers with each task.
+
+    Functions that run inside tasks (Arrow-batch decoders, per-partition
+    summaries) are pickled by value, so executors need no copy of the package
+    installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
