@@ -56,6 +56,37 @@ def _grid_samples(sparse: DataFrame, labels, measures: dict[str, str], end_k: in
     return running.select(*labels, F.explode(F.sequence("k", "until")).alias("k"), *measures)
 
 
+def request_increments(
+    requests: DataFrame, *, origin, end, step_s: int = DEFAULT_STEP_S, labels=SERIES_LABELS
+) -> DataFrame:
+    """Requests per series and grid index ``k`` of the first instant at or after them.
+
+    Increments are additive: those of any split of the log sum to those of
+    the whole log, which is what lets a stream keep them per micro-batch.
+    """
+    origin_us, step_us = _micros(origin), step_s * 1_000_000
+    end_k = (_micros(end) - origin_us) // step_us
+    k = _ceil_index(F.unix_micros("ts"), origin_us, step_us)
+    return (
+        requests.groupBy(*labels, k.alias("k"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("k") <= end_k)
+    )
+
+
+def counts_from_increments(
+    increments: DataFrame, *, origin, end, step_s: int = DEFAULT_STEP_S, labels=SERIES_LABELS
+) -> DataFrame:
+    """Cumulative counters on the grid from (possibly repeated) sparse increments."""
+    origin_dt, step_us = to_datetime(origin), step_s * 1_000_000
+    end_k = (_micros(end) - _micros(origin_dt)) // step_us
+    sparse = increments.groupBy(*labels, "k").agg(F.sum("n").alias("n"))
+    grid = _grid_samples(sparse, labels, {"value": "n"}, end_k)
+    return grid.select(
+        *labels, grid_instant(F.col("k"), origin_dt, step_s).alias("ts"), F.col("value").cast("double").alias("value")
+    )
+
+
 def request_count_samples(
     requests: DataFrame, *, origin, end, step_s: int = DEFAULT_STEP_S, labels=SERIES_LABELS
 ) -> DataFrame:
@@ -65,10 +96,8 @@ def request_count_samples(
     runs through ``end``; ``value`` counts its requests with ``ts <= instant``.
     """
     origin_dt, step_us = to_datetime(origin), step_s * 1_000_000
-    origin_us = _micros(origin_dt)
-    end_k = (_micros(end) - origin_us) // step_us
-    k = _ceil_index(F.unix_micros("ts"), origin_us, step_us)
-    sparse = requests.groupBy(*labels, k.alias("k")).agg(F.count(F.lit(1)).alias("n")).where(F.col("k") <= end_k)
+    end_k = (_micros(end) - _micros(origin_dt)) // step_us
+    sparse = request_increments(requests, origin=origin, end=end, step_s=step_s, labels=labels)
     grid = _grid_samples(sparse, labels, {"value": "n"}, end_k)
     return grid.select(
         *labels, grid_instant(F.col("k"), origin_dt, step_s).alias("ts"), F.col("value").cast("double").alias("value")

@@ -92,8 +92,13 @@ def flatten_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored
 
 
-def consume(spark: SparkSession, topic_records: DataFrame, root: str, *, batch_id: int | None = None) -> DataFrame:
-    """Decode, flatten and store records under ``root``; returns per-kind stored counts.
+def consume(
+    spark: SparkSession, topic_records: DataFrame, root: str, *, batch_id: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Decode, flatten and store records under ``root``.
+
+    Returns the stored flat rows (cut from their lineage, so reusing them does
+    not decode again) and the per-kind stored counts.
 
     Stored rows keep ``topic, partition, offset`` so each row traces back to
     its record. With ``batch_id`` the rows land in that batch's partitions,
@@ -112,7 +117,7 @@ def consume(spark: SparkSession, topic_records: DataFrame, root: str, *, batch_i
         write_events(rows, kind, os.path.join(root, RAW_TABLE_NAMES[kind]), extra_partition=extra)
     writer = rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     (writer.partitionBy(extra) if extra else writer).parquet(os.path.join(root, "rejected_records"))
-    return stored.groupBy("kind").agg(F.count(F.lit(1)).alias("written"))
+    return stored, stored.groupBy("kind").agg(F.count(F.lit(1)).alias("written"))
 
 
 def read_consumed(spark: SparkSession, root: str, *, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -140,7 +145,7 @@ def consume_topics_to_tables_job(spark: SparkSession, tables_dir: str) -> DataFr
     session.configure(spark)
     session.shared_root(spark)
     root = session.fresh_dir(spark, "consume")
-    consume(spark, _topic_records(spark, tables_dir), root).collect()
+    consume(spark, _topic_records(spark, tables_dir), root)
     return read_consumed(spark, root).select(*RECORD_COLUMNS, "kind", *FLAT_COLUMN_NAMES)
 
 
