@@ -22,7 +22,11 @@ from eventide.functions import params
 from eventide.functions.times import ceil_to_minute, minute_of, to_datetime, ts_lit
 from eventide.operators.rollups import trailing_period
 
-RANKED_ORDER = (F.desc("count"), F.asc("product_id"))
+
+
+def ranked_order() -> tuple:
+    """Count descending, then ``product_id`` ascending as text."""
+    return (F.desc("count"), F.asc("product_id"))
 
 
 def check_request(limit: int, period: str, metric: str) -> int:
@@ -38,8 +42,8 @@ def rank_counts(counts: DataFrame, limit: int) -> DataFrame:
     ``orderBy`` next to ``limit`` plans as ``TakeOrderedAndProject``: each task
     keeps its own top ``limit`` and only those rows meet in one place.
     """
-    top = counts.orderBy(*RANKED_ORDER).limit(limit)
-    rank = F.row_number().over(Window.orderBy(*RANKED_ORDER)).cast("int")
+    top = counts.orderBy(*ranked_order()).limit(limit)
+    rank = F.row_number().over(Window.orderBy(*ranked_order())).cast("int")
     return top.select(rank.alias("rank"), "product_id", F.col("count").cast("long").alias("count"))
 
 
@@ -73,7 +77,7 @@ def top_k_per_group(counts: DataFrame, group: list[str], k: int) -> DataFrame:
     ``row_number() <= k`` is planned with a partial ``WindowGroupLimit`` before
     the shuffle, so a group's rows are cut to ``k`` per task first.
     """
-    w = Window.partitionBy(*group).orderBy(*RANKED_ORDER)
+    w = Window.partitionBy(*group).orderBy(*ranked_order())
     ranked = counts.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.where(F.col("rank") <= F.lit(k))
 
