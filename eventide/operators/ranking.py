@@ -161,7 +161,7 @@ def answer_product_queries(queries: DataFrame, rollup: DataFrame) -> DataFrame:
     ``limit``.
     """
     checked = validate_product_queries(queries).where("valid")
-    cutoff = F.date_trunc("second", F.col("requested_at")) - F.make_dt_interval(F.col("hours"))
+    cutoff = F.date_trunc("second", F.col("requested_at")) - F.make_dt_interval(hours=F.col("hours"))
     requests = checked.select(
         "request_id",
         F.col("limit_n"),

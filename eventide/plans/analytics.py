@@ -94,3 +94,74 @@ def end_to_end_top_products_job(
     rollups.views_per_minute(views).write.mode("overwrite").parquet(rollup_path)
     rollup = spark.read.schema("minute timestamp, product_id string, views bigint").parquet(rollup_path)
     return ranking.top_products(rollup, limit=limit, period=period, metric="views", as_of=as_of)
+
+
+# Reference SQL (DuckDB) over the stored tables, used to cross-check the jobs.
+_RANKED_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY count DESC, product_id) AS INTEGER) AS rank, product_id, count
+FROM ({counts}) ORDER BY count DESC, product_id LIMIT 20
+"""
+
+TOP_PRODUCTS_SQL = _RANKED_SQL.format(
+    counts="""SELECT product_id, count(*) AS count FROM view_events
+    WHERE date_trunc('minute', "timestamp") >= TIMESTAMP '2025-06-03 00:00:00' GROUP BY 1"""
+)
+
+TOP_PRODUCTS_FROM_PARTS_SQL = _RANKED_SQL.format(
+    counts="""SELECT product_id, CAST(sum(views) AS BIGINT) AS count FROM view_minute_parts
+    WHERE minute >= TIMESTAMP '2025-06-03 19:00:30' GROUP BY 1"""
+)
+
+TOP_PRODUCTS_EVERY_PERIOD_SQL = """
+WITH counts AS (
+  SELECT h, product_id, CAST(sum(views) AS BIGINT) AS count
+  FROM view_minute_parts, range(1, 25) AS t(h)
+  WHERE minute >= TIMESTAMP '2025-06-04 00:00:00' - h * INTERVAL 1 HOUR
+  GROUP BY 1, 2),
+ranked AS (
+  SELECT h, product_id, count,
+         CAST(row_number() OVER (PARTITION BY h ORDER BY count DESC, product_id) AS INTEGER) AS rank
+  FROM counts)
+SELECT CAST(h AS VARCHAR) || 'h' AS period, rank, product_id, count FROM ranked WHERE rank <= 20
+"""
+
+VALIDATE_PRODUCT_QUERIES_SQL = """
+WITH p AS (
+  SELECT request_id, requested_at, limit_param, period, metric,
+    CASE WHEN regexp_full_match(coalesce(limit_param, ''), '\\+?[0-9]+')
+              AND TRY_CAST(regexp_replace(limit_param, '^\\+?0*', '') AS HUGEINT) BETWEEN 1 AND 100
+         THEN NULL ELSE 'invalid_limit' END AS limit_err,
+    CASE WHEN metric IS NOT NULL AND metric = 'views' THEN NULL ELSE 'unknown_metric' END AS metric_err,
+    CASE WHEN period IS NULL OR NOT ends_with(period, 'h')
+              OR NOT regexp_full_match(period[1:-2], '\\+?[0-9]+')
+              OR coalesce(TRY_CAST(regexp_replace(period[1:-2], '^\\+?0*', '') AS HUGEINT), 0) > 4294967295
+         THEN 'invalid_format'
+         WHEN coalesce(TRY_CAST(regexp_replace(period[1:-2], '^\\+?0*', '') AS HUGEINT), 0) NOT BETWEEN 1 AND 24
+         THEN 'out_of_range' END AS period_err
+  FROM product_queries)
+SELECT request_id,
+  limit_err IS NULL AND metric_err IS NULL AND period_err IS NULL AS valid,
+  CASE WHEN limit_err IS NULL AND metric_err IS NULL THEN period_err
+       ELSE concat_ws('; ', limit_err, metric_err, CASE WHEN period_err IS NOT NULL THEN 'period ' || period_err END)
+  END AS error
+FROM p
+"""
+
+ANSWER_PRODUCT_QUERIES_SQL = f"""
+WITH v AS ({VALIDATE_PRODUCT_QUERIES_SQL}),
+q AS (
+  SELECT p.request_id,
+         CAST(regexp_replace(p.limit_param, '^\\+?0*', '') AS INTEGER) AS n,
+         date_trunc('second', p.requested_at)
+           - CAST(regexp_replace(p.period[1:-2], '^\\+?0*', '') AS INTEGER) * INTERVAL 1 HOUR AS cutoff
+  FROM product_queries p JOIN v USING (request_id) WHERE v.valid),
+counts AS (
+  SELECT q.request_id, q.n, r.product_id, CAST(sum(r.views) AS BIGINT) AS count
+  FROM q JOIN view_minute_parts r ON r.minute >= q.cutoff
+  GROUP BY 1, 2, 3),
+ranked AS (
+  SELECT request_id, n, product_id, count,
+         CAST(row_number() OVER (PARTITION BY request_id ORDER BY count DESC, product_id) AS INTEGER) AS rank
+  FROM counts)
+SELECT request_id, rank, product_id, count FROM ranked WHERE rank <= n
+"""

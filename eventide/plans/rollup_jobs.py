@@ -69,3 +69,53 @@ def trailing_period_job(
 
     session.configure(spark)
     return rollups.trailing_period(read_table(spark, tables_dir, "view_minute_parts"), check_period(period), as_of)
+
+
+# Reference SQL (DuckDB) over the stored tables, used to cross-check the jobs.
+VIEWS_PER_MINUTE_SQL = """
+SELECT date_trunc('minute', "timestamp") AS minute, product_id, count(*) AS views
+FROM view_events GROUP BY 1, 2
+"""
+
+REVENUE_BY_MINUTE_SQL = """
+SELECT date_trunc('minute', "timestamp") AS minute,
+       CAST(sum(CAST(quantity AS HUGEINT) * price_cents) AS DECIMAL(38, 0)) AS revenue_cents
+FROM purchase_events GROUP BY 1
+HAVING sum(CAST(quantity AS HUGEINT) * price_cents) <> 0
+"""
+
+CLICKS_PER_MINUTE_SQL = """
+SELECT date_trunc('minute', "timestamp") AS minute, count(*) AS clicks, CAST(0 AS BIGINT) AS purchases
+FROM click_events GROUP BY 1
+"""
+
+PURCHASES_PER_MINUTE_SQL = """
+SELECT date_trunc('minute', "timestamp") AS minute, CAST(0 AS BIGINT) AS clicks, count(*) AS purchases
+FROM purchase_events GROUP BY 1
+"""
+
+CONVERSIONS_PER_MINUTE_SQL = f"""
+SELECT minute, CAST(sum(clicks) AS BIGINT) AS clicks, CAST(sum(purchases) AS BIGINT) AS purchases
+FROM ({CLICKS_PER_MINUTE_SQL} UNION ALL {PURCHASES_PER_MINUTE_SQL}) GROUP BY 1
+"""
+
+MERGE_VIEW_PARTS_SQL = """
+SELECT minute, product_id, CAST(sum(views) AS BIGINT) AS views
+FROM view_minute_parts GROUP BY 1, 2 HAVING sum(views) <> 0
+"""
+
+EXPIRE_ROLLUP_SQL = """
+SELECT part_id, minute, product_id, views FROM view_minute_parts
+WHERE minute >= TIMESTAMP '2025-06-03 00:00:00'
+"""
+
+COMPACT_VIEW_PARTS_SQL = """
+SELECT minute, product_id, CAST(sum(views) AS BIGINT) AS views
+FROM view_minute_parts WHERE minute >= TIMESTAMP '2025-06-03 00:00:00'
+GROUP BY 1, 2 HAVING sum(views) <> 0
+"""
+
+TRAILING_PERIOD_SQL = """
+SELECT part_id, minute, product_id, views FROM view_minute_parts
+WHERE minute >= TIMESTAMP '2025-06-03 11:00:30'
+"""

@@ -30,3 +30,16 @@ def read_view_range_job(
     """Stored view rows with ``start <= timestamp < stop``, read with the declared schema."""
     session.configure(spark)
     return read_view_range(read_table(spark, tables_dir, "view_events"), start, stop)
+
+
+# Reference SQL (DuckDB) over the stored tables, used to cross-check the jobs.
+WRITE_EVENTS_SQL = """
+SELECT user_id, product_id, session_id, "timestamp", source, duration_ms, referrer,
+       CAST(strftime("timestamp", '%Y%m%d') AS INTEGER) AS day
+FROM view_events
+"""
+
+READ_VIEW_RANGE_SQL = """
+SELECT * FROM view_events
+WHERE "timestamp" >= TIMESTAMP '2025-06-03 00:00:00' AND "timestamp" < TIMESTAMP '2025-06-03 06:00:00'
+"""

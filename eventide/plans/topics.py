@@ -156,3 +156,10 @@ def rollups_from_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.views_per_minute(stored)
 
 
+
+
+# Reference SQL (DuckDB) over the stored tables, used to cross-check the jobs.
+READ_RECORDS_SQL = """
+SELECT topic, "partition", "offset", "key", "value", "timestamp" FROM topic_records
+WHERE topic IN ('events.views', 'events.purchases')
+"""
