@@ -25,8 +25,8 @@ from eventide.operators.rollups import trailing_period
 
 
 def ranked_order() -> tuple:
-    """Count descending, then ``product_id`` ascending as text."""
-    return (F.desc("count"), F.asc("product_id"))
+    """Count descending, then ``product_id`` ascending as text; a missing id sorts last."""
+    return (F.desc_nulls_last("count"), F.asc_nulls_last("product_id"))
 
 
 def check_request(limit: int, period: str, metric: str) -> int:
