@@ -13,12 +13,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventide import session
 from eventide.operators import records, rollups, validation
 from eventide.plans.ingest import read_quarantine, write_quarantine
-from eventide.schemas import FLAT_COLUMN_NAMES, KINDS, TOPIC_RECORDS, stored_event
-from eventide.sources.tables import RAW_TABLE_NAMES, read_events, read_table, write_events
+from eventide.functions.times import day_key
+from eventide.schemas import FLAT_COLUMN_NAMES, FLAT_COLUMNS, KINDS
+from eventide.sources.tables import RAW_TABLE_NAMES, read_routed, read_routed_events, read_table, write_tables
 
 RECORD_COLUMNS = ("topic", "partition", "offset")
 
@@ -92,52 +94,60 @@ def flatten_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored
 
 
-def consume(
-    spark: SparkSession, topic_records: DataFrame, root: str, *, batch_id: int | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Decode, flatten and store records under ``root``.
+REJECTED_RECORDS = "rejected_records"
 
-    Returns the stored flat rows (cut from their lineage, so reusing them does
-    not decode again) and the per-kind stored counts.
 
-    Stored rows keep ``topic, partition, offset`` so each row traces back to
-    its record. With ``batch_id`` the rows land in that batch's partitions,
-    so a replayed micro-batch replaces rather than doubles them.
+def consume(spark: SparkSession, topic_records: DataFrame, root: str, *, batch_id: int | None = None) -> None:
+    """Decode, flatten and store records under ``root`` in one pass.
+
+    Stored rows go to their kind's raw table on the UTC day of the event and
+    keep ``topic, partition, offset`` so each traces back to its record;
+    refused records go to ``rejected_records`` with their payload and a
+    reason, on the day of the record. With ``batch_id`` the rows land in that
+    batch's partitions, so a replayed micro-batch replaces rather than doubles
+    them.
     """
-    decoded = records.decode_all(session.spread(topic_records)).checkpoint()
-    stored, rejected = records.flatten_records(decoded)
-    extra = "batch_id" if batch_id is not None else None
+    rows = records.flatten_all(records.decode_all(session.spread(topic_records)))
+    table_of = F.create_map(*[x for k, t in RAW_TABLE_NAMES.items() for x in (F.lit(k), F.lit(t))])
+    routed = rows.select(
+        F.when(F.col("ok"), F.element_at(table_of, F.col("kind"))).otherwise(F.lit(REJECTED_RECORDS)).alias("table"),
+        day_key(F.coalesce(F.col("timestamp"), F.col("record_time"))).alias("day"),
+        *[c for c in rows.columns if c not in ("ok", "record_time")],
+    )
     if batch_id is not None:
-        stored = stored.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        rejected = rejected.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    for kind in KINDS:
-        rows = stored.where(F.col("kind") == kind).select(
-            *[c.name for c in stored_event(kind).fields], *RECORD_COLUMNS, *([extra] if extra else [])
-        )
-        write_events(rows, kind, os.path.join(root, RAW_TABLE_NAMES[kind]), extra_partition=extra)
-    writer = rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    (writer.partitionBy(extra) if extra else writer).parquet(os.path.join(root, "rejected_records"))
-    return stored, stored.groupBy("kind").agg(F.count(F.lit(1)).alias("written"))
+        routed = routed.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    write_tables(routed, root, extra_partition="batch_id" if batch_id is not None else None)
 
 
 def read_consumed(spark: SparkSession, root: str, *, extra: tuple[str, ...] = ()) -> DataFrame:
     """The three raw tables under ``root`` as one frame keyed by record."""
     out = None
     for kind in KINDS:
-        df = read_events(spark, os.path.join(root, RAW_TABLE_NAMES[kind]), kind, extra=RECORD_COLUMNS + extra)
+        df = read_routed_events(spark, root, kind, extra=RECORD_COLUMNS)
         rows = df.select(
             *RECORD_COLUMNS,
             F.lit(kind).alias("kind"),
-            *[(F.col(n) if n in df.columns else F.lit(None)).cast(t).alias(n) for n, t in _flat()],
+            *[(F.col(n) if n in df.columns else F.lit(None)).cast(t).alias(n) for n, t in FLAT_COLUMNS],
+            *extra,
         )
         out = rows if out is None else out.unionByName(rows)
     return out
 
 
-def _flat():
-    from eventide.schemas import FLAT_COLUMNS
+REJECTED_RECORD = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("payload", T.BinaryType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
 
-    return FLAT_COLUMNS
+def read_rejected_records(spark: SparkSession, root: str) -> DataFrame:
+    """Records refused by the consumer under ``root``, with their payload and reason."""
+    return read_routed(spark, root, REJECTED_RECORDS, REJECTED_RECORD).select(*REJECTED_RECORD.fieldNames())
 
 
 def consume_topics_to_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:

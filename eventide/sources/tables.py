@@ -108,6 +108,63 @@ def read_events(spark: SparkSession, path: str, kind: str, *, extra: tuple[str,
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
+def write_tables(rows: DataFrame, root: str, *, extra_partition: str | None = None) -> None:
+    """Write rows bound for several raw tables in one pass, one folder per table.
+
+    ``rows`` carries ``table`` (the folder name, e.g. ``views``), ``day`` and
+    the union of the tables' columns. Each task sorts its rows by table, day,
+    time and the table's second sort key and writes them where they belong,
+    so one scan feeds every table without a shuffle; reading a table's folder
+    with its schema ignores the columns other tables use. Dynamic partition
+    overwrite replaces exactly the partitions present (with ``extra_partition``
+    such as ``batch_id``, a replayed micro-batch replaces only its own files).
+    """
+    _writer_options(rows.sparkSession)
+    second = F.when(F.col("table") == RAW_TABLE_NAMES["click"], F.col("user_id")).otherwise(F.col("product_id"))
+    parts = ["table", "day"] + ([extra_partition] if extra_partition else [])
+    (
+        rows.sortWithinPartitions("table", "day", "timestamp", second)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*parts)
+        .parquet(tables_root(root))
+    )
+
+
+def tables_root(root: str) -> str:
+    """Folder holding the ``table=<name>`` folders of a root."""
+    return os.path.join(root, "tables")
+
+
+def table_folder(root: str, table: str) -> str:
+    """Folder of one table inside a root written by :func:`write_tables`."""
+    return os.path.join(tables_root(root), f"table={table}")
+
+
+def read_routed(spark: SparkSession, root: str, table: str, columns: T.StructType) -> DataFrame:
+    """One table of a root written by :func:`write_tables`, with ``day`` and ``batch_id``.
+
+    The whole root is read with a declared schema and pruned to the table's
+    partition, so a table that received no rows reads as empty.
+    """
+    schema = T.StructType(
+        list(columns.fields)
+        + [
+            T.StructField("table", T.StringType()),
+            T.StructField("day", T.IntegerType()),
+            T.StructField("batch_id", T.LongType()),
+        ]
+    )
+    folder = tables_root(root)
+    return spark.read.schema(schema).option("basePath", folder).parquet(folder).where(F.col("table") == table)
+
+
+def read_routed_events(spark: SparkSession, root: str, kind: str, *, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Raw events of one kind from a root written by :func:`write_tables`."""
+    columns = T.StructType(list(stored_event(kind).fields) + [T.StructField(c, LINEAGE_COLUMNS[c]) for c in extra if c != "batch_id"])
+    return read_routed(spark, root, RAW_TABLE_NAMES[kind], columns)
+
+
 def day_range_filter(start, stop=None):
     """Predicate on ``day`` that lets raw-table reads prune partitions."""
     lo = int(to_datetime(start).strftime("%Y%m%d"))
