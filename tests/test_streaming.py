@@ -86,6 +86,28 @@ def test_request_metrics_stream(spark, small, tmp_path):
     assert streamed.exceptAll(batch).count() == 0
 
 
+def test_records_to_rollups_stream(spark, small, tmp_path):
+    from eventide.plans.topics import rollups_from_records_job
+
+    src = str(tmp_path / "in")
+    root = str(tmp_path / "out")
+    os.makedirs(src)
+    split_table(small, "topic_records", src, 3)
+    pipelines.stream_records_to_rollups(spark, src, root)
+    drop_last_commit(root, "views")
+    streamed = pipelines.stream_records_to_rollups(spark, src, root)
+    assert sorted(streamed.collect()) == sorted(rollups_from_records_job(spark, small).collect())
+
+
+def test_revenue_stream(spark, small, tmp_path):
+    src = str(tmp_path / "in")
+    os.makedirs(src)
+    split_table(small, "purchase_events", src, 3)
+    streamed = stream_rollups.stream_revenue_by_minute(spark, src, str(tmp_path / "out"))
+    batch = rollups.revenue_by_minute(read_table(spark, small, "purchase_events"))
+    assert sorted(streamed.collect()) == sorted(batch.collect())
+
+
 def test_top_products_stream(spark, small, tmp_path):
     src = str(tmp_path / "in")
     os.makedirs(src)
@@ -106,5 +128,7 @@ def test_consume_stream_equals_batch(spark, small, tmp_path):
     streamed = pipelines.stream_consume_topics(spark, src, root)
     stored, _ = records.flatten_records(records.decode_all(read_table(spark, small, "topic_records")))
     assert sorted(streamed.collect()) == sorted(stored.select(*streamed.columns).collect())
-    logged = spark.read.parquet(os.path.join(root, "write_log")).groupBy().sum("written").collect()[0][0]
-    assert logged == streamed.count()
+    log = pipelines.read_write_log(spark, root)
+    assert log.groupBy().sum("written").collect()[0][0] == streamed.count()
+    assert log.select("batch_id").distinct().count() == 2
+    assert metrics.processed_rate(log, origin="2020-01-01").count() > 0
