@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions import params
@@ -148,28 +148,63 @@ def validate_product_queries(queries: DataFrame) -> DataFrame:
     )
 
 
+_MINUTE_US = 60_000_000
+_HOUR_US = 3_600_000_000
+
+
+def _floor_us(us: Column, unit: int) -> Column:
+    return F.floor(us / F.lit(unit)).cast("long") * F.lit(unit)
+
+
+def _ceil_us(us: Column, unit: int) -> Column:
+    return -F.floor(-us / F.lit(unit)).cast("long") * F.lit(unit)
+
+
+def _suffix_counts(rows: DataFrame, at: str) -> DataFrame:
+    """Per product, the summed ``views`` at or after each ``at`` value, with the next earlier ``at``."""
+    w = Window.partitionBy("product_id").orderBy(F.desc(at))
+    return rows.select(
+        "product_id",
+        at,
+        F.sum("views").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("count"),
+        F.lead(at).over(w).alias("previous"),
+    )
+
+
+def _spread_over(first: Column, last: Column, step_us: int) -> Column:
+    return F.explode(F.sequence(first, last, F.lit(step_us)))
+
+
 def answer_product_queries(queries: DataFrame, rollup: DataFrame) -> DataFrame:
     """Answer every valid request in one batch: ``(request_id, rank, product_id, count)``.
 
-    A request's cutoff is ``trunc_second(requested_at) - hours``; since rollup
-    minutes are bucket starts, ``minute >= cutoff`` equals ``minute >=
-    ceil_minute(cutoff)``, so requests share answers per cutoff minute. Per
-    product, suffix sums over its minutes give the count at any cutoff; each
-    product interval ``(previous minute, minute]`` is paired with the cutoff
-    minutes inside it by an equi-join on the minute, the top
-    ``max(limit)`` per cutoff are kept, and every request takes its first
-    ``limit``.
+    A request's cutoff is ``trunc_second(requested_at) - hours``; rollup minutes
+    are bucket starts, so ``minute >= cutoff`` equals ``minute >=
+    ceil_minute(cutoff)`` and requests share answers per cutoff minute. The
+    count of product ``p`` at cutoff ``c``, ``S_p(c)``, only grows as ``c``
+    moves back, which allows exact pruning:
+
+    * ``S_p(a)`` is computed at every hour boundary ``a`` of the cutoffs' span
+      (products x hours, not products x minutes), and ``T(a)`` is the 100th
+      best count there (0 when fewer than 100 products have views after ``a``);
+    * for a cutoff inside ``(a - 1h, a)``, the 100 best at ``a`` all have at
+      least ``T(a)``, so only products with ``S_p(a - 1h) >= T(a)`` can reach
+      any top ``n <= 100``; their exact counts come from per-minute suffix
+      sums, and cutoffs on an hour boundary are answered from ``S_p(a)``.
+
+    Each cutoff keeps its best ``100`` (a partial ``WindowGroupLimit`` before
+    the shuffle) and every request takes its first ``limit``.
     """
     checked = validate_product_queries(queries).where("valid")
     cutoff = F.date_trunc("second", F.col("requested_at")) - F.make_dt_interval(hours=F.col("hours"))
     requests = checked.select(
         "request_id",
         F.col("limit_n"),
-        F.timestamp_seconds(F.ceil(F.unix_micros(cutoff) / F.lit(60_000_000)) * 60).alias("cutoff"),
+        _ceil_us(F.unix_micros(cutoff), _MINUTE_US).alias("cutoff"),
     )
     cutoffs = requests.select("cutoff").distinct()
     # Two scalars: the first and last cutoff minute, in epoch microseconds.
-    lo, hi = cutoffs.agg(F.min(F.unix_micros("cutoff")), F.max(F.unix_micros("cutoff"))).first()
+    lo, hi = cutoffs.agg(F.min("cutoff"), F.max("cutoff")).first()
     if lo is None:
         return requests.select(
             "request_id",
@@ -177,24 +212,56 @@ def answer_product_queries(queries: DataFrame, rollup: DataFrame) -> DataFrame:
             F.lit(None).cast("string").alias("product_id"),
             F.lit(None).cast("long").alias("count"),
         ).where(F.lit(False))
-    lo_ts, hi_ts = F.timestamp_micros(F.lit(lo)), F.timestamp_micros(F.lit(hi))
+    start = lo // _HOUR_US * _HOUR_US
+    end = -(-hi // _HOUR_US) * _HOUR_US
+
+    merged = (
+        rollup.where(F.col("minute") >= F.timestamp_micros(F.lit(start)))
+        .groupBy(F.unix_micros("minute").alias("minute"), "product_id")
+        .agg(F.sum("views").alias("views"))
+    )
+
+    # Counts at every hour boundary a, for the hours each product has views after.
+    hourly = merged.groupBy("product_id", _floor_us(F.col("minute"), _HOUR_US).alias("hour")).agg(
+        F.sum("views").alias("views")
+    )
+    hours = _suffix_counts(hourly, "hour")
+    a_first = F.greatest(F.coalesce(F.col("previous") + F.lit(_HOUR_US), F.lit(start)), F.lit(start))
+    a_last = F.least(F.col("hour"), F.lit(end))
+    at_anchor = hours.where(a_first <= a_last).select(
+        "product_id", "count", _spread_over(a_first, a_last, _HOUR_US).alias("anchor")
+    )
+    best = top_k_per_group(at_anchor, ["anchor"], params.MAX_LIMIT)
+    thresholds = best.groupBy("anchor").agg(
+        F.when(F.count(F.lit(1)) >= params.MAX_LIMIT, F.min("count")).otherwise(F.lit(0)).alias("threshold")
+    )
+    candidates = (
+        at_anchor.select("product_id", (F.col("anchor") + F.lit(_HOUR_US)).alias("anchor"), F.col("count").alias("upper"))
+        .join(thresholds, "anchor", "left")
+        .where(F.col("upper") >= F.coalesce(F.col("threshold"), F.lit(0)))
+        .select("product_id", "anchor")
+    )
 
-    merged = rollup.groupBy("minute", "product_id").agg(F.sum("views").alias("views"))
-    w = Window.partitionBy("product_id").orderBy(F.desc("minute"))
-    suffix = merged.select(
+    # Exact counts of candidates at the cutoff minutes strictly inside their hour.
+    minutes = _suffix_counts(merged, "minute")
+    covered_from = F.coalesce(F.col("previous") + F.lit(_MINUTE_US), F.lit(start))
+    pieces = minutes.select(
         "product_id",
-        "minute",
-        F.sum("views").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("count"),
-        F.lead("minute").over(w).alias("previous"),
+        "count",
+        covered_from.alias("covered_from"),
+        F.col("minute").alias("covered_to"),
+        _spread_over(_ceil_us(covered_from, _HOUR_US), _ceil_us(F.col("minute"), _HOUR_US), _HOUR_US).alias("anchor"),
     )
-    # Cutoff minutes inside (previous, minute], clipped to the cutoffs' span.
-    step = F.expr("INTERVAL 1 MINUTE")
-    first = F.greatest(F.coalesce(F.col("previous") + step, lo_ts), lo_ts)
-    last = F.least(F.col("minute"), hi_ts)
-    pairs = suffix.where(first <= last).select(
-        "product_id", "count", F.explode(F.sequence(first, last, step)).alias("cutoff")
+    c_first = F.greatest(F.col("covered_from"), F.col("anchor") - F.lit(_HOUR_US - _MINUTE_US), F.lit(lo))
+    c_last = F.least(F.col("covered_to"), F.col("anchor") - F.lit(_MINUTE_US), F.lit(hi))
+    inside = (
+        pieces.join(candidates, ["product_id", "anchor"])
+        .where(c_first <= c_last)
+        .select("product_id", "count", _spread_over(c_first, c_last, _MINUTE_US).alias("cutoff"))
     )
-    answered = top_k_per_group(pairs.join(cutoffs, "cutoff"), ["cutoff"], params.MAX_LIMIT)
+    on_boundary = at_anchor.select("product_id", "count", F.col("anchor").alias("cutoff"))
+    pairs = inside.unionByName(on_boundary).join(cutoffs, "cutoff")
+    answered = top_k_per_group(pairs, ["cutoff"], params.MAX_LIMIT)
     return (
         requests.join(answered, "cutoff")
         .where(F.col("rank") <= F.col("limit_n"))

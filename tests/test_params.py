@@ -72,3 +72,35 @@ def test_answers_respect_each_limit(spark):
     assert sorted(got[1]) == [(1, "p29", 29), (2, "p28", 28), (3, "p27", 27)]
     assert sorted(got[2]) == [(1, "old", 1000), (2, "p29", 29)]
     assert 3 not in got and 4 not in got
+
+
+@pytest.mark.parametrize("seed", [11, 5, 23])
+def test_answers_equal_brute_force_with_many_products(spark, seed):
+    import datetime as dt
+    import random
+
+    rng = random.Random(seed)
+    base = ts("2025-06-03 00:00:00")
+    parts = []
+    for i in range(4000):
+        product = f"p{int(rng.paretovariate(1.2)) % 300:03d}"
+        minute = base + dt.timedelta(minutes=rng.randrange(0, 6 * 60))
+        parts.append((i % 17, minute, product, rng.choice([1, 1, 2, 5])))
+    queries = []
+    for i in range(60):
+        at = base + dt.timedelta(minutes=rng.randrange(60, 7 * 60), seconds=rng.choice([0, 0, 17, 59]))
+        queries.append((i, at, str(rng.choice([1, 3, 20, 100])), f"{rng.choice([1, 2, 3])}h", "views"))
+    parts_df = spark.createDataFrame(parts, "part_id long, minute timestamp, product_id string, views long")
+    queries_df = spark.createDataFrame(queries, "request_id long, requested_at timestamp, limit_param string, period string, metric string")
+    got = {}
+    for r in ranking.answer_product_queries(queries_df, parts_df).collect():
+        got.setdefault(r.request_id, []).append((r.rank, r.product_id, r["count"]))
+    for rid, at, limit, period, _ in queries:
+        cutoff = at.replace(microsecond=0) - dt.timedelta(hours=int(period[:-1]))
+        counts = {}
+        for _, minute, product, views in parts:
+            if minute >= cutoff:
+                counts[product] = counts.get(product, 0) + views
+        ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[: int(limit)]
+        expected = [(i + 1, p, c) for i, (p, c) in enumerate(ranked)]
+        assert sorted(got.get(rid, [])) == expected, rid
