@@ -27,16 +27,16 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def complete_versions(spark: SparkSession, store: str) -> list[int]:
-    """Versions under ``store/base`` whose write has completed."""
-    fs, base = _fs(spark, os.path.join(store, "base"))
+def complete_versions(spark: SparkSession, store: str, *, folder: str = "base", prefix: str = "v=") -> list[int]:
+    """Versions ``store/<folder>/<prefix>N`` whose write has completed (``_SUCCESS`` present)."""
+    fs, base = _fs(spark, os.path.join(store, folder))
     if not fs.exists(base):
         return []
     out = []
     for status in fs.listStatus(base):
         name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            out.append(int(name[2:]))
+        if name.startswith(prefix) and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            out.append(int(name[len(prefix):]))
     return sorted(out)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from eventide import session
 from eventide.functions.times import ceil_to_minute, to_datetime, ts_lit
 from eventide.operators import ranking, rollups
-from eventide.streaming.common import read_deltas, run_to_end, table_stream, write_delta
+from eventide.streaming.common import read_rollup, run_to_end, table_stream, write_delta
 
 VIEWS_DELTA = T.StructType(
     [T.StructField("minute", T.TimestampType()), T.StructField("product_id", T.StringType()), T.StructField("views", T.LongType())]
@@ -37,7 +37,7 @@ def maintain_rollup(stream: DataFrame, rollup, folder: str, checkpoint: str) ->
 
 
 def merged_views(spark: SparkSession, folder: str) -> DataFrame:
-    return rollups.merge_rollup(read_deltas(spark, folder, VIEWS_DELTA), ["minute", "product_id"], ["views"])
+    return read_rollup(spark, folder, VIEWS_DELTA, ["minute", "product_id"], ["views"])
 
 
 def stream_views_per_minute(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -65,7 +65,7 @@ def stream_revenue_by_minute(spark: SparkSession, tables_dir: str, root: str | N
         folder,
         os.path.join(root, "checkpoints", "revenue_by_minute"),
     )
-    return rollups.merge_rollup(read_deltas(spark, folder, REVENUE_DELTA), ["minute"], ["revenue_cents"])
+    return read_rollup(spark, folder, REVENUE_DELTA, ["minute"], ["revenue_cents"])
 
 
 def stream_conversions_per_minute(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -90,8 +90,8 @@ def stream_conversions_per_minute(spark: SparkSession, tables_dir: str, root: st
         purchases_folder,
         os.path.join(root, "checkpoints", "conversions_purchases"),
     )
-    parts = read_deltas(spark, clicks_folder, CONVERSIONS_DELTA).unionByName(
-        read_deltas(spark, purchases_folder, CONVERSIONS_DELTA)
+    parts = read_rollup(spark, clicks_folder, CONVERSIONS_DELTA, ["minute"], ["clicks", "purchases"]).unionByName(
+        read_rollup(spark, purchases_folder, CONVERSIONS_DELTA, ["minute"], ["clicks", "purchases"])
     )
     return rollups.merge_rollup(parts, ["minute"], ["clicks", "purchases"])
 

@@ -132,3 +132,28 @@ def test_consume_stream_equals_batch(spark, small, tmp_path):
     assert log.groupBy().sum("written").collect()[0][0] == streamed.count()
     assert log.select("batch_id").distinct().count() == 2
     assert metrics.processed_rate(log, origin="2020-01-01").count() > 0
+
+
+def test_compacted_base_plus_later_deltas(spark, small, tmp_path):
+    from eventide.operators.rollups import expire_rollup
+    from eventide.streaming.common import compact_rollup_deltas
+
+    src = str(tmp_path / "in")
+    root = str(tmp_path / "out")
+    folder = os.path.join(root, "views_per_minute")
+    keys, measures = ["minute", "product_id"], ["views"]
+    os.makedirs(src)
+    split_table(small, "view_events", src, 4, first=2)
+    stream_rollups.stream_views_per_minute(spark, src, root)
+    assert compact_rollup_deltas(spark, folder, stream_rollups.VIEWS_DELTA, keys, measures) == 1
+    split_table(small, "view_events", src, 4, first=3)
+    stream_rollups.stream_views_per_minute(spark, src, root)
+    assert compact_rollup_deltas(spark, folder, stream_rollups.VIEWS_DELTA, keys, measures) == 2
+    split_table(small, "view_events", src, 4)
+    streamed = stream_rollups.stream_views_per_minute(spark, src, root)
+    batch = rollups.views_per_minute(read_table(spark, small, "view_events"))
+    assert sorted(streamed.collect()) == sorted(batch.collect())
+    as_of = "2025-06-04 00:00:00"
+    compact_rollup_deltas(spark, folder, stream_rollups.VIEWS_DELTA, keys, measures, expire=lambda df: expire_rollup(df, as_of))
+    kept = stream_rollups.merged_views(spark, folder)
+    assert sorted(kept.collect()) == sorted(expire_rollup(batch, as_of).collect())
