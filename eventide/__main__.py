@@ -37,7 +37,7 @@ def main(argv=None) -> None:
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
     run.add_argument("tables_dir")
-    run.add_argument("--out", help="write the result here instead of showing it")
+    run.add_argument("--out", help="write the result to this new folder instead of showing it")
     run.add_argument("--format", choices=("parquet", "json"), default="parquet")
     args = parser.parse_args(argv)
     jobs = available_jobs()
@@ -48,7 +48,7 @@ def main(argv=None) -> None:
     spark = SparkSession.builder.appName(f"eventide-{args.job}").getOrCreate()
     result = jobs[args.job](spark, args.tables_dir)
     if args.out:
-        result.write.mode("overwrite").format(args.format).save(args.out)
+        result.write.format(args.format).save(args.out)
     else:
         result.show(20, truncate=60)
 

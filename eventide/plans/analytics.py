@@ -91,7 +91,7 @@ def end_to_end_top_products_job(
     views = stored.where(F.col("kind") == "view")
     rollup_path = os.path.join(root, "views_per_minute")
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    rollups.views_per_minute(views).write.mode("overwrite").parquet(rollup_path)
+    rollups.views_per_minute(views).write.parquet(rollup_path)
     rollup = spark.read.schema("minute timestamp, product_id string, views bigint").parquet(rollup_path)
     return ranking.top_products(rollup, limit=limit, period=period, metric="views", as_of=as_of)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,25 +28,42 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def complete_versions(spark: SparkSession, store: str, *, folder: str = "base", prefix: str = "v=") -> list[int]:
-    """Versions ``store/<folder>/<prefix>N`` whose write has completed (``_SUCCESS`` present)."""
+def _versions(spark: SparkSession, store: str, folder: str, prefix: str) -> list[tuple[int, str, bool]]:
+    """``(number, folder name, complete)`` of every ``<prefix>N-<attempt>`` folder."""
     fs, base = _fs(spark, os.path.join(store, folder))
     if not fs.exists(base):
         return []
     out = []
     for status in fs.listStatus(base):
         name = status.getPath().getName()
-        if name.startswith(prefix) and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            out.append(int(name[len(prefix):]))
+        if name.startswith(prefix):
+            number = int(name[len(prefix):].split("-")[0])
+            out.append((number, name, fs.exists(status.getPath().suffix("/_SUCCESS"))))
     return sorted(out)
 
 
+def complete_versions(spark: SparkSession, store: str, *, folder: str = "base", prefix: str = "v=") -> list[int]:
+    """Numbers of the versions under ``store/<folder>`` whose write has completed (``_SUCCESS`` present)."""
+    return [n for n, _, done in _versions(spark, store, folder, prefix) if done]
+
+
+def version_path(spark: SparkSession, store: str, number: int, *, folder: str = "base", prefix: str = "v=") -> str:
+    """Folder of a complete version (any complete attempt; they hold the same rows)."""
+    names = [name for n, name, done in _versions(spark, store, folder, prefix) if done and n == number]
+    return os.path.join(store, folder, names[-1])
+
+
+def new_version_path(store: str, number: int, *, folder: str = "base", prefix: str = "v=") -> str:
+    """A fresh folder for an attempt at version ``number``; earlier attempts are never overwritten."""
+    return os.path.join(store, folder, f"{prefix}{number}-{uuid.uuid4().hex[:12]}")
+
+
 def current_rollup(spark: SparkSession, store: str) -> DataFrame:
     """The newest complete base version of the store."""
     versions = complete_versions(spark, store)
     if not versions:
         return spark.createDataFrame([], ROLLUP_SCHEMA)
-    return spark.read.schema(ROLLUP_SCHEMA).parquet(os.path.join(store, "base", f"v={versions[-1]}"))
+    return spark.read.schema(ROLLUP_SCHEMA).parquet(version_path(spark, store, versions[-1]))
 
 
 def compact_rollup(
@@ -62,9 +80,7 @@ def compact_rollup(
     version = (versions[-1] + 1) if versions else 1
     merged = rollups.merge_rollup(rollups.expire_rollup(parts, as_of, ttl), ["minute", "product_id"], ["views"])
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    merged.sortWithinPartitions("minute", "product_id").write.mode("overwrite").parquet(
-        os.path.join(store, "base", f"v={version}")
-    )
+    merged.sortWithinPartitions("minute", "product_id").write.parquet(new_version_path(store, version))
     return version
 
 

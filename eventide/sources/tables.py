@@ -118,17 +118,17 @@ def write_tables(rows: DataFrame, root: str, *, extra_partition: str | None = No
     with its schema ignores the columns other tables use. Dynamic partition
     overwrite replaces exactly the partitions present (with ``extra_partition``
     such as ``batch_id``, a replayed micro-batch replaces only its own files).
+    Without it, rows are appended.
     """
     _writer_options(rows.sparkSession)
     second = F.when(F.col("table") == RAW_TABLE_NAMES["click"], F.col("user_id")).otherwise(F.col("product_id"))
     parts = ["table", "day"] + ([extra_partition] if extra_partition else [])
-    (
-        rows.sortWithinPartitions("table", "day", "timestamp", second)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*parts)
-        .parquet(tables_root(root))
-    )
+    writer = rows.sortWithinPartitions("table", "day", "timestamp", second).write.partitionBy(*parts)
+    if extra_partition:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        writer = writer.mode("append")
+    writer.parquet(tables_root(root))
 
 
 def tables_root(root: str) -> str:

@@ -105,7 +105,7 @@ def test_compaction_publishes_whole_versions(spark, sf001, tmp_path):
     assert compaction.current_rollup(spark, store).count() == 0
     assert compaction.compact_rollup(parts, store, as_of=rollup_jobs.MAINTENANCE_AS_OF) == 1
     first = sorted(compaction.current_rollup(spark, store).collect())
-    os.makedirs(os.path.join(store, "base", "v=2"))
+    os.makedirs(os.path.join(store, "base", "v=2-unfinished"))
     assert sorted(compaction.current_rollup(spark, store).collect()) == first
     assert compaction.compact_rollup(parts, store, as_of=rollup_jobs.MAINTENANCE_AS_OF) == 2
     assert sorted(compaction.current_rollup(spark, store).collect()) == first
