@@ -74,7 +74,8 @@ def parse_rfc3339(text: Column) -> Column:
     offset_ok = zulu | ((off_h <= 23) & (off_m <= 59))
     micros = F.unix_micros(local) - offset_s.cast("long") * F.lit(1_000_000)
     whole = F.floor(micros / F.lit(1_000_000)).cast("long")
-    valid = ok & offset_ok & (num(18, 2) <= 59) & local.isNotNull() & whole.between(0, MAX_STORED_SECOND)
+    in_range = micros.between(0, MAX_STORED_SECOND * 1_000_000)
+    valid = ok & offset_ok & (num(18, 2) <= 59) & local.isNotNull() & in_range
     return F.when(valid, F.struct(micros.alias("micros"), whole.alias("seconds")))
 
 
