@@ -79,25 +79,6 @@ def parse_rfc3339(text: Column) -> Column:
     return F.when(valid, F.struct(micros.alias("micros"), whole.alias("seconds")))
 
 
-def epoch_seconds(ts: Column) -> Column:
-    return F.unix_micros(ts) / F.lit(1_000_000.0)
-
-
-def grid_index_at_or_after(ts: Column, origin: dt.datetime, step_s: int) -> Column:
-    """Index k of the first grid instant ``origin + k*step`` at or after ``ts``."""
-    origin_us = int(origin.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
-    step_us = step_s * 1_000_000
-    delta = F.unix_micros(ts) - F.lit(origin_us)
-    return (-F.floor(-delta / F.lit(step_us))).cast("long")
-
-
-def grid_index_at_or_before(ts: Column, origin: dt.datetime, step_s: int) -> Column:
-    """Index k of the last grid instant ``origin + k*step`` at or before ``ts``."""
-    origin_us = int(origin.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
-    step_us = step_s * 1_000_000
-    return F.floor((F.unix_micros(ts) - F.lit(origin_us)) / F.lit(step_us)).cast("long")
-
-
 def grid_instant(index: Column, origin: dt.datetime, step_s: int) -> Column:
     origin_us = int(origin.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
     return F.timestamp_micros(F.lit(origin_us) + index * F.lit(step_s * 1_000_000))

@@ -23,7 +23,6 @@ from eventide.functions.times import ceil_to_minute, minute_of, to_datetime, ts_
 from eventide.operators.rollups import trailing_period
 
 
-
 def ranked_order() -> tuple:
     """Count descending, then ``product_id`` ascending as text; a missing id sorts last."""
     return (F.desc_nulls_last("count"), F.asc_nulls_last("product_id"))
@@ -323,8 +322,3 @@ def top_products_approx(views: DataFrame, *, limit: int = 20, error: float = 0.0
     estimates = summary.groupBy("product_id").agg(F.sum("n").alias("count"))
     ranked = rank_counts(estimates, limit)
     return ranked.select("rank", "product_id", F.col("count").alias("est"))
-
-
-def views_minute_counts(views: DataFrame) -> DataFrame:
-    """Minute bucket of each view row (used by ranking jobs over raw rows)."""
-    return views.select(minute_of(F.col("timestamp")).alias("minute"), "product_id")

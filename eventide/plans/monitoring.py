@@ -49,10 +49,12 @@ def latency_bucket_samples_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def request_rates(samples: DataFrame) -> DataFrame:
+    """Per-second rate of each request counter series over one minute, every 15 s."""
     return metrics.counter_rate(samples, labels=metrics.SERIES_LABELS, origin=SPAN_START, range_s=60)
 
 
 def latency_p95(bucket_samples: DataFrame) -> DataFrame:
+    """p95 request time per job and endpoint from 5-minute bucket rates, every 15 s."""
     rates = metrics.counter_rate(
         bucket_samples, labels=metrics.SERIES_LABELS + ("le",), origin=SPAN_START, range_s=300
     )

@@ -24,16 +24,19 @@ def revenue_by_minute_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clicks_per_minute_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks per minute (purchases 0): the click half of the conversions rollup."""
     session.configure(spark)
     return rollups.clicks_per_minute(read_table(spark, tables_dir, "click_events"))
 
 
 def purchases_per_minute_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchase rows per minute (clicks 0): the purchase half of the conversions rollup."""
     session.configure(spark)
     return rollups.purchases_per_minute(read_table(spark, tables_dir, "purchase_events"))
 
 
 def conversions_per_minute_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks and purchases per minute side by side, 0 for a side without rows."""
     session.configure(spark)
     return rollups.conversions_per_minute(
         read_table(spark, tables_dir, "click_events"), read_table(spark, tables_dir, "purchase_events")

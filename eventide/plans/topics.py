@@ -60,6 +60,7 @@ def ingest_json_to_topics(spark: SparkSession, bodies: DataFrame, root: str) ->
 
 
 def ingest_json_to_topics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish every accepted body as a keyed protobuf record; return the records as written."""
     session.configure(spark)
     session.shared_root(spark)
     root = session.fresh_dir(spark, "topics")

@@ -163,12 +163,3 @@ def read_routed_events(spark: SparkSession, root: str, kind: str, *, extra: tupl
     """Raw events of one kind from a root written by :func:`write_tables`."""
     columns = T.StructType(list(stored_event(kind).fields) + [T.StructField(c, LINEAGE_COLUMNS[c]) for c in extra if c != "batch_id"])
     return read_routed(spark, root, RAW_TABLE_NAMES[kind], columns)
-
-
-def day_range_filter(start, stop=None):
-    """Predicate on ``day`` that lets raw-table reads prune partitions."""
-    lo = int(to_datetime(start).strftime("%Y%m%d"))
-    cond = F.col("day") >= lo
-    if stop is not None:
-        cond = cond & (F.col("day") <= int(to_datetime(stop).strftime("%Y%m%d")))
-    return cond

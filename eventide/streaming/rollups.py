@@ -37,6 +37,7 @@ def maintain_rollup(stream: DataFrame, rollup, folder: str, checkpoint: str) ->
 
 
 def merged_views(spark: SparkSession, folder: str) -> DataFrame:
+    """The merged views-per-minute rollup kept in ``folder``."""
     return read_rollup(spark, folder, VIEWS_DELTA, ["minute", "product_id"], ["views"])
 
 

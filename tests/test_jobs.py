@@ -82,6 +82,20 @@ def test_consumed_rows_reconcile_with_records(spark, sf001):
     assert records_in.count() == stored.count() + undecoded + bad_seconds + nulls
 
 
+def test_consumer_keeps_refused_records(spark, sf001, tmp_path):
+    from eventide.operators import records
+    from eventide.sources.tables import read_table as read_given
+
+    root = str(tmp_path / "consumer")
+    topics.consume(spark, read_given(spark, sf001, "topic_records"), root)
+    kept = topics.read_rejected_records(spark, root)
+    _, refused = records.flatten_records(records.decode_all(read_given(spark, sf001, "topic_records")))
+    assert sorted(kept.select("topic", "partition", "offset", "reason").collect()) == sorted(
+        refused.select("topic", "partition", "offset", "reason").collect()
+    )
+    assert kept.where(F.col("payload").isNull()).count() == 0
+
+
 def test_rollups_from_records_equal_consumed_views(spark, sf001):
     direct = topics.rollups_from_records_job(spark, sf001)
     stored = topics.consume_topics_to_tables_job(spark, sf001).where("kind = 'view'")
