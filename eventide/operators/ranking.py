@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from eventide.functions import params
 from eventide.functions.times import ceil_to_minute, minute_of, to_datetime, ts_lit
 from eventide.operators.rollups import trailing_period
+from eventide.sources.tables import since
 
 
 def ranked_order() -> tuple:
@@ -63,7 +64,7 @@ def top_products_from_views(views: DataFrame, *, limit: int, period: str, metric
     hours = check_request(limit, period, metric)
     first_minute = ceil_to_minute(to_datetime(as_of) - dt.timedelta(hours=hours))
     counts = (
-        views.where(F.col("timestamp") >= ts_lit(first_minute))
+        since(views, first_minute)
         .groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("count"))
     )

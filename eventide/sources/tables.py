@@ -35,9 +35,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def since(df: DataFrame, start) -> DataFrame:
+    """Rows with ``timestamp >= start``, also bounding ``day`` when the table is day-partitioned.
+
+    Spark does not derive a partition filter from a filter on ``timestamp``,
+    so the matching ``day`` bound is added to prune whole days.
+    """
+    cond = F.col("timestamp") >= ts_lit(start)
+    if "day" in df.columns:
+        cond = cond & (F.col("day") >= int(to_datetime(start).strftime("%Y%m%d")))
+    return df.where(cond)
+
+
 def read_view_range(views: DataFrame, start, stop) -> DataFrame:
-    """Rows with ``start <= timestamp < stop``; the filter reaches the scan."""
-    return views.where((F.col("timestamp") >= ts_lit(start)) & (F.col("timestamp") < ts_lit(stop)))
+    """Rows with ``start <= timestamp < stop``; the filter reaches the scan (and the day partitions)."""
+    cond = (F.col("timestamp") >= ts_lit(start)) & (F.col("timestamp") < ts_lit(stop))
+    if "day" in views.columns:
+        lo, hi = (int(to_datetime(v).strftime("%Y%m%d")) for v in (start, stop))
+        cond = cond & F.col("day").between(lo, hi)
+    return views.where(cond)
 
 
 def with_day(df: DataFrame) -> DataFrame:

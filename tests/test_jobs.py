@@ -192,3 +192,20 @@ def test_p95_approx_rank_error(spark, sf001):
         | (F.col("below") > 0.96 * F.col("n"))
     )
     assert bad.count() == 0
+
+
+def test_range_reads_prune_day_partitions(spark, sf001):
+    from eventide.operators.ranking import top_products_from_views
+    from eventide.schemas import stored_event
+    from eventide.sources.tables import read_events, read_view_range
+
+    path = storage.write_events_job(spark, sf001)
+    stored = read_events(spark, path.inputFiles()[0].split("/day=")[0], "view")
+    ranged = read_view_range(stored, storage.RANGE_START, storage.RANGE_STOP)
+    plan = ranged._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
+    given = read_view_range(read_table(spark, sf001, "view_events"), storage.RANGE_START, storage.RANGE_STOP)
+    cols = [f.name for f in stored_event("view").fields]
+    assert sorted(ranged.select(*cols).collect()) == sorted(given.collect())
+    top = top_products_from_views(stored, limit=20, period="24h", metric="views", as_of=analytics.DAILY_AS_OF)
+    assert top.collect() == analytics.top_products_job(spark, sf001).collect()
