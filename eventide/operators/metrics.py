@@ -20,6 +20,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventide.functions.times import grid_instant, to_datetime
 
@@ -161,6 +162,13 @@ def counter_rate(
     """
     origin_us = _micros(origin)
     step_us, range_us = step_s * 1_000_000, range_s * 1_000_000
+    # Floating-point labels (bucket bounds) travel as text: grouping on a
+    # double normalises it, which hides that the aggregation below is already
+    # partitioned by the window's keys and would add a shuffle.
+    floats = [l for l in labels if isinstance(samples.schema[l].dataType, (T.DoubleType, T.FloatType))]
+    samples = samples.select(
+        *[(F.col(c).cast("string") if c in floats else F.col(c)).alias(c) for c in samples.columns]
+    )
     order = Window.partitionBy(*labels).orderBy("ts", "value")
     us = F.unix_micros("ts")
     with_prev = samples.select(
@@ -199,7 +207,9 @@ def counter_rate(
     head = F.when(inc > 0, F.least(head, span * F.col("first") / inc)).otherwise(head)
     rate = inc * (span + head + tail) / span / F.lit(float(range_s))
     return grouped.where(F.col("n") >= 2).select(
-        *labels, F.timestamp_micros(F.lit(origin_us) + F.col("k") * F.lit(step_us)).alias("ts"), rate.alias("rate")
+        *[(F.col(l).cast("double") if l in floats else F.col(l)).alias(l) for l in labels],
+        F.timestamp_micros(F.lit(origin_us) + F.col("k") * F.lit(step_us)).alias("ts"),
+        rate.alias("rate"),
     )
 
 
@@ -212,7 +222,9 @@ def histogram_quantile(bucket_rates: DataFrame, *, by, q: float = 0.95) -> DataF
     highest finite bound; a group without observations gives NULL. Each group
     holds one entry per bucket bound, so it is small and bounded.
     """
-    summed = bucket_rates.groupBy(*by, "ts", "le").agg(F.sum("rate").alias("rate"))
+    # One shuffle on (by, ts) serves both aggregations; a group holds one rate
+    # per series and bucket bound of one endpoint and instant.
+    summed = bucket_rates.repartition(*by, "ts").groupBy(*by, "ts", "le").agg(F.sum("rate").alias("rate"))
     grouped = summed.groupBy(*by, "ts").agg(F.array_sort(F.collect_list(F.struct("le", "rate"))).alias("b"))
     # Running maximum so counts never fall as le grows.
     mono = F.aggregate(
