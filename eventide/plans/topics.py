@@ -34,23 +34,27 @@ def _topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted bodies as keyed protobuf records ``(body_id, topic, key, value, timestamp)``."""
     session.configure(spark)
-    session.shared_root(spark)
-    validated = validation.validate_bodies(session.spread(read_table(spark, tables_dir, "event_bodies"))).checkpoint()
-    return records.encode_records(validated.where("accepted"))
+    validated = validation.validate_bodies(session.spread(read_table(spark, tables_dir, "event_bodies")))
+    return records.encode_records(validation.accepted_events_with_instant(validated))
 
 
 def ingest_json_to_topics(spark: SparkSession, bodies: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
     """Validate bodies, publish accepted events to ``root/topics`` and quarantine the rest.
 
     Returns the published records and the quarantined bodies, both as stored.
+    The validated and encoded rows are kept (memory and disk) while both
+    outputs are written; the round-robin counter reads the encoded rows twice.
     """
-    validated = validation.validate_bodies(session.spread(bodies)).checkpoint()
-    encoded = records.encode_records(validated.where("accepted")).checkpoint()
-    published = records.assign_partitions(encoded)
+    validated = validation.validate_bodies(session.spread(bodies)).persist()
+    encoded = records.encode_records(validation.accepted_events_with_instant(validated)).persist()
     topics = os.path.join(root, "topics")
-    write_records(published, topics)
     quarantine = os.path.join(root, "quarantine")
-    write_quarantine(validation.rejected_bodies(validated), quarantine)
+    try:
+        write_records(records.assign_partitions(encoded), topics)
+        write_quarantine(validation.rejected_bodies(validated), quarantine)
+    finally:
+        encoded.unpersist()
+        validated.unpersist()
     stored = spark.read.schema(
         "body_id bigint, key binary, value binary, timestamp timestamp, topic string, partition int"
     ).parquet(topics)
