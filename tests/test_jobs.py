@@ -135,7 +135,7 @@ def test_compaction_publishes_whole_versions(spark, sf001, tmp_path):
 
 
 def test_end_to_end_scenario_from_json(spark, tmp_path):
-    """The reference's scenario; the bodies are made up for the test."""
+    """Ten views of A and three of B half an hour ago, ten of B ninety minutes ago; the bodies are made up for the test."""
     views = [("a", "2024-01-30T11:30:00Z")] * 10 + [("b", "2024-01-30T11:30:00Z")] * 3 + [("b", "2024-01-30T10:30:00Z")] * 10
     rows = []
     for i, (p, t) in enumerate(views):

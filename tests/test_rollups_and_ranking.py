@@ -28,7 +28,7 @@ def top(spark, rows, *, limit=20, period="1h", as_of="2024-01-30 12:00:00"):
     return [(r.rank, r.product_id, r["count"]) for r in out.orderBy("rank").collect()]
 
 
-def test_reference_scenario(spark):
+def test_one_and_two_hour_scenario(spark):
     rows = [(P_A, "2024-01-30 11:30:00")] * 10 + [(P_B, "2024-01-30 11:30:00")] * 3 + [(P_B, "2024-01-30 10:30:00")] * 10
     assert top(spark, rows, period="1h") == [(1, P_A, 10), (2, P_B, 3)]
     assert top(spark, rows, period="2h") == [(1, P_B, 13), (2, P_A, 10)]
