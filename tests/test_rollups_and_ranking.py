@@ -5,7 +5,6 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from eventide.functions.params import InvalidPeriod
 from eventide.operators import ranking, rollups
