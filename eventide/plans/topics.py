@@ -20,7 +20,7 @@ from eventide.operators import records, rollups, validation
 from eventide.plans.ingest import read_quarantine, write_quarantine
 from eventide.functions.times import day_key
 from eventide.schemas import FLAT_COLUMN_NAMES, FLAT_COLUMNS, KINDS
-from eventide.sources.topics import write_records
+from eventide.sources.topics import publish_records
 from eventide.sources.tables import RAW_TABLE_NAMES, read_routed, read_routed_events, read_table, write_tables
 
 RECORD_COLUMNS = ("topic", "partition", "offset")
@@ -50,7 +50,7 @@ def ingest_json_to_topics(spark: SparkSession, bodies: DataFrame, root: str) ->
     topics = os.path.join(root, "topics")
     quarantine = os.path.join(root, "quarantine")
     try:
-        write_records(records.assign_partitions(encoded), topics)
+        publish_records(encoded, topics)
         write_quarantine(validation.rejected_bodies(validated), quarantine)
     finally:
         encoded.unpersist()
@@ -78,7 +78,7 @@ def publish_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     session.shared_root(spark)
     source = _topic_records(spark, tables_dir).select("topic", "key", "value", "timestamp")
     path = session.fresh_dir(spark, "publish")
-    write_records(records.assign_partitions(source), path)
+    publish_records(source, path)
     return spark.read.schema("key binary, value binary, timestamp timestamp, topic string, partition int").parquet(
         path
     ).select("topic", "partition", "key", "value", "timestamp")
