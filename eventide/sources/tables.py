@@ -124,7 +124,7 @@ def read_events(spark: SparkSession, path: str, kind: str, *, extra: tuple[str,
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
-def write_tables(rows: DataFrame, root: str, *, extra_partition: str | None = None) -> None:
+def write_tables(rows: DataFrame, root: str, *, extra_partition: str | None = None, cluster: bool = False) -> None:
     """Write rows bound for several raw tables in one pass, one folder per table.
 
     ``rows`` carries ``table`` (the folder name, e.g. ``views``), ``day`` and
@@ -134,11 +134,15 @@ def write_tables(rows: DataFrame, root: str, *, extra_partition: str | None = No
     with its schema ignores the columns other tables use. Dynamic partition
     overwrite replaces exactly the partitions present (with ``extra_partition``
     such as ``batch_id``, a replayed micro-batch replaces only its own files).
-    Without it, rows are appended.
+    Without it, rows are appended. ``cluster=True`` range-partitions the rows
+    by table, day and time first: one shuffle (and a sampling pass) buys
+    fewer, non-overlapping files per day, and no busy day lands on one task.
     """
     _writer_options(rows.sparkSession)
     second = F.when(F.col("table") == RAW_TABLE_NAMES["click"], F.col("user_id")).otherwise(F.col("product_id"))
     parts = ["table", "day"] + ([extra_partition] if extra_partition else [])
+    if cluster:
+        rows = rows.repartitionByRange("table", "day", "timestamp")
     writer = rows.sortWithinPartitions("table", "day", "timestamp", second).write.partitionBy(*parts)
     if extra_partition:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")

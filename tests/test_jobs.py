@@ -209,3 +209,11 @@ def test_range_reads_prune_day_partitions(spark, sf001):
     assert sorted(ranged.select(*cols).collect()) == sorted(given.collect())
     top = top_products_from_views(stored, limit=20, period="24h", metric="views", as_of=analytics.DAILY_AS_OF)
     assert top.collect() == analytics.top_products_job(spark, sf001).collect()
+
+
+def test_clustered_ingest_stores_the_same_rows(spark, sf001, tmp_path):
+    bodies = read_table(spark, sf001, "event_bodies")
+    local, q1 = ingest.ingest_json_events(spark, bodies, str(tmp_path / "local"))
+    ranged, q2 = ingest.ingest_json_events(spark, bodies, str(tmp_path / "ranged"), cluster=True)
+    assert sorted(local.collect()) == sorted(ranged.collect())
+    assert sorted(q1.collect()) == sorted(q2.collect())
