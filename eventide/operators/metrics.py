@@ -213,6 +213,54 @@ def counter_rate(
     )
 
 
+def grid_counter_rate(
+    counters: DataFrame, *, labels, range_s: int = 60, step_s: int = DEFAULT_STEP_S
+) -> DataFrame:
+    """:func:`counter_rate` for counters sampled on every grid instant, without gaps.
+
+    Counters built by :func:`request_count_samples` have one sample per
+    instant from their first through the end, so the samples in
+    ``(t - range, t]`` are exactly the last ``range / step`` rows of the
+    series: a sliding window replaces sending each sample to every instant.
+    Rates are given at the sample instants; resets are handled as in
+    :func:`counter_rate`.
+    """
+    rows = range_s // step_s
+    w = Window.partitionBy(*labels).orderBy("ts")
+    frame = w.rowsBetween(-(rows - 1), 0)
+    us = F.unix_micros("ts")
+    previous = F.lag("value").over(w)
+    with_reset = counters.select(
+        *labels,
+        "ts",
+        "value",
+        us.alias("us"),
+        F.when(previous > F.col("value"), previous).otherwise(F.lit(0.0)).alias("reset"),
+    )
+    framed = with_reset.select(
+        *labels,
+        "ts",
+        F.count(F.lit(1)).over(frame).alias("n"),
+        F.first("us").over(frame).alias("first_us"),
+        F.col("us").alias("last_us"),
+        F.first("value").over(frame).alias("first"),
+        F.col("value").alias("last"),
+        F.sum("reset").over(w.rowsBetween(-(rows - 2), 0)).alias("resets"),
+    )
+    t_s = F.col("last_us") / F.lit(1e6)
+    first_s, last_s = F.col("first_us") / F.lit(1e6), F.col("last_us") / F.lit(1e6)
+    inc = F.col("last") - F.col("first") + F.col("resets")
+    span = last_s - first_s
+    avg = span / (F.col("n") - 1)
+    head = first_s - (t_s - F.lit(float(range_s)))
+    tail = t_s - last_s
+    head = F.when(head >= avg * 1.1, avg / 2).otherwise(head)
+    tail = F.when(tail >= avg * 1.1, avg / 2).otherwise(tail)
+    head = F.when(inc > 0, F.least(head, span * F.col("first") / inc)).otherwise(head)
+    rate = inc * (span + head + tail) / span / F.lit(float(range_s))
+    return framed.where(F.col("n") >= 2).select(*labels, "ts", rate.alias("rate"))
+
+
 def histogram_quantile(bucket_rates: DataFrame, *, by, q: float = 0.95) -> DataFrame:
     """Interpolated ``q`` quantile per group from bucket rates ``(by..., ts, le, rate)``.
 

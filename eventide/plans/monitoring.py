@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide import session
-from eventide.functions.times import ts_lit
 from eventide.operators import metrics
 from eventide.sources.tables import read_table
 
@@ -143,9 +142,13 @@ def dashboard_panels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def request_log_dashboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """From the raw request log: counters every 15 s, then per-series rates over 1 minute."""
+    """From the raw request log: counters every 15 s, then per-series rates over 1 minute.
+
+    The counters have a sample at every instant, so the rate uses a sliding
+    window over the last four samples; no extra shuffle follows the counters.
+    """
     counters = metrics.request_count_samples(_requests(spark, tables_dir), origin=SPAN_START, end=SPAN_END)
-    return request_rates(counters).where(F.col("ts") <= ts_lit(SPAN_END))
+    return metrics.grid_counter_rate(counters, labels=metrics.SERIES_LABELS, range_s=60)
 
 
 def request_latency_p95_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -86,3 +86,25 @@ def test_processed_rate_counts_replays_once(spark):
     assert out[ts("2024-01-30 00:01:00")] == pytest.approx(1.0)
     assert out[ts("2024-01-30 00:01:15")] == pytest.approx(0.0)
     assert ts("2024-01-30 00:01:30") not in out
+
+
+def test_grid_rate_equals_general_rate(spark):
+    import random
+
+    rng = random.Random(3)
+    rows = []
+    for series in ("a", "b", "c"):
+        start = rng.randrange(0, 20)
+        value = float(rng.randrange(0, 50))
+        for k in range(start, 40):
+            value = value + rng.randrange(0, 9) if rng.random() > 0.08 else float(rng.randrange(0, 5))
+            rows.append((series, ts("2024-01-30 00:00:00") + __import__("datetime").timedelta(seconds=15 * k), value))
+    df = spark.createDataFrame(rows, "series string, ts timestamp, value double")
+    general = metrics.counter_rate(df, labels=("series",), origin=ORIGIN, range_s=60)
+    grid = metrics.grid_counter_rate(df, labels=("series",), range_s=60)
+    last = max(r[1] for r in rows)
+    g = {(r.series, r.ts): r.rate for r in general.collect() if r.ts <= last}
+    h = {(r.series, r.ts): r.rate for r in grid.collect()}
+    assert g.keys() == h.keys()
+    for key in g:
+        assert h[key] == pytest.approx(g[key], rel=1e-9, abs=1e-12)
