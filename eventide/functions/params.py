@@ -20,11 +20,10 @@ METRICS = {"views": ("views_per_minute", "views")}
 
 _NUMBER = r"^\+?[0-9]+\z"
 _PY_NUMBER = re.compile(r"\+?[0-9]+")
-_U32_MAX = 4294967295
 
 
 class InvalidPeriod(ValueError):
-    """Period text that is not ``<u32>h`` (``invalid_format``) or outside 1-24 h (``out_of_range``)."""
+    """Period text that is not ``<digits>h`` (``invalid_format``) or outside 1-24 h (``out_of_range``)."""
 
     def __init__(self, code: str, period):
         super().__init__(f"{code}: {period!r}")
@@ -36,7 +35,7 @@ def check_period(period: str) -> int:
     if not isinstance(period, str) or not period.endswith("h"):
         raise InvalidPeriod("invalid_format", period)
     digits = period[:-1]
-    if not _PY_NUMBER.fullmatch(digits) or int(digits) > _U32_MAX:
+    if not _PY_NUMBER.fullmatch(digits):
         raise InvalidPeriod("invalid_format", period)
     hours = int(digits)
     if not MIN_HOURS <= hours <= MAX_HOURS:
@@ -74,11 +73,7 @@ def limit_value(limit_param: Column) -> Column:
 def period_error(period: Column) -> Column:
     """NULL for a valid period, else ``invalid_format`` or ``out_of_range``."""
     prefix = F.substring(period, F.lit(1), F.length(period) - 1)
-    well_formed = (
-        F.coalesce(period.endswith("h"), F.lit(False))
-        & F.coalesce(prefix.rlike(_NUMBER), F.lit(False))
-        & (_number_value(prefix) <= _U32_MAX)
-    )
+    well_formed = F.coalesce(period.endswith("h"), F.lit(False)) & F.coalesce(prefix.rlike(_NUMBER), F.lit(False))
     in_range = _number_value(prefix).between(MIN_HOURS, MAX_HOURS)
     return (
         F.when(~well_formed, F.lit("invalid_format"))

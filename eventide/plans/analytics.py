@@ -134,9 +134,9 @@ WITH p AS (
     CASE WHEN metric IS NOT NULL AND metric = 'views' THEN NULL ELSE 'unknown_metric' END AS metric_err,
     CASE WHEN period IS NULL OR NOT ends_with(period, 'h')
               OR NOT regexp_full_match(period[1:-2], '\\+?[0-9]+')
-              OR coalesce(TRY_CAST(regexp_replace(period[1:-2], '^\\+?0*', '') AS HUGEINT), 0) > 4294967295
          THEN 'invalid_format'
-         WHEN coalesce(TRY_CAST(regexp_replace(period[1:-2], '^\\+?0*', '') AS HUGEINT), 0) NOT BETWEEN 1 AND 24
+         WHEN length(regexp_replace(period[1:-2], '^\\+?0*', '')) > 12
+              OR coalesce(TRY_CAST(regexp_replace(period[1:-2], '^\\+?0*', '') AS HUGEINT), 0) NOT BETWEEN 1 AND 24
          THEN 'out_of_range' END AS period_err
   FROM product_queries)
 SELECT request_id,

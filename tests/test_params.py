@@ -27,7 +27,7 @@ CASES = [
     ("20", "-1h", "views", False, "invalid_format"),
     ("20", "24h ", "views", False, "invalid_format"),
     ("20", None, "views", False, "invalid_format"),
-    ("20", "99999999999h", "views", False, "invalid_format"),
+    ("20", "99999999999999999999h", "views", False, "out_of_range"),
     ("20", "0h", "views", False, "out_of_range"),
     ("20", "25h", "views", False, "out_of_range"),
     ("20", "4294967295h", "views", False, "out_of_range"),
