@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide import session
 from eventide.functions import params
 from eventide.functions.times import ceil_to_minute, to_datetime, ts_lit
 from eventide.operators.rollups import trailing_period
@@ -193,7 +194,9 @@ def answer_product_queries(queries: DataFrame, rollup: DataFrame) -> DataFrame:
       sums, and cutoffs on an hour boundary are answered from ``S_p(a)``.
 
     Each cutoff keeps its best ``100`` (a partial ``WindowGroupLimit`` before
-    the shuffle) and every request takes its first ``limit``.
+    the shuffle) and every request takes its first ``limit``. The merged
+    rollup of the span and the per-hour counts are checkpointed (eagerly,
+    into the shared checkpoint folder) because several branches read them.
     """
     checked = validate_product_queries(queries).where("valid")
     cutoff = F.date_trunc("second", F.col("requested_at")) - F.make_dt_interval(hours=F.col("hours"))
@@ -215,17 +218,22 @@ def answer_product_queries(queries: DataFrame, rollup: DataFrame) -> DataFrame:
     start = lo // _HOUR_US * _HOUR_US
     end = -(-hi // _HOUR_US) * _HOUR_US
 
+    # The merged rollup of the span and the per-hour counts feed several
+    # branches below; each is computed once and read back from the shared
+    # checkpoint folder instead of being recomputed per branch.
+    session.shared_root(rollup.sparkSession)
     merged = (
         rollup.where(F.col("minute") >= F.timestamp_micros(F.lit(start)))
         .groupBy(F.unix_micros("minute").alias("minute"), "product_id")
         .agg(F.sum("views").alias("views"))
+        .checkpoint()
     )
 
     # Counts at every hour boundary a, for the hours each product has views after.
     hourly = merged.groupBy("product_id", _floor_us(F.col("minute"), _HOUR_US).alias("hour")).agg(
         F.sum("views").alias("views")
     )
-    hours = _suffix_counts(hourly, "hour")
+    hours = _suffix_counts(hourly, "hour").checkpoint()
     a_first = F.greatest(F.coalesce(F.col("previous") + F.lit(_HOUR_US), F.lit(start)), F.lit(start))
     a_last = F.least(F.col("hour"), F.lit(end))
     at_anchor = hours.where(a_first <= a_last).select(
