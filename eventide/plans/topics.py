@@ -19,9 +19,9 @@ from eventide import session
 from eventide.operators import records, rollups, validation
 from eventide.plans.ingest import read_quarantine, write_quarantine
 from eventide.functions.times import day_key
-from eventide.schemas import FLAT_COLUMN_NAMES, FLAT_COLUMNS, KINDS
+from eventide.schemas import FLAT_COLUMN_NAMES, FLAT_COLUMNS
 from eventide.sources.topics import publish_records
-from eventide.sources.tables import RAW_TABLE_NAMES, read_routed, read_routed_events, read_table, write_tables
+from eventide.sources.tables import RAW_TABLE_NAMES, read_routed, read_routed_kinds, read_table, write_tables
 
 RECORD_COLUMNS = ("topic", "partition", "offset")
 
@@ -127,17 +127,8 @@ def consume(spark: SparkSession, topic_records: DataFrame, root: str, *, batch_i
 
 def read_consumed(spark: SparkSession, root: str, *, extra: tuple[str, ...] = ()) -> DataFrame:
     """The three raw tables under ``root`` as one frame keyed by record."""
-    out = None
-    for kind in KINDS:
-        df = read_routed_events(spark, root, kind, extra=RECORD_COLUMNS)
-        rows = df.select(
-            *RECORD_COLUMNS,
-            F.lit(kind).alias("kind"),
-            *[(F.col(n) if n in df.columns else F.lit(None)).cast(t).alias(n) for n, t in FLAT_COLUMNS],
-            *extra,
-        )
-        out = rows if out is None else out.unionByName(rows)
-    return out
+    df = read_routed_kinds(spark, root, extra=RECORD_COLUMNS)
+    return df.select(*RECORD_COLUMNS, "kind", *[n for n, _ in FLAT_COLUMNS], *extra)
 
 
 REJECTED_RECORD = T.StructType(

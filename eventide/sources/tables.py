@@ -179,6 +179,34 @@ def read_routed(spark: SparkSession, root: str, table: str, columns: T.StructTyp
     return spark.read.schema(schema).option("basePath", folder).parquet(folder).where(F.col("table") == table)
 
 
+def read_routed_kinds(spark: SparkSession, root: str, *, extra: tuple[str, ...] = ()) -> DataFrame:
+    """All raw event tables of a root in one read: ``kind``, the flat columns and ``extra``.
+
+    Routed rows carry every event column (NULL where their kind lacks it), so
+    one scan pruned to the three event tables replaces a union of per-table
+    reads.
+    """
+    from eventide.schemas import FLAT_COLUMNS
+
+    columns = T.StructType(
+        [T.StructField(n, t) for n, t in FLAT_COLUMNS]
+        + [T.StructField(c, LINEAGE_COLUMNS[c]) for c in extra if c != "batch_id"]
+    )
+    kinds = {t: k for k, t in RAW_TABLE_NAMES.items()}
+    schema = T.StructType(
+        list(columns.fields)
+        + [
+            T.StructField("table", T.StringType()),
+            T.StructField("day", T.IntegerType()),
+            T.StructField("batch_id", T.LongType()),
+        ]
+    )
+    folder = tables_root(root)
+    df = spark.read.schema(schema).option("basePath", folder).parquet(folder).where(F.col("table").isin(*kinds))
+    kind = F.element_at(F.create_map(*[x for t, k in kinds.items() for x in (F.lit(t), F.lit(k))]), F.col("table"))
+    return df.select(kind.alias("kind"), *[c.name for c in columns.fields], "batch_id")
+
+
 def read_routed_events(spark: SparkSession, root: str, kind: str, *, extra: tuple[str, ...] = ()) -> DataFrame:
     """Raw events of one kind from a root written by :func:`write_tables`."""
     columns = T.StructType(list(stored_event(kind).fields) + [T.StructField(c, LINEAGE_COLUMNS[c]) for c in extra if c != "batch_id"])

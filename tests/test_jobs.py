@@ -212,8 +212,16 @@ def test_range_reads_prune_day_partitions(spark, sf001):
 
 
 def test_clustered_ingest_stores_the_same_rows(spark, sf001, tmp_path):
+    from eventide.schemas import stored_event
+    from eventide.sources.tables import read_routed_events
+
     bodies = read_table(spark, sf001, "event_bodies")
     local, q1 = ingest.ingest_json_events(spark, bodies, str(tmp_path / "local"))
+    views = read_routed_events(spark, str(tmp_path / "local"), "view", extra=("body_id",))
+    cols = [f.name for f in stored_event("view").fields]
+    assert sorted(views.select("body_id", *cols).collect()) == sorted(
+        local.where("kind = 'view'").select("body_id", *cols).collect()
+    )
     ranged, q2 = ingest.ingest_json_events(spark, bodies, str(tmp_path / "ranged"), cluster=True)
     assert sorted(local.collect()) == sorted(ranged.collect())
     assert sorted(q1.collect()) == sorted(q2.collect())
