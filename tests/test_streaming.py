@@ -157,3 +157,21 @@ def test_compacted_base_plus_later_deltas(spark, small, tmp_path):
     compact_rollup_deltas(spark, folder, stream_rollups.VIEWS_DELTA, keys, measures, expire=lambda df: expire_rollup(df, as_of))
     kept = stream_rollups.merged_views(spark, folder)
     assert sorted(kept.collect()) == sorted(expire_rollup(batch, as_of).collect())
+
+
+def test_request_metrics_after_compaction(spark, small, tmp_path):
+    from eventide.streaming.common import compact_rollup_deltas
+
+    src = str(tmp_path / "in")
+    root = str(tmp_path / "out")
+    os.makedirs(src)
+    split_table(small, "request_log", src, 3, first=2)
+    pipelines.stream_request_metrics(spark, src, root)
+    keys = list(metrics.SERIES_LABELS) + ["k"]
+    assert compact_rollup_deltas(spark, os.path.join(root, "request_increments"), pipelines.INCREMENTS, keys, ["n"]) == 1
+    split_table(small, "request_log", src, 3)
+    streamed = pipelines.stream_request_metrics(spark, src, root)
+    batch = metrics.request_count_samples(
+        read_table(spark, small, "request_log"), origin=monitoring.SPAN_START, end=monitoring.SPAN_END
+    )
+    assert streamed.count() == batch.count() and streamed.exceptAll(batch).count() == 0
