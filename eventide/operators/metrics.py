@@ -326,13 +326,14 @@ def processed_rate(write_log: DataFrame, *, origin, range_s: int = 60, step_s: i
 
 
 def latency_p95_by_window(
-    requests: DataFrame, *, origin, window_s: int = 300, accuracy: int = 10_000, q: float = 0.95
+    requests: DataFrame, *, origin, window_s: int = 300, accuracy: int = 1_000, q: float = 0.95
 ) -> DataFrame:
     """Approximate ``q`` quantile of raw durations per job, endpoint and window.
 
     ``percentile_approx`` is a mergeable sketch, so each task pre-aggregates
     its share of a hot endpoint before the shuffle; its rank error is at most
-    ``1 / accuracy``.
+    ``1 / accuracy`` (0.1 % by default, ten times inside a 1 % budget) and its
+    size grows with ``accuracy``, which matters with many small groups.
     """
     origin_us = _micros(origin)
     win_us = window_s * 1_000_000
