@@ -151,3 +151,14 @@ def test_approximate_top_is_within_error(spark):
     assert len(approx) == 20 and approx[0].product_id == "hot"
     for r in approx:
         assert abs(r.est - exact[r.product_id]) <= 0.001 * n
+
+
+def test_rows_with_missing_time_or_product(spark):
+    data = [("u", None, "s", ts("2024-01-30 11:30:00"), "web", 1, "d"), ("u", P_A, "s", None, "web", 1, "d"),
+            ("u", P_A, "s", ts("2024-01-30 11:30:10"), "web", 1, "d")]
+    views = spark.createDataFrame(data, stored_event("view"))
+    counts = {(r.minute, r.product_id): r.views for r in rollups.views_per_minute(views).collect()}
+    assert counts == {(ts("2024-01-30 11:30:00"), None): 1, (None, P_A): 1, (ts("2024-01-30 11:30:00"), P_A): 1}
+    top = ranking.top_products(rollups.views_per_minute(views), limit=5, period="1h", metric="views",
+                               as_of="2024-01-30 12:00:00").collect()
+    assert [(r.rank, r.product_id) for r in top] == [(1, P_A), (2, None)]
