@@ -39,17 +39,26 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(shared_root(spark), "eventide", f"{label}-{uuid.uuid4().hex}")
 
 
+# Input bytes per task for CPU-heavy per-row work (JSON validation, decoding).
+SPREAD_BYTES_PER_TASK = 256 * 1024
+
+
 def spread(df):
-    """Round-robin ``df`` over the cluster's cores when it has fewer partitions.
+    """Round-robin ``df`` over more tasks when CPU-heavy per-row work would crowd few.
 
-    Large inputs already arrive in many splits and are returned unchanged; a
-    small input stored as one row group would otherwise leave CPU-heavy
-    per-row work (JSON validation, protobuf decoding) on a single task.
+    Large inputs already arrive in many splits and are returned unchanged. A
+    small input stored as one row group would leave validation or decoding on
+    a single task; it is spread to about one task per
+    ``SPREAD_BYTES_PER_TASK`` of estimated input, never beyond the cluster's
+    cores, so a small micro-batch does not become thousands of tiny tasks.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    current = df.rdd.getNumPartitions()
+    if current >= cores:
+        return df
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    wanted = min(cores, -(-size // SPREAD_BYTES_PER_TASK))
+    return df.repartition(wanted) if wanted > current else df
 
 
 def ship_code() -> None:
