@@ -13,7 +13,7 @@ from itertools import combinations
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.components import connected_groups
@@ -49,8 +49,11 @@ def line_fingerprints(text: Column, min_words: int) -> Column:
 
 def _similar_lines(lines: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` of distinct lines (``line``, ``bits``, ``first``) at most ``MAX_BITS`` bits apart, each once."""
-    shared = F.array(*[F.struct(F.lit(i).alias("pair"), (F.col("bits").bitwiseAND(_long(m))).alias("block")) for i, m in enumerate(_PAIRS)])
-    sent = lines.select("line", "bits", F.explode(shared).alias("key")).select("line", "bits", "key.*")
+    keys = [F.struct(F.lit(i).alias("pair"), F.col("bits").bitwiseAND(_long(m)).alias("block")) for i, m in enumerate(_PAIRS)]
+    sent = lines.select("line", "bits", F.explode(F.array(*keys)).alias("key")).select("line", "bits", "key.*")
+    # Most lines meet no other: they go before the join.
+    together = F.count("*").over(Window.partitionBy("pair", "block"))
+    sent = stored(sent.withColumn("together", together).where("together > 1").drop("together"), "lines-sharing-blocks")
     a, b = sent.alias("a"), sent.alias("b")
     differ = F.col("a.bits").bitwiseXOR(F.col("b.bits"))
     # Lines that agree in several pairs of blocks are joined on the first of them.
@@ -68,6 +71,15 @@ def _normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "))
 
 
+def _alike(pairs: DataFrame, words: DataFrame, min_similarity: float) -> DataFrame:
+    """The ``pairs`` of lines whose edit similarity is high enough."""
+    compared = pairs.join(words.toDF("a", "a_words"), "a").join(words.toDF("b", "b_words"), "b")
+    longer = F.greatest(F.length("a_words"), F.length("b_words"))
+    allowed = F.floor((1 - min_similarity) * longer + 1e-9).cast("int")
+    alike = compared.withColumn("allowed", allowed).where("levenshtein(a_words, b_words, allowed) >= 0")
+    return stored(alike.select("a", "b"), "alike-lines")
+
+
 def drop_repeated_lines(
     documents: DataFrame, keep: list[str] | None = None, min_words: int = 5, min_similarity: float = 0.8
 ) -> DataFrame:
@@ -98,13 +110,19 @@ def drop_repeated_lines(
     pairs = stored(_similar_lines(lines), "similar-lines")
     members = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
     members = stored(lines.join(members, "line").select("line", "first.*"), "lines-to-compare")
-    words = read.select("row", "text").join(members, "row").select("line", _normalised(F.get(F.split("text", "\n"), F.col("place"))).alias("words"))
-    compared = pairs.join(words.toDF("a", "a_words"), "a").join(words.toDF("b", "b_words"), "b")
-    longer = F.greatest(F.length("a_words"), F.length("b_words"))
-    allowed = F.floor((1 - min_similarity) * longer + 1e-9).cast("int")
-    linked = compared.withColumn("allowed", allowed).where("levenshtein(a_words, b_words, allowed) >= 0")
-
-    groups = connected_groups(linked.select("a", "b")).withColumnRenamed("node", "line")
+    line_words = _normalised(F.get(F.split("text", "\n"), F.col("place"))).alias("words")
+    words = stored(read.select("row", "text").join(members, "row").select("line", line_words), "words-to-compare")
+
+    # Groups formed by each line's smallest partner leave few pairs between groups to compare.
+    nearest = _alike(pairs.groupBy("b").agg(F.min("a").alias("a")), words, min_similarity)
+    formed = stored(connected_groups(nearest), "first-line-groups")
+    between = (
+        pairs.join(formed.toDF("a", "a_root"), "a", "left")
+        .join(formed.toDF("b", "b_root"), "b", "left")
+        .where("a_root is null or b_root is null or a_root <> b_root")
+    )
+    linked = nearest.union(_alike(between.select("a", "b"), words, min_similarity))
+    groups = connected_groups(linked).withColumnRenamed("node", "line")
     grouped = lines.join(groups, "line")
     firsts = grouped.groupBy("root").agg(F.min("first").alias("kept"))
     grouped = grouped.join(firsts, "root").select("line", "kept")
