@@ -9,9 +9,10 @@ NIL_UUID = "00000000-0000-0000-0000-000000000000"
 
 _H = "[0-9a-fA-F]"
 _HYPHENATED = f"{_H}{{8}}-{_H}{{4}}-{_H}{{4}}-{_H}{{4}}-{_H}{{12}}"
-# Accepted spellings: 32 bare hex digits, hyphenated, hyphenated in braces, or
-# hyphenated after a lower-case urn:uuid: prefix; hex digits in either case.
-UUID_PATTERN = rf"^(?:{_H}{{32}}|{_HYPHENATED}|\{{{_HYPHENATED}\}}|urn:uuid:{_HYPHENATED})\z"
+# Accepted spellings: hyphenated or 32 bare hex digits, alone, in braces or after urn:uuid:, in any case.
+_DIGITS = f"(?:{_H}{{32}}|{_HYPHENATED})"
+_URN = "[uU][rR][nN]:[uU][uU][iI][dD]:"
+UUID_PATTERN = rf"^(?:{_DIGITS}|\{{{_DIGITS}\}}|{_URN}{_DIGITS})\z"
 
 
 def is_uuid(text: Column) -> Column:
@@ -20,7 +21,7 @@ def is_uuid(text: Column) -> Column:
 
 def canonical_uuid(text: Column) -> Column:
     """Canonical lower-case hyphenated form, or NULL when ``text`` is no UUID."""
-    hex32 = F.lower(F.regexp_replace(F.regexp_replace(text, "^urn:uuid:", ""), "[{}-]", ""))
+    hex32 = F.lower(F.regexp_replace(F.regexp_replace(text, f"^{_URN}", ""), "[{}-]", ""))
     canonical = F.regexp_replace(hex32, "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5")
     return F.when(is_uuid(text), canonical)
 

@@ -105,7 +105,7 @@ def request_count_samples(
     )
 
 
-def latency_bucket_samples(
+def latency_increments(
     requests: DataFrame,
     *,
     origin,
@@ -114,31 +114,46 @@ def latency_bucket_samples(
     buckets=LATENCY_BUCKETS,
     labels=SERIES_LABELS,
 ) -> DataFrame:
-    """Cumulative latency histogram per series, bound ``le`` and grid instant.
-
-    ``value`` counts the series' requests with ``ts <= instant`` and
-    ``duration_s <= le``; the +Inf bucket equals the request count.
-    """
-    origin_dt, step_us = to_datetime(origin), step_s * 1_000_000
-    origin_us = _micros(origin_dt)
-    end_k = (_micros(end) - origin_us) // step_us
-    k = _ceil_index(F.unix_micros("ts"), origin_us, step_us)
-    per_bound = {
-        f"c{j}": F.count_if(F.col("duration_s") <= F.lit(le)) if math.isfinite(le) else F.count(F.lit(1))
+    """Requests per series, grid index ``k`` and latency bucket (``c0``, ``c1``, ... as in ``buckets``); additive."""
+    origin_us = _micros(to_datetime(origin))
+    end_k = (_micros(end) - origin_us) // (step_s * 1_000_000)
+    k = _ceil_index(F.unix_micros("ts"), origin_us, step_s * 1_000_000)
+    per_bound = [
+        (F.count_if(F.col("duration_s") <= F.lit(le)) if math.isfinite(le) else F.count(F.lit(1))).alias(f"c{j}")
         for j, le in enumerate(buckets)
-    }
-    sparse = (
-        requests.groupBy(*labels, k.alias("k"))
-        .agg(*[expr.alias(name) for name, expr in per_bound.items()])
-        .where(F.col("k") <= end_k)
-    )
-    grid = _grid_samples(sparse, labels, {f"v{j}": f"c{j}" for j in range(len(buckets))}, end_k)
+    ]
+    return requests.groupBy(*labels, k.alias("k")).agg(*per_bound).where(F.col("k") <= end_k)
+
+
+def buckets_from_increments(
+    increments: DataFrame,
+    *,
+    origin,
+    end,
+    step_s: int = DEFAULT_STEP_S,
+    buckets=LATENCY_BUCKETS,
+    labels=SERIES_LABELS,
+) -> DataFrame:
+    """Cumulative latency histogram per series, bound ``le`` and grid instant, from increments unique in series and ``k``."""
+    origin_dt = to_datetime(origin)
+    end_k = (_micros(end) - _micros(origin_dt)) // (step_s * 1_000_000)
+    grid = _grid_samples(increments, labels, {f"v{j}": f"c{j}" for j in range(len(buckets))}, end_k)
     pairs = F.array(*[F.struct(F.lit(le).alias("le"), F.col(f"v{j}").alias("value")) for j, le in enumerate(buckets)])
     return grid.select(
         *labels, grid_instant(F.col("k"), origin_dt, step_s).alias("ts"), F.inline(pairs)
     ).select(*labels, "le", "ts", F.col("value").cast("double").alias("value"))
 
 
+def latency_bucket_samples(requests: DataFrame, **grid) -> DataFrame:
+    """Cumulative latency histogram per series, bound ``le`` and grid instant.
+
+    ``value`` counts the series' requests with ``ts <= instant`` and
+    ``duration_s <= le``; the +Inf bucket equals the request count. ``grid`` is
+    that of ``latency_increments``.
+    """
+    return buckets_from_increments(latency_increments(requests, **grid), **grid)
+
+
 def counter_rate(
     samples: DataFrame,
     *,

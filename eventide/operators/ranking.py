@@ -18,7 +18,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide import session
 from eventide.functions import params
 from eventide.functions.times import ceil_to_minute, to_datetime, ts_lit
 from eventide.operators.rollups import trailing_period
@@ -150,30 +149,21 @@ def validate_product_queries(queries: DataFrame) -> DataFrame:
 
 
 _MINUTE_US = 60_000_000
-_HOUR_US = 3_600_000_000
-
-
-def _floor_us(us: Column, unit: int) -> Column:
-    return F.floor(us / F.lit(unit)).cast("long") * F.lit(unit)
 
 
 def _ceil_us(us: Column, unit: int) -> Column:
     return -F.floor(-us / F.lit(unit)).cast("long") * F.lit(unit)
 
 
-def _suffix_counts(rows: DataFrame, at: str) -> DataFrame:
-    """Per product, the summed ``views`` at or after each ``at`` value, with the next earlier ``at``."""
-    w = Window.partitionBy("product_id").orderBy(F.desc(at))
-    return rows.select(
-        "product_id",
-        at,
-        F.sum("views").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("count"),
-        F.lead(at).over(w).alias("previous"),
-    )
-
-
-def _spread_over(first: Column, last: Column, step_us: int) -> Column:
-    return F.explode(F.sequence(first, last, F.lit(step_us)))
+def _covering_ranges(first: str, last: str) -> Column:
+    """The fewest aligned ranges that make up ``first..last``: range ``n`` of level ``k`` starts at ``n * 2^k``."""
+    level = f"sequence(0, cast(log2({last} - {first} + 1) as int))"
+    # At each level, a range is cut off where the rest starts or ends inside a pair of ranges.
+    start, stop = f"shiftright({first} + shiftleft(1L, k) - 1, k)", f"shiftright({last} + 1, k)"
+    pieces = f"""flatten(transform({level}, k -> array(
+        if({start} < {stop} and {start} % 2 = 1, struct(k as level, {start} as n), null),
+        if({start} < {stop} and {stop} % 2 = 1, struct(k as level, {stop} - 1 as n), null))))"""
+    return F.expr(f"filter({pieces}, piece -> piece is not null)")
 
 
 def answer_product_queries(queries: DataFrame, rollup: DataFrame) -> DataFrame:
@@ -181,22 +171,14 @@ def answer_product_queries(queries: DataFrame, rollup: DataFrame) -> DataFrame:
 
     A request's cutoff is ``trunc_second(requested_at) - hours``; rollup minutes
     are bucket starts, so ``minute >= cutoff`` equals ``minute >=
-    ceil_minute(cutoff)`` and requests share answers per cutoff minute. The
-    count of product ``p`` at cutoff ``c``, ``S_p(c)``, only grows as ``c``
-    moves back, which allows exact pruning:
-
-    * ``S_p(a)`` is computed at every hour boundary ``a`` of the cutoffs' span
-      (products x hours, not products x minutes), and ``T(a)`` is the 100th
-      best count there (0 when fewer than 100 products have views after ``a``);
-    * for a cutoff inside ``(a - 1h, a)``, the 100 best at ``a`` all have at
-      least ``T(a)``, so only products with ``S_p(a - 1h) >= T(a)`` can reach
-      any top ``n <= 100``; their exact counts come from per-minute suffix
-      sums, and cutoffs on an hour boundary are answered from ``S_p(a)``.
-
-    Each cutoff keeps its best ``100`` (a partial ``WindowGroupLimit`` before
-    the shuffle) and every request takes its first ``limit``. The merged
-    rollup of the span and the per-hour counts are checkpointed (eagerly,
-    into the shared checkpoint folder) because several branches read them.
+    ceil_minute(cutoff)`` and requests share answers per cutoff minute.
+
+    Going back in time, a product's count changes only at cutoffs that have new
+    views of it and holds for a range of cutoffs in between. Each such range is
+    cut into aligned ranges (at most two of each length), every aligned range
+    keeps its best 100 products, and a cutoff ranks those of the ranges around
+    it. Rows thus grow with the stored counts and with the cutoffs, each times a
+    logarithm, and not with products times cutoffs.
     """
     checked = validate_product_queries(queries).where("valid")
     cutoff = F.date_trunc("second", F.col("requested_at")) - F.make_dt_interval(hours=F.col("hours"))
@@ -205,71 +187,35 @@ def answer_product_queries(queries: DataFrame, rollup: DataFrame) -> DataFrame:
         F.col("limit_n"),
         _ceil_us(F.unix_micros(cutoff), _MINUTE_US).alias("cutoff"),
     )
+    # One row per distinct minute of the span: few, whatever the number of views and requests.
     cutoffs = requests.select("cutoff").distinct()
-    # Two scalars: the first and last cutoff minute, in epoch microseconds.
-    lo, hi = cutoffs.agg(F.min("cutoff"), F.max("cutoff")).first()
-    if lo is None:
-        return requests.select(
-            "request_id",
-            F.lit(None).cast("int").alias("rank"),
-            F.lit(None).cast("string").alias("product_id"),
-            F.lit(None).cast("long").alias("count"),
-        ).where(F.lit(False))
-    start = lo // _HOUR_US * _HOUR_US
-    end = -(-hi // _HOUR_US) * _HOUR_US
-
-    # The merged rollup of the span and the per-hour counts feed several
-    # branches below; each is computed once and read back from the shared
-    # checkpoint folder instead of being recomputed per branch.
-    session.shared_root(rollup.sparkSession)
-    merged = (
-        rollup.where(F.col("minute") >= F.timestamp_micros(F.lit(start)))
-        .groupBy(F.unix_micros("minute").alias("minute"), "product_id")
-        .agg(F.sum("views").alias("views"))
-        .checkpoint()
+    cutoffs = cutoffs.select("cutoff", (F.row_number().over(Window.orderBy("cutoff")) - 1).cast("long").alias("at"))
+    minutes = rollup.select(F.unix_micros("minute").alias("cutoff")).distinct().withColumn("at", F.lit(None).cast("long"))
+    latest = F.last("at", ignorenulls=True).over(Window.orderBy("cutoff", F.asc_nulls_last("at")))
+    marks = minutes.unionByName(cutoffs).select(
+        F.col("cutoff").alias("minute"), latest.alias("last"), F.col("at").isNull().alias("stored")
     )
+    marks = marks.where("stored and last is not null").select("minute", "last")
 
-    # Counts at every hour boundary a, for the hours each product has views after.
-    hourly = merged.groupBy("product_id", _floor_us(F.col("minute"), _HOUR_US).alias("hour")).agg(
-        F.sum("views").alias("views")
-    )
-    hours = _suffix_counts(hourly, "hour").checkpoint()
-    a_first = F.greatest(F.coalesce(F.col("previous") + F.lit(_HOUR_US), F.lit(start)), F.lit(start))
-    a_last = F.least(F.col("hour"), F.lit(end))
-    at_anchor = hours.where(a_first <= a_last).select(
-        "product_id", "count", _spread_over(a_first, a_last, _HOUR_US).alias("anchor")
-    )
-    best = top_k_per_group(at_anchor, ["anchor"], params.MAX_LIMIT)
-    thresholds = best.groupBy("anchor").agg(
-        F.when(F.count(F.lit(1)) >= params.MAX_LIMIT, F.min("count")).otherwise(F.lit(0)).alias("threshold")
-    )
-    candidates = (
-        at_anchor.select("product_id", (F.col("anchor") + F.lit(_HOUR_US)).alias("anchor"), F.col("count").alias("upper"))
-        .join(thresholds, "anchor", "left")
-        .where(F.col("upper") >= F.coalesce(F.col("threshold"), F.lit(0)))
-        .select("product_id", "anchor")
-    )
-
-    # Exact counts of candidates at the cutoff minutes strictly inside their hour.
-    minutes = _suffix_counts(merged, "minute")
-    covered_from = F.coalesce(F.col("previous") + F.lit(_MINUTE_US), F.lit(start))
-    pieces = minutes.select(
-        "product_id",
-        "count",
-        covered_from.alias("covered_from"),
-        F.col("minute").alias("covered_to"),
-        _spread_over(_ceil_us(covered_from, _HOUR_US), _ceil_us(F.col("minute"), _HOUR_US), _HOUR_US).alias("anchor"),
-    )
-    c_first = F.greatest(F.col("covered_from"), F.col("anchor") - F.lit(_HOUR_US - _MINUTE_US), F.lit(lo))
-    c_last = F.least(F.col("covered_to"), F.col("anchor") - F.lit(_MINUTE_US), F.lit(hi))
-    inside = (
-        pieces.join(candidates, ["product_id", "anchor"])
-        .where(c_first <= c_last)
-        .select("product_id", "count", _spread_over(c_first, c_last, _MINUTE_US).alias("cutoff"))
+    back = Window.partitionBy("product_id").orderBy(F.desc("last"))
+    counts = (
+        rollup.select(F.unix_micros("minute").alias("minute"), "product_id", "views")
+        .join(marks, "minute")
+        .groupBy("product_id", "last")
+        .agg(F.sum("views").alias("views"))
+        .select(
+            "product_id",
+            "last",
+            F.sum("views").over(back.rowsBetween(Window.unboundedPreceding, 0)).alias("count"),
+            (F.coalesce(F.lead("last").over(back), F.lit(-1)) + 1).alias("first"),
+        )
     )
-    on_boundary = at_anchor.select("product_id", "count", F.col("anchor").alias("cutoff"))
-    pairs = inside.unionByName(on_boundary).join(cutoffs, "cutoff")
-    answered = top_k_per_group(pairs, ["cutoff"], params.MAX_LIMIT)
+    ranges = counts.select("product_id", "count", F.explode(_covering_ranges("first", "last")).alias("range"))
+    best = top_k_per_group(ranges.select("product_id", "count", "range.*"), ["level", "n"], params.MAX_LIMIT)
+    around = cutoffs.select("cutoff", "at", F.explode(F.expr("sequence(0, 40)")).alias("level"))
+    around = around.select("cutoff", "level", F.expr("shiftright(at, level)").alias("n"))
+    found = around.join(best.drop("rank"), ["level", "n"]).select("cutoff", "product_id", "count")
+    answered = top_k_per_group(found, ["cutoff"], params.MAX_LIMIT)
     return (
         requests.join(answered, "cutoff")
         .where(F.col("rank") <= F.col("limit_n"))

@@ -20,7 +20,7 @@ def write_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every stored view row to a fresh day-partitioned raw table and read it back."""
     session.configure(spark)
     path = os.path.join(session.fresh_dir(spark, "raw"), RAW_TABLE_NAMES["view"])
-    write_events(read_table(spark, tables_dir, "view_events"), "view", path)
+    write_events(read_table(spark, tables_dir, "view_events"), "view", path, batch_id=0)
     return read_events(spark, path, "view").select(*[f.name for f in stored_event("view").fields], "day")
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,27 +34,28 @@ def _topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted bodies as keyed protobuf records ``(body_id, topic, key, value, timestamp)``."""
     session.configure(spark)
-    validated = validation.validate_bodies(session.spread(read_table(spark, tables_dir, "event_bodies")))
+    validated = validation.validate_bodies(read_table(spark, tables_dir, "event_bodies"))
     return records.encode_records(validation.accepted_events_with_instant(validated))
 
 
+def _staged(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ingest_json_to_topics(spark: SparkSession, bodies: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
     """Validate bodies, publish accepted events to ``root/topics`` and quarantine the rest.
 
     Returns the published records and the quarantined bodies, both as stored.
-    The validated and encoded rows are kept (memory and disk) while both
-    outputs are written; the round-robin counter reads the encoded rows twice.
+    Validated and encoded rows are each written once under ``root``, since the
+    outputs and the round-robin counter read them more than once.
     """
-    validated = validation.validate_bodies(session.spread(bodies)).persist()
-    encoded = records.encode_records(validation.accepted_events_with_instant(validated)).persist()
+    validated = _staged(validation.validate_bodies(bodies), os.path.join(root, "validated"))
+    encoded = records.encode_records(validation.accepted_events_with_instant(validated))
     topics = os.path.join(root, "topics")
     quarantine = os.path.join(root, "quarantine")
-    try:
-        publish_records(encoded, topics)
-        write_quarantine(validation.rejected_bodies(validated), quarantine)
-    finally:
-        encoded.unpersist()
-        validated.unpersist()
+    publish_records(_staged(encoded, os.path.join(root, "encoded")), topics)
+    write_quarantine(validation.rejected_bodies(validated), quarantine)
     stored = spark.read.schema(
         "body_id bigint, key binary, value binary, timestamp timestamp, topic string, partition int"
     ).parquet(topics)
@@ -91,19 +92,19 @@ def read_records_job(spark: SparkSession, tables_dir: str, kinds=("view", "purch
 
 def decode_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded message fields of every record with a value."""
-    return records.decode_records(session.spread(_topic_records(spark, tables_dir)))
+    return records.decode_records(_topic_records(spark, tables_dir))
 
 
 def flatten_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flat stored rows of every record that decodes, with the consumer's defaults."""
-    stored, _ = records.flatten_records(records.decode_all(session.spread(_topic_records(spark, tables_dir))))
+    stored, _ = records.flatten_records(records.decode_all(_topic_records(spark, tables_dir)))
     return stored
 
 
 REJECTED_RECORDS = "rejected_records"
 
 
-def consume(spark: SparkSession, topic_records: DataFrame, root: str, *, batch_id: int | None = None) -> None:
+def consume(spark: SparkSession, topic_records: DataFrame, root: str, *, batch_id: int | None = None) -> dict[str, int]:
     """Decode, flatten and store records under ``root`` in one pass.
 
     Stored rows go to their kind's raw table on the UTC day of the event and
@@ -111,23 +112,30 @@ def consume(spark: SparkSession, topic_records: DataFrame, root: str, *, batch_i
     refused records go to ``rejected_records`` with their payload and a
     reason, on the day of the record. With ``batch_id`` the rows land in that
     batch's partitions, so a replayed micro-batch replaces rather than doubles
-    them.
+    them, and the number of rows stored per kind is returned.
     """
-    rows = records.flatten_all(records.decode_all(session.spread(topic_records)))
+    rows = records.flatten_all(records.decode_all(topic_records))
     table_of = F.create_map(*[x for k, t in RAW_TABLE_NAMES.items() for x in (F.lit(k), F.lit(t))])
     routed = rows.select(
         F.when(F.col("ok"), F.element_at(table_of, F.col("kind"))).otherwise(F.lit(REJECTED_RECORDS)).alias("table"),
         day_key(F.coalesce(F.col("timestamp"), F.col("record_time"))).alias("day"),
         *[c for c in rows.columns if c not in ("ok", "record_time")],
     )
-    if batch_id is not None:
-        routed = routed.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    write_tables(routed, root, extra_partition="batch_id" if batch_id is not None else None)
-
-
-def read_consumed(spark: SparkSession, root: str, *, extra: tuple[str, ...] = ()) -> DataFrame:
-    """The three raw tables under ``root`` as one frame keyed by record."""
-    df = read_routed_kinds(spark, root, extra=RECORD_COLUMNS)
+    if batch_id is None:
+        write_tables(routed, root)
+        return {}
+    stored = Observation()
+    routed = routed.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    routed = routed.observe(stored, *[F.count_if(F.col("table") == t).alias(k) for k, t in RAW_TABLE_NAMES.items()])
+    write_tables(routed, root, extra_partition="batch_id")
+    return stored.get
+
+
+def read_consumed(
+    spark: SparkSession, root: str, *, extra: tuple[str, ...] = (), batch_id: int | None = None
+) -> DataFrame:
+    """The three raw tables under ``root`` (or one batch's rows) as one frame keyed by record."""
+    df = read_routed_kinds(spark, root, extra=RECORD_COLUMNS, batch_id=batch_id)
     return df.select(*RECORD_COLUMNS, "kind", *[n for n, _ in FLAT_COLUMNS], *extra)
 
 
@@ -159,11 +167,56 @@ def consume_topics_to_tables_job(spark: SparkSession, tables_dir: str) -> DataFr
 def rollups_from_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Views per minute and product straight from the view topic's records."""
     views = records.read_records(_topic_records(spark, tables_dir), ("view",))
-    stored, _ = records.flatten_records(records.decode_all(session.spread(views)))
+    stored, _ = records.flatten_records(records.decode_all(views))
     return rollups.views_per_minute(stored)
 
 
 
+POSITIONS = list(RECORD_COLUMNS)
+
+
+def consumer_lag(published: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per topic and partition: newest offsets published and stored, and the published records above the latter."""
+    newest = stored.groupBy("topic", "partition").agg(F.max("offset").alias("newest_stored"))
+    behind = F.col("newest_stored").isNull() | (F.col("offset") > F.col("newest_stored"))
+    return (
+        published.select(*POSITIONS)
+        .join(F.broadcast(newest), ["topic", "partition"], "left")  # a row per topic partition
+        .groupBy("topic", "partition")
+        .agg(F.max("offset").alias("newest_published"), F.max("newest_stored").alias("newest_stored"), F.count_if(behind).alias("lag"))
+    )
+
+
+def consumer_lag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the consumer is behind each topic partition."""
+    return consumer_lag(_topic_records(spark, tables_dir), read_table(spark, tables_dir, "stored_records"))
+
+
+def store_missing_records(spark: SparkSession, published: DataFrame, stored: DataFrame, root: str) -> DataFrame:
+    """Store the published records whose position is not among ``stored``; return their rows.
+
+    Rows, refused records and the positions now stored are kept under ``root``.
+    """
+    consume(spark, published.join(stored.select(*POSITIONS).distinct(), POSITIONS, "left_anti"), root)
+    rows = read_consumed(spark, root)
+    positions = rows.select(*POSITIONS, F.current_timestamp().alias("stored_at"))
+    positions.write.mode("append").parquet(os.path.join(root, "stored_records"))
+    return rows
+
+
+def store_missing_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the records that the consumer has skipped or not read yet."""
+    records_, stored = _topic_records(spark, tables_dir), read_table(spark, tables_dir, "stored_records")
+    rows = store_missing_records(spark, records_, stored, session.fresh_dir(spark, "missing"))
+    return rows.select(*POSITIONS, "kind", *FLAT_COLUMN_NAMES)
+
+
+CONSUMER_LAG_SQL = """
+WITH newest AS (SELECT topic, "partition", max("offset") AS newest_stored FROM stored_records GROUP BY ALL)
+SELECT topic, "partition", max("offset") AS newest_published, any_value(newest_stored) AS newest_stored,
+       count(*) FILTER (WHERE newest_stored IS NULL OR "offset" > newest_stored) AS lag
+FROM topic_records LEFT JOIN newest USING (topic, "partition") GROUP BY topic, "partition"
+"""
 
 # Reference SQL (DuckDB) over the stored tables, used to cross-check the jobs.
 READ_RECORDS_SQL = """

@@ -162,12 +162,22 @@ PRODUCT_QUERIES = T.StructType(
     ]
 )
 
+STORED_RECORDS = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("stored_at", T.TimestampType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "view_events": stored_event("view"),
     "click_events": stored_event("click"),
     "purchase_events": stored_event("purchase"),
     "event_bodies": EVENT_BODIES,
     "topic_records": TOPIC_RECORDS,
+    "stored_records": STORED_RECORDS,
     "view_minute_parts": VIEW_MINUTE_PARTS,
     "request_log": REQUEST_LOG,
     "metric_samples": METRIC_SAMPLES,

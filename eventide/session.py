@@ -20,13 +20,16 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Stored tables, stream checkpoints and lineage cuts live under it. A local
-    folder is created only when the session names none, as in tests.
+    Stored tables, stream checkpoints and lineage cuts live under it. A session
+    on one machine that names none gets a new local folder; on a cluster, where
+    executors couldn't share it, that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="eventide-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -39,28 +42,6 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(shared_root(spark), "eventide", f"{label}-{uuid.uuid4().hex}")
 
 
-# Input bytes per task for CPU-heavy per-row work (JSON validation, decoding).
-SPREAD_BYTES_PER_TASK = 256 * 1024
-
-
-def spread(df):
-    """Round-robin ``df`` over more tasks when CPU-heavy per-row work would crowd few.
-
-    Large inputs already arrive in many splits and are returned unchanged. A
-    small input stored as one row group would leave validation or decoding on
-    a single task; it is spread to about one task per
-    ``SPREAD_BYTES_PER_TASK`` of estimated input, never beyond the cluster's
-    cores, so a small micro-batch does not become thousands of tiny tasks.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    current = df.rdd.getNumPartitions()
-    if current >= cores:
-        return df
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    wanted = min(cores, -(-size // SPREAD_BYTES_PER_TASK))
-    return df.repartition(wanted) if wanted > current else df
-
-
 def ship_code() -> None:
     """Send this package's code to Python workers with each task.
 

@@ -74,28 +74,19 @@ def layout_by_day(df: DataFrame, kind: str) -> DataFrame:
     return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
-def write_events(
-    df: DataFrame,
-    kind: str,
-    path: str,
-    *,
-    extra_partition: str | None = None,
-) -> None:
-    """Write flat rows of one kind to a day-partitioned raw table.
-
-    Rewriting the same rows replaces, not doubles, them: the write uses dynamic
-    partition overwrite, so exactly the partitions present in ``df`` are
-    replaced. Streams pass ``extra_partition="batch_id"`` so that a replayed
-    micro-batch replaces only its own files.
+def write_events(df: DataFrame, kind: str, path: str, batch_id: int) -> None:
+    """Append one batch of flat rows of a kind to a raw table partitioned by day and batch.
+
+    Writing a batch again replaces its own rows and leaves other batches of
+    the same days alone: the write uses dynamic partition overwrite.
     """
-    spark = df.sparkSession
-    _writer_options(spark)
-    parts = ["day"] + ([extra_partition] if extra_partition else [])
+    _writer_options(df.sparkSession)
     laid_out = layout_by_day(with_day(df) if "day" not in df.columns else df, kind)
     (
-        laid_out.write.mode("overwrite")
+        laid_out.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*parts)
+        .partitionBy("day", "batch_id")
         .parquet(path)
     )
 
@@ -118,30 +109,28 @@ def read_events(spark: SparkSession, path: str, kind: str, *, extra: tuple[str,
     """
     schema = T.StructType(
         list(stored_event(kind).fields)
-        + [T.StructField(c, LINEAGE_COLUMNS[c]) for c in extra]
-        + [T.StructField("day", T.IntegerType())]
+        + [T.StructField(c, LINEAGE_COLUMNS[c]) for c in extra if c != "batch_id"]
+        + [T.StructField("day", T.IntegerType()), T.StructField("batch_id", T.LongType())]
     )
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
-def write_tables(rows: DataFrame, root: str, *, extra_partition: str | None = None, cluster: bool = False) -> None:
+def write_tables(rows: DataFrame, root: str, *, extra_partition: str | None = None, cluster: bool | None = None) -> None:
     """Write rows bound for several raw tables in one pass, one folder per table.
 
     ``rows`` carries ``table`` (the folder name, e.g. ``views``), ``day`` and
-    the union of the tables' columns. Each task sorts its rows by table, day,
-    time and the table's second sort key and writes them where they belong,
-    so one scan feeds every table without a shuffle; reading a table's folder
-    with its schema ignores the columns other tables use. Dynamic partition
-    overwrite replaces exactly the partitions present (with ``extra_partition``
-    such as ``batch_id``, a replayed micro-batch replaces only its own files).
-    Without it, rows are appended. ``cluster=True`` range-partitions the rows
-    by table, day and time first: one shuffle (and a sampling pass) buys
-    fewer, non-overlapping files per day, and no busy day lands on one task.
+    the union of the tables' columns; reading a table's folder with its schema
+    ignores the columns other tables use. Each task sorts its rows by table,
+    day, time and the table's second sort key. With ``cluster``, rows are first
+    range-partitioned by table, day and time, which gives few files per day
+    and spreads a busy day over tasks. That is the default but for micro-batches
+    (``extra_partition``), which are small and replace their own partitions
+    when replayed; other rows are appended.
     """
     _writer_options(rows.sparkSession)
     second = F.when(F.col("table") == RAW_TABLE_NAMES["click"], F.col("user_id")).otherwise(F.col("product_id"))
     parts = ["table", "day"] + ([extra_partition] if extra_partition else [])
-    if cluster:
+    if cluster if cluster is not None else not extra_partition:
         rows = rows.repartitionByRange("table", "day", "timestamp")
     writer = rows.sortWithinPartitions("table", "day", "timestamp", second).write.partitionBy(*parts)
     if extra_partition:
@@ -179,7 +168,9 @@ def read_routed(spark: SparkSession, root: str, table: str, columns: T.StructTyp
     return spark.read.schema(schema).option("basePath", folder).parquet(folder).where(F.col("table") == table)
 
 
-def read_routed_kinds(spark: SparkSession, root: str, *, extra: tuple[str, ...] = ()) -> DataFrame:
+def read_routed_kinds(
+    spark: SparkSession, root: str, *, extra: tuple[str, ...] = (), batch_id: int | None = None
+) -> DataFrame:
     """All raw event tables of a root in one read: ``kind``, the flat columns and ``extra``.
 
     Routed rows carry every event column (NULL where their kind lacks it), so
@@ -202,7 +193,8 @@ def read_routed_kinds(spark: SparkSession, root: str, *, extra: tuple[str, ...]
         ]
     )
     folder = tables_root(root)
-    df = spark.read.schema(schema).option("basePath", folder).parquet(folder).where(F.col("table").isin(*kinds))
+    paths = folder if batch_id is None else os.path.join(folder, "table=*", "day=*", f"batch_id={batch_id}")
+    df = spark.read.schema(schema).option("basePath", folder).parquet(paths).where(F.col("table").isin(*kinds))
     kind = F.element_at(F.create_map(*[x for t, k in kinds.items() for x in (F.lit(t), F.lit(k))]), F.col("table"))
     return df.select(kind.alias("kind"), *[c.name for c in columns.fields], "batch_id")
 

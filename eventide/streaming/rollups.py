@@ -17,7 +17,9 @@ from pyspark.sql import types as T
 from eventide import session
 from eventide.functions.times import ceil_to_minute, to_datetime, ts_lit
 from eventide.operators import ranking, rollups
-from eventide.streaming.common import read_rollup, run_to_end, table_stream, write_delta
+from eventide.plans.compaction import complete_versions, new_version_path, version_path
+from eventide.plans.rollup_jobs import MAINTENANCE_AS_OF
+from eventide.streaming.common import compact_rollup_deltas, read_rollup, run_to_end, table_stream, write_delta
 
 VIEWS_DELTA = T.StructType(
     [T.StructField("minute", T.TimestampType()), T.StructField("product_id", T.StringType()), T.StructField("views", T.LongType())]
@@ -97,6 +99,43 @@ def stream_conversions_per_minute(spark: SparkSession, tables_dir: str, root: st
     return rollups.merge_rollup(parts, ["minute"], ["clicks", "purchases"])
 
 
+def maintain_rollup_store(
+    spark: SparkSession, tables_dir: str, root: str | None = None, *, as_of=MAINTENANCE_AS_OF
+) -> DataFrame:
+    """Keep the three per-minute rollups from their streams and drop buckets past their lifetime.
+
+    After the streams have caught up, each rollup's partial rows are merged
+    into a new base without expired buckets. Readers see the old base or the
+    new one. Without ``root`` the store starts empty; with one, the streams go
+    on after their last batch. Returns the stored rollups, named in ``rollup``.
+    """
+    session.configure(spark)
+    root = root or session.fresh_dir(spark, "rollup-store")
+    stream_views_per_minute(spark, tables_dir, root)
+    stream_revenue_by_minute(spark, tables_dir, root)
+    stream_conversions_per_minute(spark, tables_dir, root)
+    stores = [
+        ("views_per_minute", "views_per_minute", VIEWS_DELTA),
+        ("revenue_by_minute", "revenue_by_minute", REVENUE_DELTA),
+        ("conversions_per_minute", "conversions_per_minute/clicks", CONVERSIONS_DELTA),
+        ("conversions_per_minute", "conversions_per_minute/purchases", CONVERSIONS_DELTA),
+    ]
+    parts: dict[str, DataFrame] = {}
+    for name, store, schema in stores:
+        folder = os.path.join(root, store)
+        keys = [c for c in ("minute", "product_id") if c in schema.fieldNames()]
+        measures = [c for c in schema.fieldNames() if c not in keys]
+        compact_rollup_deltas(spark, folder, schema, keys, measures, expire=lambda df: rollups.expire_rollup(df, as_of))
+        kept = read_rollup(spark, folder, schema, keys, measures)
+        parts[name] = rollups.merge_rollup(parts[name].unionByName(kept), keys, measures) if name in parts else kept
+    columns = {f.name: f.dataType for schema in (VIEWS_DELTA, REVENUE_DELTA, CONVERSIONS_DELTA) for f in schema}
+    named = [
+        df.select(F.lit(name).alias("rollup"), *[(F.col(c) if c in df.columns else F.lit(None).cast(t)).alias(c) for c, t in columns.items()])
+        for name, df in parts.items()
+    ]
+    return named[0].unionByName(named[1]).unionByName(named[2])
+
+
 # Reporting instant of the live ranking.
 LIVE_AS_OF = dt.datetime(2025, 6, 4)
 
@@ -114,8 +153,8 @@ def stream_top_products(
 
     Views in the period are counted per product by a stateful streaming
     aggregation (its state is one count per product, kept in the checkpoint);
-    after each batch the complete counts are ranked and the ranking file is
-    replaced.
+    after each batch the complete counts are ranked into a new version, and
+    readers take the newest complete one.
     """
     session.configure(spark)
     hours = ranking.check_request(limit, period, "views")
@@ -127,11 +166,11 @@ def stream_top_products(
         .groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    ranking_path = os.path.join(root, "top_products")
-
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        ranking.rank_counts(batch, limit).write.mode("overwrite").parquet(ranking_path)
+        ranking.rank_counts(batch, limit).write.parquet(new_version_path(root, batch_id, folder="top_products"))
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(refresh)
     run_to_end(writer, os.path.join(root, "checkpoints", "top_products"))
-    return spark.read.schema("rank int, product_id string, count bigint").parquet(ranking_path)
+    newest = complete_versions(spark, root, folder="top_products")[-1]
+    path = version_path(spark, root, newest, folder="top_products")
+    return spark.read.schema("rank int, product_id string, count bigint").parquet(path)

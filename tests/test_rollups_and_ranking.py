@@ -162,3 +162,21 @@ def test_rows_with_missing_time_or_product(spark):
     top = ranking.top_products(rollups.views_per_minute(views), limit=5, period="1h", metric="views",
                                as_of="2024-01-30 12:00:00").collect()
     assert [(r.rank, r.product_id) for r in top] == [(1, P_A), (2, None)]
+
+
+def test_requests_over_many_products_with_one_view_each(spark):
+    from pyspark.sql import functions as F
+
+    rollup = spark.range(20_000).select(
+        F.timestamp_seconds(1_748_822_400 + F.col("id") % 2880 * 60).alias("minute"),
+        F.format_string("p%05d", "id").alias("product_id"),
+        F.lit(1).cast("long").alias("views"),
+    )
+    asked = [(i, ts(f"2025-06-03 {i % 24:02}:{i % 60:02}:30"), "3", f"{i % 24 + 1}h", "views") for i in range(200)]
+    queries = spark.createDataFrame(asked, "request_id long, requested_at timestamp, limit_param string, period string, metric string")
+    answers = ranking.answer_product_queries(queries, rollup)
+    found = {(r.request_id, r["rank"]): (r.product_id, r["count"]) for r in answers.collect()}
+    for request, at, _, period, _ in asked:
+        cutoff = at.timestamp() - 3600 * int(period[:-1])
+        later = [i for i in range(20_000) if 1_748_822_400 + i % 2880 * 60 >= cutoff][:3]
+        assert [found.get((request, n + 1)) for n in range(3)] == [(f"p{i:05}", 1) for i in later]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from eventide import session
 
 
@@ -21,6 +23,7 @@ class _Conf:
 class _Context:
     def __init__(self, checkpoint_dir=None):
         self.checkpoint_dir = checkpoint_dir
+        self.master = "local[2]"
 
     def getCheckpointDir(self):
         return self.checkpoint_dir
@@ -48,6 +51,14 @@ def test_context_folder_is_used():
     assert session.shared_root(fake) == "hdfs://cluster/shared/other"
 
 
+def test_a_cluster_needs_a_named_folder():
+    for master in ("yarn", "spark://host:7077", "local-cluster[2,1,1024]"):
+        fake = _Session({})
+        fake.sparkContext.master = master
+        with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+            session.shared_root(fake)
+
+
 def test_local_folder_only_when_none_is_named():
     fake = _Session({})
     root = session.shared_root(fake)

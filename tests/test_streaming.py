@@ -130,7 +130,7 @@ def test_consume_stream_equals_batch(spark, small, tmp_path):
     assert sorted(streamed.collect()) == sorted(stored.select(*streamed.columns).collect())
     log = pipelines.read_write_log(spark, root)
     assert log.groupBy().sum("written").collect()[0][0] == streamed.count()
-    assert log.select("batch_id").distinct().count() == 2
+    assert log.select("batch_id").distinct().count() == 1
     assert metrics.processed_rate(log, origin="2020-01-01").count() > 0
 
 
@@ -145,10 +145,10 @@ def test_compacted_base_plus_later_deltas(spark, small, tmp_path):
     os.makedirs(src)
     split_table(small, "view_events", src, 4, first=2)
     stream_rollups.stream_views_per_minute(spark, src, root)
-    assert compact_rollup_deltas(spark, folder, stream_rollups.VIEWS_DELTA, keys, measures) == 1
+    assert compact_rollup_deltas(spark, folder, stream_rollups.VIEWS_DELTA, keys, measures) == 0
     split_table(small, "view_events", src, 4, first=3)
     stream_rollups.stream_views_per_minute(spark, src, root)
-    assert compact_rollup_deltas(spark, folder, stream_rollups.VIEWS_DELTA, keys, measures) == 2
+    assert compact_rollup_deltas(spark, folder, stream_rollups.VIEWS_DELTA, keys, measures) == 1
     split_table(small, "view_events", src, 4)
     streamed = stream_rollups.stream_views_per_minute(spark, src, root)
     batch = rollups.views_per_minute(read_table(spark, small, "view_events"))
@@ -168,7 +168,7 @@ def test_request_metrics_after_compaction(spark, small, tmp_path):
     split_table(small, "request_log", src, 3, first=2)
     pipelines.stream_request_metrics(spark, src, root)
     keys = list(metrics.SERIES_LABELS) + ["k"]
-    assert compact_rollup_deltas(spark, os.path.join(root, "request_increments"), pipelines.INCREMENTS, keys, ["n"]) == 1
+    assert compact_rollup_deltas(spark, os.path.join(root, "request_increments"), pipelines.INCREMENTS, keys, ["n"]) == 0
     split_table(small, "request_log", src, 3)
     streamed = pipelines.stream_request_metrics(spark, src, root)
     batch = metrics.request_count_samples(
