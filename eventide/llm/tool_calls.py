@@ -8,6 +8,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventide.session import shared_root
 
@@ -64,7 +65,7 @@ def _message(call_id: str | None, tool: str | None, arguments: str | None, schem
         return None, "arguments: not JSON"
 
 
-@F.arrow_udf("message string, problem string")
+@F.arrow_udf(T.StructType([T.StructField("message", T.StringType()), T.StructField("problem", T.StringType())]))
 def _messages(columns: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     kind = pa.struct([("message", pa.string()), ("problem", pa.string())])
     for batch in columns:
