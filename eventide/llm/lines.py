@@ -47,19 +47,41 @@ def line_fingerprints(text: Column, min_words: int) -> Column:
     return per_text(prepare, "array<struct<place: int, line: long, bits: long>>")(text)
 
 
-def _similar_lines(lines: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of distinct lines (``line``, ``bits``, ``first``) at most ``MAX_BITS`` bits apart, each once."""
+def _sharing_blocks(lines: DataFrame) -> DataFrame:
+    """A row for each distinct line (``line``, ``bits``, ``times``) and pair of blocks that it shares with another.
+
+    ``usual`` is the most frequent line with these blocks and ``before`` the one before it in order of ``bits``.
+    """
     keys = [F.struct(F.lit(i).alias("pair"), F.col("bits").bitwiseAND(_long(m)).alias("block")) for i, m in enumerate(_PAIRS)]
-    sent = lines.select("line", "bits", F.explode(F.array(*keys)).alias("key")).select("line", "bits", "key.*")
-    # Most lines meet no other: they go before the join.
-    together = F.count("*").over(Window.partitionBy("pair", "block"))
-    sent = stored(sent.withColumn("together", together).where("together > 1").drop("together"), "lines-sharing-blocks")
+    sent = lines.select("line", "bits", "times", F.explode(F.array(*keys)).alias("key")).select("line", "bits", "times", "key.*")
+    together = Window.partitionBy("pair", "block").orderBy("bits", "line")
+    everyone = together.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sent = sent.select(
+        "*",
+        F.count("*").over(everyone).alias("n"),
+        F.max(F.struct("times", "line", "bits")).over(everyone).alias("usual"),
+        F.lag(F.struct("line", "bits")).over(together).alias("before"),
+    )
+    return sent.where("n > 1").drop("n", "times")
+
+
+def _first_pairs(sent: DataFrame) -> DataFrame:
+    """Close pairs ``a``, ``b`` of each line with the usual line and the one before it, at most two for a row."""
+    others = [sent.select("line", "bits", F.col(o).getField("line").alias("other"), F.col(o).getField("bits").alias("its")) for o in ("usual", "before")]
+    near = (F.bit_count(F.col("bits").bitwiseXOR(F.col("its"))) <= MAX_BITS) & (F.col("line") != F.col("other"))
+    return others[0].union(others[1]).where(near).select(F.least("line", "other").alias("a"), F.greatest("line", "other").alias("b")).distinct()
+
+
+def _pairs_between_groups(sent: DataFrame, groups: DataFrame) -> DataFrame:
+    """All pairs ``a``, ``b`` of lines at most ``MAX_BITS`` bits apart that ``groups`` (``node``, ``root``) doesn't join, each once."""
+    sent = sent.join(groups, F.col("line") == F.col("node"), "left")
+    sent = sent.select("line", "bits", "pair", "block", F.coalesce("root", "line").alias("root"))
     a, b = sent.alias("a"), sent.alias("b")
     differ = F.col("a.bits").bitwiseXOR(F.col("b.bits"))
     # Lines that agree in several pairs of blocks are joined on the first of them.
     first = F.coalesce(*[F.when(differ.bitwiseAND(_long(m)) == 0, i) for i, m in enumerate(_PAIRS)])
     meet = (F.col("a.pair") == F.col("b.pair")) & (F.col("a.block") == F.col("b.block")) & (F.col("a.line") < F.col("b.line"))
-    near = (F.bit_count(differ) <= MAX_BITS) & (first == F.col("a.pair"))
+    near = (F.bit_count(differ) <= MAX_BITS) & (first == F.col("a.pair")) & (F.col("a.root") != F.col("b.root"))
     return a.join(b, meet & near).select(F.col("a.line").alias("a"), F.col("b.line").alias("b"))
 
 
@@ -71,8 +93,12 @@ def _normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "))
 
 
-def _alike(pairs: DataFrame, words: DataFrame, min_similarity: float) -> DataFrame:
-    """The ``pairs`` of lines whose edit similarity is high enough."""
+def _alike(pairs: DataFrame, lines: DataFrame, read: DataFrame, min_similarity: float) -> DataFrame:
+    """The ``pairs`` of lines whose edit similarity is high enough, by the texts of their first occurrences."""
+    members = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
+    members = stored(lines.join(members, "line").select("line", "first.*"), "lines-to-compare")
+    line_words = _normalised(F.get(F.split("text", "\n"), F.col("place"))).alias("words")
+    words = stored(read.select("row", "text").join(members, "row").select("line", line_words), "words-to-compare")
     compared = pairs.join(words.toDF("a", "a_words"), "a").join(words.toDF("b", "b_words"), "b")
     longer = F.greatest(F.length("a_words"), F.length("b_words"))
     allowed = F.floor((1 - min_similarity) * longer + 1e-9).cast("int")
@@ -107,21 +133,12 @@ def drop_repeated_lines(
     )
     lines = stored(lines, "distinct-lines")
 
-    pairs = stored(_similar_lines(lines), "similar-lines")
-    members = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    members = stored(lines.join(members, "line").select("line", "first.*"), "lines-to-compare")
-    line_words = _normalised(F.get(F.split("text", "\n"), F.col("place"))).alias("words")
-    words = stored(read.select("row", "text").join(members, "row").select("line", line_words), "words-to-compare")
-
-    # Groups formed by each line's smallest partner leave few pairs between groups to compare.
-    nearest = _alike(pairs.groupBy("b").agg(F.min("a").alias("a")), words, min_similarity)
-    formed = stored(connected_groups(nearest), "first-line-groups")
-    between = (
-        pairs.join(formed.toDF("a", "a_root"), "a", "left")
-        .join(formed.toDF("b", "b_root"), "b", "left")
-        .where("a_root is null or b_root is null or a_root <> b_root")
-    )
-    linked = nearest.union(_alike(between.select("a", "b"), words, min_similarity))
+    sent = stored(_sharing_blocks(lines), "lines-sharing-blocks")
+    # A few pairs per line join most of what belongs together; all other close pairs between groups follow.
+    linked = _alike(stored(_first_pairs(sent), "first-pairs"), lines, read, min_similarity)
+    formed = stored(connected_groups(linked), "first-line-groups")
+    between = stored(_pairs_between_groups(sent, formed), "pairs-between-groups")
+    linked = linked.union(_alike(between, lines, read, min_similarity))
     groups = connected_groups(linked).withColumnRenamed("node", "line")
     grouped = lines.join(groups, "line")
     firsts = grouped.groupBy("root").agg(F.min("first").alias("kept"))
