@@ -85,7 +85,7 @@ def document_fingerprints(text: Column, member_bits, short_sizes: list[int]) ->
 def _member_bits(grams: DataFrame) -> np.ndarray:
     """The membership filter: at most ``FILTER_BITS / 64`` rows reach the driver."""
     slot = F.expr(f"hash & {FILTER_BITS - 1}L")
-    words = grams.select(F.shiftright(slot, 6).alias("word"), F.expr(f"shiftleft(1L, cast(hash & 63 as int))").alias("bit"))
+    words = grams.select(F.shiftright(slot, 6).alias("word"), F.expr("shiftleft(1L, cast(hash & 63 as int))").alias("bit"))
     words = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
     bits = np.zeros(FILTER_BITS // 64, np.int64)
     bits[words["word"].to_numpy()] = words["bits"].to_numpy()
