@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.text import WordHashes, alphanumeric_words, per_text, shingles, stored
+from eventide.llm.text import alphanumeric_words, per_text, shingles, stored, word_hashes
 
 WINDOW_WORDS = 13
 GRAM_WORDS = 5
@@ -44,10 +44,8 @@ def item_fingerprints(text: Column) -> Column:
     """``n_words`` of a benchmark item and its winnowed ``grams`` (one for the whole of a short item)."""
 
     def prepare():
-        cache = WordHashes()
-
         def one(text: bytes) -> tuple:
-            words = cache.of(alphanumeric_words(text))
+            words = word_hashes(alphanumeric_words(text))
             size = GRAM_WORDS if len(words) >= WINDOW_WORDS else max(1, len(words))
             hashes = shingles(words, size)
             chosen = _winnowed(hashes) if len(words) >= WINDOW_WORDS else np.ones(len(hashes), bool)
@@ -62,14 +60,14 @@ def document_fingerprints(text: Column, member_bits, short_sizes: list[int]) ->
     """``n_words`` of a document and those of its ``grams`` that the benchmark may hold."""
 
     def prepare():
-        cache, bits = WordHashes(), member_bits.value
+        bits = member_bits.value
 
         def known(hashes: np.ndarray) -> np.ndarray:
             slot = hashes % np.uint64(FILTER_BITS)
             return bits[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1) == 1
 
         def one(text: bytes) -> tuple:
-            words = cache.of(alphanumeric_words(text))
+            words = word_hashes(alphanumeric_words(text))
             hashes = shingles(words, GRAM_WORDS)
             found = _grams(words, GRAM_WORDS, known(hashes) & _winnowed(hashes), hashes, 1)
             for size in short_sizes:

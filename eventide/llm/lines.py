@@ -9,19 +9,26 @@ in the join on that pair of blocks. Of each connected group the first occurrence
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.components import connected_groups
-from eventide.llm.simhash import majority_bits
-from eventide.llm.text import WordHashes, alphanumeric_words, per_text, stored
+from eventide.llm.text import alphanumeric_words, per_text, stored, word_hashes
 
 MAX_BITS = 3
 
+# Lines on each side that a line is compared with before the join.
+NEIGHBOURS = 16
+
+# Words of a text whose hashes are counted bit by bit at a time, as far as lines allow.
+WORDS_AT_ONCE = 1 << 16
+
 # Masks of five blocks of 13, 13, 13, 13 and 12 bits, and of each pair of them.
 _BLOCKS = [(1 << min(start + 13, 64)) - (1 << start) for start in range(0, 64, 13)]
 _PAIRS = [a | b for a, b in combinations(_BLOCKS, 2)]
@@ -31,57 +38,123 @@ def line_fingerprints(text: Column, min_words: int) -> Column:
     """``place`` (from 0), exact hash ``line`` and SimHash ``bits`` of each line of at least ``min_words`` words."""
 
     def prepare():
-        cache = WordHashes()
-
         def one(text: bytes) -> list[tuple[int, int, int]]:
-            found = []
+            places, exact, bits, words, starts = [], [], [], [], []
             for place, line in enumerate(text.split(b"\n")):
-                words = alphanumeric_words(line)
-                if len(words) >= min_words:
-                    exact = np.uint64(xxhash.xxh64_intdigest(b" ".join(words))).astype(np.int64)
-                    found.append((place, exact, majority_bits(cache.of(words))))
-            return found
+                found = alphanumeric_words(line)
+                if len(found) >= min_words:
+                    places.append(place)
+                    exact.append(xxhash.xxh64_intdigest(b" ".join(found)))
+                    starts.append(len(words))
+                    words += found
+                    if len(words) > WORDS_AT_ONCE:
+                        bits += majority_bits_of_runs(word_hashes(words), starts)
+                        words, starts = [], []
+            if words:
+                bits += majority_bits_of_runs(word_hashes(words), starts)
+            return list(zip(places, np.array(exact, np.uint64).view(np.int64).tolist(), bits))
 
         return one
 
     return per_text(prepare, "array<struct<place: int, line: long, bits: long>>")(text)
 
 
+def majority_bits_of_runs(hashes: np.ndarray, starts: list[int]) -> list[int]:
+    """``majority_bits`` of each run of ``hashes`` that begins at one of ``starts`` and ends before the next."""
+    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+    ones = np.add.reduceat(bits, starts, axis=0, dtype=np.uint32)
+    sizes = np.diff(starts, append=len(hashes))
+    return np.packbits(2 * ones > sizes[:, None], axis=1, bitorder="little").view(np.int64)[:, 0].tolist()
+
+
 def _sharing_blocks(lines: DataFrame) -> DataFrame:
-    """A row for each distinct line (``line``, ``bits``, ``times``) and pair of blocks that it shares with another.
+    """Rows of distinct lines (``line``, ``bits``, ``times``) for each pair of blocks (``key``) where others may be close.
 
-    ``usual`` is the most frequent line with these blocks and ``before`` the one before it in order of ``bits``.
+    ``usual`` is the most frequent line with these blocks and ``before`` a
+    close one just before it in order of frequency; null if there is none.
     """
-    keys = [F.struct(F.lit(i).alias("pair"), F.col("bits").bitwiseAND(_long(m)).alias("block")) for i, m in enumerate(_PAIRS)]
-    sent = lines.select("line", "bits", "times", F.explode(F.array(*keys)).alias("key")).select("line", "bits", "times", "key.*")
-    together = Window.partitionBy("pair", "block").orderBy("bits", "line")
-    everyone = together.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sent = sent.select(
-        "*",
-        F.count("*").over(everyone).alias("n"),
-        F.max(F.struct("times", "line", "bits")).over(everyone).alias("usual"),
-        F.lag(F.struct("line", "bits")).over(together).alias("before"),
+    keys = [F.shiftleft(F.xxhash64(F.col("bits").bitwiseAND(_long(m))), 4).bitwiseOR(F.lit(i)) for i, m in enumerate(_PAIRS)]
+    sent = lines.select(F.explode(F.array(*keys)).alias("key"), "bits", "line", "times")
+    dealt = sent.repartition("key").sortWithinPartitions("key", F.desc("times"), "bits", "line")
+    return dealt.select("key", "bits", "line").mapInArrow(
+        _with_close_ones, "key long, bits long, line long, usual long, before long"
     )
-    return sent.where("n > 1").drop("n", "times")
+
+
+def _with_close_ones(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Leave out rows that differ in more than ``MAX_BITS`` bits from all others of their key.
+
+    Rows come sorted by key. Each is compared with its ``NEIGHBOURS`` on both
+    sides; where a key has rows beyond them, it stays for the join to decide.
+    """
+    names = ["key", "bits", "line", "usual", "before"]
+    reach = NEIGHBOURS + 1
+    rows, decided = np.empty((5, 0), np.int64), 0
+    for new in _larger(batches):
+        rows = np.concatenate([rows, new if new is not None else rows[:, :0]], axis=1)
+        key, bits, line = rows[:3]
+        if not len(key):
+            continue
+        # The first row of each key, which may have come long before these.
+        first = np.maximum.accumulate(np.where(np.diff(key, prepend=~key[0]) != 0, np.arange(len(key)), 0))
+        rows[3:] = rows[3:, first]
+        before, stays = line.copy(), np.zeros(len(key), bool)
+        for step in range(reach, 0, -1):
+            close = key[step:] == key[:-step]
+            if step < reach:
+                close &= _differing(bits[step:], bits[:-step]) <= MAX_BITS
+                before[step:][close] = line[:-step][close]
+            stays[step:] |= close
+            stays[:-step] |= close
+        end = len(key) if new is None else max(decided, len(key) - reach)
+        chosen = np.flatnonzero(stays[decided:end]) + decided
+        usual_close = (_differing(bits, rows[4]) <= MAX_BITS) & (rows[3] != line)
+        yield pa.RecordBatch.from_arrays(
+            [
+                *(pa.array(column[chosen]) for column in (key, bits, line)),
+                pa.array(rows[3][chosen], mask=~usual_close[chosen]),
+                pa.array(before[chosen], mask=(before == line)[chosen]),
+            ],
+            names,
+        )
+        rows, decided = rows[:, max(0, end - reach) :], min(end, reach)
+
+
+def _larger(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray | None]:
+    """Columns ``key``, ``bits``, ``line``, and again ``line`` and ``bits``, of some 50,000 rows at a time; then None."""
+    held, size = [], 0
+    for batch in batches:
+        key, bits, line = (column.to_numpy() for column in batch.columns)
+        held.append(np.stack([key, bits, line, line, bits]))
+        size += len(key)
+        if size >= 50_000:
+            yield np.concatenate(held, axis=1)
+            held, size = [], 0
+    if held:
+        yield np.concatenate(held, axis=1)
+    yield None
+
+
+def _differing(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.bitwise_count((a ^ b).view(np.uint64))
 
 
 def _first_pairs(sent: DataFrame) -> DataFrame:
     """Close pairs ``a``, ``b`` of each line with the usual line and the one before it, at most two for a row."""
-    others = [sent.select("line", "bits", F.col(o).getField("line").alias("other"), F.col(o).getField("bits").alias("its")) for o in ("usual", "before")]
-    near = (F.bit_count(F.col("bits").bitwiseXOR(F.col("its"))) <= MAX_BITS) & (F.col("line") != F.col("other"))
-    return others[0].union(others[1]).where(near).select(F.least("line", "other").alias("a"), F.greatest("line", "other").alias("b")).distinct()
+    pairs = sent.select("line", F.explode(F.array("usual", "before")).alias("other")).where("other is not null")
+    return pairs.select(F.least("line", "other").alias("a"), F.greatest("line", "other").alias("b")).distinct()
 
 
 def _pairs_between_groups(sent: DataFrame, groups: DataFrame) -> DataFrame:
     """All pairs ``a``, ``b`` of lines at most ``MAX_BITS`` bits apart that ``groups`` (``node``, ``root``) doesn't join, each once."""
     sent = sent.join(groups, F.col("line") == F.col("node"), "left")
-    sent = sent.select("line", "bits", "pair", "block", F.coalesce("root", "line").alias("root"))
+    sent = sent.select("line", "bits", "key", F.coalesce("root", "line").alias("root"))
     a, b = sent.alias("a"), sent.alias("b")
     differ = F.col("a.bits").bitwiseXOR(F.col("b.bits"))
     # Lines that agree in several pairs of blocks are joined on the first of them.
     first = F.coalesce(*[F.when(differ.bitwiseAND(_long(m)) == 0, i) for i, m in enumerate(_PAIRS)])
-    meet = (F.col("a.pair") == F.col("b.pair")) & (F.col("a.block") == F.col("b.block")) & (F.col("a.line") < F.col("b.line"))
-    near = (F.bit_count(differ) <= MAX_BITS) & (first == F.col("a.pair")) & (F.col("a.root") != F.col("b.root"))
+    meet = (F.col("a.key") == F.col("b.key")) & (F.col("a.line") < F.col("b.line"))
+    near = (F.bit_count(differ) <= MAX_BITS) & (first == F.col("a.key").bitwiseAND(15)) & (F.col("a.root") != F.col("b.root"))
     return a.join(b, meet & near).select(F.col("a.line").alias("a"), F.col("b.line").alias("b"))
 
 
@@ -100,12 +173,52 @@ def _alike(pairs: DataFrame, lines: DataFrame, read: DataFrame, min_similarity:
     line_words = _normalised(F.get(F.split("text", "\n"), F.col("place"))).alias("words")
     words = stored(read.select("row", "text").join(members, "row").select("line", line_words), "words-to-compare")
     compared = pairs.join(words.toDF("a", "a_words"), "a").join(words.toDF("b", "b_words"), "b")
-    longer = F.greatest(F.length("a_words"), F.length("b_words"))
-    allowed = F.floor((1 - min_similarity) * longer + 1e-9).cast("int")
-    alike = compared.withColumn("allowed", allowed).where("levenshtein(a_words, b_words, allowed) >= 0")
+    alike = compared.where(_edit_similar(min_similarity)("a_words", "b_words"))
     return stored(alike.select("a", "b"), "alike-lines")
 
 
+def _edit_similar(min_similarity: float) -> Callable[..., Column]:
+    def similar(a: str, b: str) -> bool:
+        allowed = int((1 - min_similarity) * max(len(a), len(b)) + 1e-9)
+        if abs(len(a) - len(b)) > allowed:
+            return False
+        return _word_edits(a.split(" "), b.split(" ")) <= allowed or edits_within(a, b, allowed)
+
+    def apply(a: pa.Array, b: pa.Array) -> pa.Array:
+        return pa.array(map(similar, a.to_pylist(), b.to_pylist()), pa.bool_())
+
+    return F.arrow_udf(apply, "boolean")
+
+
+def _word_edits(a: list[str], b: list[str]) -> float:
+    """Characters to edit if unequal words are replaced where they stand: at least the edit distance."""
+    return sum(max(len(x), len(y)) for x, y in zip(a, b) if x != y) if len(a) == len(b) else float("inf")
+
+
+def edits_within(a: str, b: str, allowed: int) -> bool:
+    """Whether at most ``allowed`` insertions, deletions and replacements of characters turn ``a`` into ``b``."""
+    a, b = (np.frombuffer(text.encode("utf-32-le"), np.uint32) for text in (a, b))
+    for _ in range(2):  # what both begin with needs no edits, nor what both end with
+        short = min(len(a), len(b))
+        unequal = np.flatnonzero(a[:short] != b[:short])
+        same = unequal[0] if len(unequal) else short
+        a, b = a[same:][::-1], b[same:][::-1]
+    if max(len(a), len(b)) <= allowed:
+        return True
+    # Myers' bit vectors: bit i tells whether row i + 1 of the distance table is one more, or one less, than row i.
+    places = {c: int.from_bytes(np.packbits(a == c, bitorder="little").tobytes(), "little") for c in set(a.tolist())}
+    full = (1 << len(a)) - 1
+    more, less = full, 0
+    for c in b.tolist():
+        equal = places.get(c, 0)
+        level = (((equal & more) + more) ^ more) | equal | less
+        up = (less | ~(level | more)) << 1 | 1
+        down = (level & more) << 1
+        more = (down | ~(level | up)) & full
+        less = up & level & full
+    return len(b) + more.bit_count() - less.bit_count() <= allowed
+
+
 def drop_repeated_lines(
     documents: DataFrame, keep: list[str] | None = None, min_words: int = 5, min_similarity: float = 0.8
 ) -> DataFrame:
@@ -138,7 +251,7 @@ def drop_repeated_lines(
     linked = _alike(stored(_first_pairs(sent), "first-pairs"), lines, read, min_similarity)
     formed = stored(connected_groups(linked), "first-line-groups")
     between = stored(_pairs_between_groups(sent, formed), "pairs-between-groups")
-    linked = linked.union(_alike(between, lines, read, min_similarity))
+    linked = formed.select("node", "root").union(_alike(between, lines, read, min_similarity)).toDF("a", "b")
     groups = connected_groups(linked).withColumnRenamed("node", "line")
     grouped = lines.join(groups, "line")
     firsts = grouped.groupBy("root").agg(F.min("first").alias("kept"))

@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.text import WordHashes, per_text, shingles, stored
+from eventide.llm.text import per_text, shingles, stored, word_hashes
 
 _SYMBOLS = b"#*$%&|<>"
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
@@ -43,8 +43,6 @@ def measures(text: Column) -> Column:
     """
 
     def prepare():
-        cache = WordHashes()
-
         def one(text: bytes) -> tuple:
             words = text.split()
             joined = b"".join(words)
@@ -60,7 +58,7 @@ def measures(text: Column) -> Column:
                 len(joined.translate(None, _CONTINUATION_BYTES)),
                 len(text) - len(text.translate(None, _SYMBOLS)),
                 len(raw) - len(set(raw)),
-                _repeated_words(cache.of(words)) if len(words) > 3 else 0,
+                _repeated_words(word_hashes(words)) if len(words) > 3 else 0,
                 [(key, n, second if key == low else low) for key, n in lines.items()],
             )
 

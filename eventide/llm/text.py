@@ -22,9 +22,6 @@ _ALPHANUMERIC = bytes(
     c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256)
 )
 
-# Distinct words kept per Python worker before its cache starts anew (about 40 MB).
-CACHED_WORDS = 300_000
-
 # Texts can be long, so few of them travel to Python at a time.
 TEXTS_PER_BATCH = 500
 
@@ -34,17 +31,9 @@ def alphanumeric_words(text: bytes) -> list[bytes]:
     return text.translate(_ALPHANUMERIC).split()
 
 
-class WordHashes(dict):
-    """XXH64 of words, remembered, since most words of a corpus recur."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word)
-        return value
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """XXH64 of each word."""
+    return np.frombuffer(b"".join(map(xxhash.xxh64_digest, words)), ">u8").astype(np.uint64)
 
 
 def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
