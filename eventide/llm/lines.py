@@ -29,6 +29,9 @@ NEIGHBOURS = 16
 # Words of a text whose hashes are counted bit by bit at a time, as far as lines allow.
 WORDS_AT_ONCE = 1 << 16
 
+# Rows of lines and blocks that are compared at a time.
+ROWS_AT_ONCE = 50_000
+
 # Masks of five blocks of 13, 13, 13, 13 and 12 bits, and of each pair of them.
 _BLOCKS = [(1 << min(start + 13, 64)) - (1 << start) for start in range(0, 64, 13)]
 _PAIRS = [a | b for a, b in combinations(_BLOCKS, 2)]
@@ -121,13 +124,13 @@ def _with_close_ones(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _larger(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray | None]:
-    """Columns ``key``, ``bits``, ``line``, and again ``line`` and ``bits``, of some 50,000 rows at a time; then None."""
+    """Columns ``key``, ``bits``, ``line``, and again ``line`` and ``bits``, of some ``ROWS_AT_ONCE`` rows; then None."""
     held, size = [], 0
     for batch in batches:
         key, bits, line = (column.to_numpy() for column in batch.columns)
         held.append(np.stack([key, bits, line, line, bits]))
         size += len(key)
-        if size >= 50_000:
+        if size >= ROWS_AT_ONCE:
             yield np.concatenate(held, axis=1)
             held, size = [], 0
     if held:
