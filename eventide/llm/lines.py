@@ -1,16 +1,18 @@
 """Removing lines that repeat, exactly or nearly, across a corpus.
 
 Lines are normalised to their lower-cased words. Equal ones are one line;
-different ones are linked if their SimHash fingerprints differ in at most three
-bits and their edit similarity is high enough. Three differing bits touch at
-most three of five blocks, so such fingerprints agree in two blocks and meet
-in the join on that pair of blocks. Of each connected group the first occurrence stays.
+different ones are linked if their edit similarity is high enough. To meet for
+that, they must share one of eight keys, each a pair of adjacent words drawn from
+the line by hash (MinHash), and be close in length and SimHash fingerprint. Long
+words are drawn more often, as they are rarer and weigh more in edits. Of each
+connected group the first occurrence stays.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
-from itertools import combinations
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,13 @@ from pyspark.sql import functions as F
 from eventide.llm.components import connected_groups
 from eventide.llm.text import alphanumeric_words, per_text, stored, word_hashes
 
-MAX_BITS = 3
+# Differing bits of fingerprints up to which lines are compared by edits. Lines
+# with a fifth of their words replaced differ in 9 bits on average, and 1 % of them in more than 17.
+MAX_BITS = 18
+
+# Keys of a line, and the power of a word pair's length by which it is drawn more often.
+KEYS = 8
+LENGTH_POWER = 3
 
 # Lines on each side that a line is compared with before the join.
 NEIGHBOURS = 16
@@ -32,34 +40,60 @@ WORDS_AT_ONCE = 1 << 16
 # Rows of lines and blocks that are compared at a time.
 ROWS_AT_ONCE = 50_000
 
-# Masks of five blocks of 13, 13, 13, 13 and 12 bits, and of each pair of them.
-_BLOCKS = [(1 << min(start + 13, 64)) - (1 << start) for start in range(0, 64, 13)]
-_PAIRS = [a | b for a, b in combinations(_BLOCKS, 2)]
+_CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
 
 def line_fingerprints(text: Column, min_words: int) -> Column:
-    """``place`` (from 0), exact hash ``line`` and SimHash ``bits`` of each line of at least ``min_words`` words."""
+    """Each line of at least ``min_words`` words: ``place`` (from 0), exact hash ``line``, SimHash ``bits``, ``size`` in characters, ``keys``."""
 
     def prepare():
-        def one(text: bytes) -> list[tuple[int, int, int]]:
-            places, exact, bits, words, starts = [], [], [], [], []
+        def one(text: bytes) -> list[tuple[int, int, int, int, list[int]]]:
+            places, exact, sizes, bits, keys, words, starts = [], [], [], [], [], [], []
+
+            def count():
+                hashes = word_hashes(words)
+                bits.extend(majority_bits_of_runs(hashes, starts))
+                keys.extend(drawn_pairs_of_runs(words, hashes, starts))
+                words.clear()
+                starts.clear()
+
             for place, line in enumerate(text.split(b"\n")):
                 found = alphanumeric_words(line)
-                if len(found) >= min_words:
+                if len(found) >= max(1, min_words):
+                    joined = b" ".join(found)
                     places.append(place)
-                    exact.append(xxhash.xxh64_intdigest(b" ".join(found)))
+                    exact.append(xxhash.xxh64_intdigest(joined))
+                    sizes.append(len(joined.translate(None, _CONTINUATION_BYTES)))
                     starts.append(len(words))
                     words += found
                     if len(words) > WORDS_AT_ONCE:
-                        bits += majority_bits_of_runs(word_hashes(words), starts)
-                        words, starts = [], []
+                        count()
             if words:
-                bits += majority_bits_of_runs(word_hashes(words), starts)
-            return list(zip(places, np.array(exact, np.uint64).view(np.int64).tolist(), bits))
+                count()
+            return list(zip(places, np.array(exact, np.uint64).view(np.int64).tolist(), bits, sizes, keys))
 
         return one
 
-    return per_text(prepare, "array<struct<place: int, line: long, bits: long>>")(text)
+    return per_text(prepare, "array<struct<place: int, line: long, bits: long, size: long, keys: array<long>>>")(text)
+
+
+def drawn_pairs_of_runs(words: list[bytes], hashes: np.ndarray, starts: list[int]) -> list[list[int]]:
+    """``KEYS`` hashes of pairs of adjacent words of each run; the last word of a run also counts as a pair."""
+    sizes = np.fromiter(map(len, words), np.float64, len(words))
+    ends = np.array([*starts[1:], len(words)]) - 1
+    following, more = np.roll(hashes, -1), np.roll(sizes, -1)
+    following[ends], more[ends] = 0, 0
+    pairs = hashes * np.uint64(0x9E3779B97F4A7C15) + following
+    pairs ^= pairs >> np.uint64(29)
+    weights = -((sizes + more) ** -LENGTH_POWER)
+    drawn = []
+    for k in range(1, KEYS + 1):
+        mixed = (pairs + np.uint64(k * 0x632BE59BD9B4E019 % 2**64)) * np.uint64(0xBF58476D1CE4E5B9)
+        mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0x94D049BB133111EB)
+        # Exponential times at which pairs come up, sooner the longer they are: the first one's time serves as its hash.
+        times = np.log(((mixed >> np.uint64(11)).astype(np.float64) + 1) * 2.0**-53) * weights
+        drawn.append(np.minimum.reduceat(times, starts).view(np.int64))
+    return np.stack(drawn, axis=1).tolist()
 
 
 def majority_bits_of_runs(hashes: np.ndarray, starts: list[int]) -> list[int]:
@@ -70,52 +104,57 @@ def majority_bits_of_runs(hashes: np.ndarray, starts: list[int]) -> list[int]:
     return np.packbits(2 * ones > sizes[:, None], axis=1, bitorder="little").view(np.int64)[:, 0].tolist()
 
 
-def _sharing_blocks(lines: DataFrame) -> DataFrame:
-    """Rows of distinct lines (``line``, ``bits``, ``times``) for each pair of blocks (``key``) where others may be close.
+def _sharing_keys(lines: DataFrame, min_similarity: float = 0.8) -> DataFrame:
+    """Rows of distinct lines (``line``, ``bits``, ``size``, ``keys``, ``times``) for each ``key`` where others may be close.
 
-    ``usual`` is the most frequent line with these blocks and ``before`` a
+    ``usual`` is the most frequent line with this key and ``before`` a
     close one just before it in order of frequency; null if there is none.
     """
-    keys = [F.shiftleft(F.xxhash64(F.col("bits").bitwiseAND(_long(m))), 4).bitwiseOR(F.lit(i)) for i, m in enumerate(_PAIRS)]
-    sent = lines.select(F.explode(F.array(*keys)).alias("key"), "bits", "line", "times")
+    sent = lines.select(F.explode(F.array_distinct("keys")).alias("key"), "bits", "line", "size", "times")
     dealt = sent.repartition("key").sortWithinPartitions("key", F.desc("times"), "bits", "line")
-    return dealt.select("key", "bits", "line").mapInArrow(
-        _with_close_ones, "key long, bits long, line long, usual long, before long"
+    return dealt.select("key", "bits", "line", "size").mapInArrow(
+        partial(_with_close_ones, min_similarity=min_similarity), "key long, bits long, line long, size long, usual long, before long"
     )
 
 
-def _with_close_ones(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Leave out rows that differ in more than ``MAX_BITS`` bits from all others of their key.
+def _with_close_ones(batches: Iterator[pa.RecordBatch], min_similarity: float = 0.8) -> Iterator[pa.RecordBatch]:
+    """Leave out rows that are not close, in bits and size, to any other of their key.
 
     Rows come sorted by key. Each is compared with its ``NEIGHBOURS`` on both
     sides; where a key has rows beyond them, it stays for the join to decide.
     """
-    names = ["key", "bits", "line", "usual", "before"]
+    names = ["key", "bits", "line", "size", "usual", "before"]
     reach = NEIGHBOURS + 1
-    rows, decided = np.empty((5, 0), np.int64), 0
+
+    def near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        bits = np.bitwise_count((a[0] ^ b[0]).view(np.uint64)) <= MAX_BITS
+        return bits & (np.minimum(a[2], b[2]) >= min_similarity * np.maximum(a[2], b[2]) - 1e-9)
+
+    # Columns are key, bits, line and size, and the last three again for the first row of the key.
+    rows, decided = np.empty((7, 0), np.int64), 0
     for new in _larger(batches):
         rows = np.concatenate([rows, new if new is not None else rows[:, :0]], axis=1)
-        key, bits, line = rows[:3]
+        key, line = rows[0], rows[2]
         if not len(key):
             continue
         # The first row of each key, which may have come long before these.
         first = np.maximum.accumulate(np.where(np.diff(key, prepend=~key[0]) != 0, np.arange(len(key)), 0))
-        rows[3:] = rows[3:, first]
+        rows[4:] = rows[4:, first]
         before, stays = line.copy(), np.zeros(len(key), bool)
         for step in range(reach, 0, -1):
             close = key[step:] == key[:-step]
             if step < reach:
-                close &= _differing(bits[step:], bits[:-step]) <= MAX_BITS
+                close &= near(rows[1:4, step:], rows[1:4, :-step])
                 before[step:][close] = line[:-step][close]
             stays[step:] |= close
             stays[:-step] |= close
         end = len(key) if new is None else max(decided, len(key) - reach)
         chosen = np.flatnonzero(stays[decided:end]) + decided
-        usual_close = (_differing(bits, rows[4]) <= MAX_BITS) & (rows[3] != line)
+        usual_close = near(rows[1:4], rows[4:]) & (rows[5] != line)
         yield pa.RecordBatch.from_arrays(
             [
-                *(pa.array(column[chosen]) for column in (key, bits, line)),
-                pa.array(rows[3][chosen], mask=~usual_close[chosen]),
+                *(pa.array(column[chosen]) for column in rows[:4]),
+                pa.array(rows[5][chosen], mask=~usual_close[chosen]),
                 pa.array(before[chosen], mask=(before == line)[chosen]),
             ],
             names,
@@ -124,12 +163,12 @@ def _with_close_ones(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _larger(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray | None]:
-    """Columns ``key``, ``bits``, ``line``, and again ``line`` and ``bits``, of some ``ROWS_AT_ONCE`` rows; then None."""
+    """Columns ``key``, ``bits``, ``line`` and ``size``, and the last three again, of some ``ROWS_AT_ONCE`` rows; then None."""
     held, size = [], 0
     for batch in batches:
-        key, bits, line = (column.to_numpy() for column in batch.columns)
-        held.append(np.stack([key, bits, line, line, bits]))
-        size += len(key)
+        columns = [column.to_numpy() for column in batch.columns]
+        held.append(np.stack(columns + columns[1:]))
+        size += len(batch)
         if size >= ROWS_AT_ONCE:
             yield np.concatenate(held, axis=1)
             held, size = [], 0
@@ -138,31 +177,21 @@ def _larger(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray | None]:
     yield None
 
 
-def _differing(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.bitwise_count((a ^ b).view(np.uint64))
-
-
 def _first_pairs(sent: DataFrame) -> DataFrame:
     """Close pairs ``a``, ``b`` of each line with the usual line and the one before it, at most two for a row."""
     pairs = sent.select("line", F.explode(F.array("usual", "before")).alias("other")).where("other is not null")
     return pairs.select(F.least("line", "other").alias("a"), F.greatest("line", "other").alias("b")).distinct()
 
 
-def _pairs_between_groups(sent: DataFrame, groups: DataFrame) -> DataFrame:
-    """All pairs ``a``, ``b`` of lines at most ``MAX_BITS`` bits apart that ``groups`` (``node``, ``root``) doesn't join, each once."""
+def _pairs_between_groups(sent: DataFrame, groups: DataFrame, min_similarity: float = 0.8) -> DataFrame:
+    """All pairs ``a``, ``b`` of close lines that share a key and that ``groups`` (``node``, ``root``) doesn't join, each once."""
     sent = sent.join(groups, F.col("line") == F.col("node"), "left")
-    sent = sent.select("line", "bits", "key", F.coalesce("root", "line").alias("root"))
+    sent = sent.select("line", "bits", "size", "key", F.coalesce("root", "line").alias("root"))
     a, b = sent.alias("a"), sent.alias("b")
-    differ = F.col("a.bits").bitwiseXOR(F.col("b.bits"))
-    # Lines that agree in several pairs of blocks are joined on the first of them.
-    first = F.coalesce(*[F.when(differ.bitwiseAND(_long(m)) == 0, i) for i, m in enumerate(_PAIRS)])
-    meet = (F.col("a.key") == F.col("b.key")) & (F.col("a.line") < F.col("b.line"))
-    near = (F.bit_count(differ) <= MAX_BITS) & (first == F.col("a.key").bitwiseAND(15)) & (F.col("a.root") != F.col("b.root"))
-    return a.join(b, meet & near).select(F.col("a.line").alias("a"), F.col("b.line").alias("b"))
-
-
-def _long(mask: int) -> Column:
-    return F.lit(mask - (mask >> 63 << 64)).cast("long")
+    meet = (F.col("a.key") == F.col("b.key")) & (F.col("a.line") < F.col("b.line")) & (F.col("a.root") != F.col("b.root"))
+    sizes = F.least("a.size", "b.size") >= min_similarity * F.greatest("a.size", "b.size") - 1e-9
+    near = (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= MAX_BITS) & sizes
+    return a.join(b, meet & near).select(F.col("a.line").alias("a"), F.col("b.line").alias("b")).distinct()
 
 
 def _normalised(line: Column) -> Column:
@@ -185,7 +214,9 @@ def _edit_similar(min_similarity: float) -> Callable[..., Column]:
         allowed = int((1 - min_similarity) * max(len(a), len(b)) + 1e-9)
         if abs(len(a) - len(b)) > allowed:
             return False
-        return _word_edits(a.split(" "), b.split(" ")) <= allowed or edits_within(a, b, allowed)
+        if _word_edits(a.split(" "), b.split(" ")) <= allowed:
+            return True
+        return _share_enough(a, b, allowed) and edits_within(a, b, allowed)
 
     def apply(a: pa.Array, b: pa.Array) -> pa.Array:
         return pa.array(map(similar, a.to_pylist(), b.to_pylist()), pa.bool_())
@@ -198,6 +229,12 @@ def _word_edits(a: list[str], b: list[str]) -> float:
     return sum(max(len(x), len(y)) for x, y in zip(a, b) if x != y) if len(a) == len(b) else float("inf")
 
 
+def _share_enough(a: str, b: str, allowed: int) -> bool:
+    """Whether ``allowed`` edits can turn ``a`` into ``b``, as each changes at most three runs of three characters."""
+    runs, others = (Counter(map("".join, zip(text, text[1:], text[2:]))) for text in (a, b))
+    return (runs & others).total() >= max(len(a), len(b)) - 2 - 3 * allowed
+
+
 def edits_within(a: str, b: str, allowed: int) -> bool:
     """Whether at most ``allowed`` insertions, deletions and replacements of characters turn ``a`` into ``b``."""
     a, b = (np.frombuffer(text.encode("utf-32-le"), np.uint32) for text in (a, b))
@@ -229,7 +266,8 @@ def drop_repeated_lines(
 
     Occurrences are in the order of rows and lines. Lines of fewer than
     ``min_words`` words recur by chance and always stay. Edit similarity is one
-    less the edit distance of two normalised lines over the longer length.
+    less the edit distance of two normalised lines over the longer length. Of
+    lines that are similar enough, one or two in a hundred are not found, as they share no key.
 
     Returns ``doc`` (a struct of the columns ``keep``, default all), ``text``
     without the repeats, and the numbers of ``lines`` and of ``removed_lines``.
@@ -245,15 +283,17 @@ def drop_repeated_lines(
     read = stored(read, "fingerprinted-lines")
     found = read.select("row", F.explode("found").alias("at")).select("row", "at.*")
     lines = found.groupBy("line").agg(
-        F.min("bits").alias("bits"), F.min(F.struct("row", "place")).alias("first"), F.count("*").alias("times")
+        *(F.min(name).alias(name) for name in ("bits", "size", "keys")),
+        F.min(F.struct("row", "place")).alias("first"),
+        F.count("*").alias("times"),
     )
     lines = stored(lines, "distinct-lines")
 
-    sent = stored(_sharing_blocks(lines), "lines-sharing-blocks")
+    sent = stored(_sharing_keys(lines, min_similarity), "lines-sharing-keys")
     # A few pairs per line join most of what belongs together; all other close pairs between groups follow.
     linked = _alike(stored(_first_pairs(sent), "first-pairs"), lines, read, min_similarity)
     formed = stored(connected_groups(linked), "first-line-groups")
-    between = stored(_pairs_between_groups(sent, formed), "pairs-between-groups")
+    between = stored(_pairs_between_groups(sent, formed, min_similarity), "pairs-between-groups")
     linked = formed.select("node", "root").union(_alike(between, lines, read, min_similarity)).toDF("a", "b")
     groups = connected_groups(linked).withColumnRenamed("node", "line")
     grouped = lines.join(groups, "line")

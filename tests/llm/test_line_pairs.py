@@ -26,30 +26,35 @@ def test_edits_within_is_exact():
         assert lines.edits_within(a, b, distance)
         assert distance == 0 or not lines.edits_within(a, b, distance - 1)
         assert lines._word_edits(a.split(" "), b.split(" ")) >= distance
+        assert lines._share_enough(a, b, distance)
 
 
 @pytest.mark.parametrize("rows_at_once", [1, 7, 40, 10_000])
 def test_only_rows_without_a_close_one_are_left_out(monkeypatch, rows_at_once):
     monkeypatch.setattr(lines, "ROWS_AT_ONCE", rows_at_once)
+    monkeypatch.setattr(lines, "MAX_BITS", 3)
     draw = random.Random(rows_at_once)
     sizes = [1, 2, 3, lines.NEIGHBOURS, lines.NEIGHBOURS + 1, lines.NEIGHBOURS + 2, 60] * 4
     rows = [(key, draw.getrandbits(7) - 64) for key, size in enumerate(sizes) for _ in range(size)]
     rows = [(key, bits, line) for line, (key, bits) in enumerate(rows)]
-    table = pa.table({name: pa.array(column, pa.int64()) for name, column in zip(["key", "bits", "line"], zip(*rows))})
+    length = [draw.choice([70, 80, 100]) for _ in rows]
+    columns = zip(["key", "bits", "line", "size"], [*zip(*rows), length])
+    table = pa.table({name: pa.array(column, pa.int64()) for name, column in columns})
     batches = table.to_batches(max_chunksize=5)
     found = [row for batch in lines._with_close_ones(iter(batches)) for row in batch.to_pylist()]
 
     def close(a, b):
-        return ((a ^ b) & (1 << 64) - 1).bit_count() <= lines.MAX_BITS
+        (_, bits, line), (_, its, other) = rows[a], rows[b]
+        return ((bits ^ its) & (1 << 64) - 1).bit_count() <= 3 and {length[line], length[other]} != {70, 100}
 
-    having_close = {l for k, b, l in rows if any(k == key and l != other and close(b, its) for key, its, other in rows)}
+    having_close = {l for k, _, l in rows if any(k == key and l != other and close(l, other) for key, _, other in rows)}
     kept = [row["line"] for row in found]
     assert len(kept) == len(set(kept)) and having_close <= set(kept)
     # In small groups every row is compared with all others.
     assert all(sizes[rows[line][0]] > lines.NEIGHBOURS + 1 for line in set(kept) - having_close)
     for row in found:
         for other in (row["usual"], row["before"]):
-            assert other is None or (other < row["line"] and rows[other][0] == row["key"] and close(rows[other][1], row["bits"]))
+            assert other is None or (other < row["line"] and rows[other][0] == row["key"] and close(other, row["line"]))
 
 
 def test_no_rows_give_no_rows():
