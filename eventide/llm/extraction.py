@@ -1,7 +1,7 @@
 """Main text of web pages, from the container that most pages of a host agree on.
 
 Each page names the innermost element that holds nearly all of its text outside
-menus, adverts and the like. Pages of a host share a layout, so they vote on
+menus, adverts and the like, with the headings and paragraphs beside it. Pages of a host share a layout, so they vote on
 that element's path of tags and classes, and the winning path is read from
 every page. This keeps pages with little text of their own from being misread.
 """
@@ -42,18 +42,18 @@ ENOUGH = 0.8
 
 
 class _Blocks(HTMLParser):
-    """Collects ``(path, text)`` of each block of text in page order; unclosed tags are tolerated."""
+    """Collects ``(path, text, title)`` of each block of text in page order; unclosed tags are tolerated."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, skipped
-        self.blocks: list[tuple[str, str]] = []
+        self.blocks: list[tuple[str, str, bool]] = []
         self.text: list[str] = []
 
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((self.open[-1][1], text))
+            self.blocks.append((self.open[-1][1], text, self.open[-1][0] == "h1"))
         self.text.clear()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -92,8 +92,8 @@ class _Blocks(HTMLParser):
             self.text.append(data)
 
 
-def text_blocks(html: str) -> list[tuple[str, str]]:
-    """Blocks of text outside skipped elements, with the path of the container of each."""
+def text_blocks(html: str) -> list[tuple[str, str, bool]]:
+    """Blocks of text outside skipped elements, with the path of the container of each and whether it is an ``h1``."""
     parser = _Blocks()
     parser.feed(html)
     parser.close()
@@ -101,19 +101,41 @@ def text_blocks(html: str) -> list[tuple[str, str]]:
     return parser.blocks
 
 
-def main_container(blocks: list[tuple[str, str]]) -> str | None:
-    """Path of the innermost container that holds ``ENOUGH`` of the text; an article or main part is not divided."""
+def _is_in(at: str, path: str) -> bool:
+    return f"{at}>".startswith(f"{path}>")
+
+
+def _widened(path: str, blocks: list[tuple[str, str, bool]]) -> str:
+    """The outermost container around ``path`` that adds text, but none of other containers unless they hold a title."""
+    widest = inner = path
+    while ">" in inner and inner.split(">")[-1].split(".")[0] not in ("article", "main"):
+        outer = inner.rpartition(">")[0]
+        added = [(at, title) for at, _, title in blocks if _is_in(at, outer) and not _is_in(at, inner)]
+        beside = lambda at: ">".join(at.split(">")[: outer.count(">") + 2])
+        titled = {beside(at) for at, title in added if title} | {outer}
+        if any(beside(at) not in titled for at, _ in added):
+            break
+        widest, inner = outer if added else widest, outer
+    return widest
+
+
+def main_container(blocks: list[tuple[str, str, bool]]) -> str | None:
+    """Path of the innermost container that holds ``ENOUGH`` of the text, widened by what belongs to it.
+
+    An article or main part is neither divided nor widened.
+    """
     sizes: dict[str, int] = {}
-    for path, text in blocks:
+    for path, text, _ in blocks:
         parts = path.split(">")
         for depth in range(1, len(parts) + 1):
             inside = ">".join(parts[:depth])
             sizes[inside] = sizes.get(inside, 0) + len(text)
             if parts[depth - 1].split(".")[0] in ("article", "main"):
                 break
-    total = sum(len(text) for _, text in blocks)
+    total = sum(len(text) for _, text, _ in blocks)
     large = [path for path, size in sizes.items() if size >= ENOUGH * total]
-    return max(large, key=lambda path: path.count(">"), default=None)
+    innermost = max(large, key=lambda path: path.count(">"), default=None)
+    return innermost and _widened(innermost, blocks)
 
 
 def _container_of(html: bytes) -> str | None:
@@ -122,10 +144,10 @@ def _container_of(html: bytes) -> str | None:
 
 def _text_in(html: str | None, path: str | None) -> str:
     blocks = text_blocks(html or "")
-    inside = [text for at, text in blocks if path is not None and f"{at}>".startswith(f"{path}>")]
+    inside = [text for at, text, _ in blocks if path is not None and _is_in(at, path)]
     if not inside:
         own = main_container(blocks)
-        inside = [text for at, text in blocks if own is not None and f"{at}>".startswith(f"{own}>")]
+        inside = [text for at, text, _ in blocks if own is not None and _is_in(at, own)]
     return "\n\n".join(inside)
 
 
