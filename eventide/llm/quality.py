@@ -1,9 +1,7 @@
 """Quality rules: lines that recur across a host's documents, and documents made mostly of them.
 
-A line shared by many documents of a host is boilerplate. Copies and near copies
-of one document share lines as well, so documents are told apart by the rest of
-their content: each is known by the smallest hash among its other lines, which
-copies have in common and unrelated documents don't.
+A line shared by many documents of a host is boilerplate. Copies of one document
+share lines as well, so documents with the same set of lines count as one.
 """
 
 from __future__ import annotations
@@ -36,10 +34,9 @@ def line_key(words: list[bytes]) -> int:
 
 
 def measures(text: Column) -> Column:
-    """Word, symbol and repetition counts of a text, and its distinct ``lines`` that have a word.
+    """Word, symbol and repetition counts of a text, its distinct ``lines`` that have a word, and a hash ``content`` of them all.
 
-    A line has its ``hash``, its number of ``words`` (all its occurrences) and
-    ``others``, the smallest hash of the text's other lines (0 if none).
+    A line has its ``hash`` and its number of ``words`` (all its occurrences).
     """
 
     def prepare():
@@ -52,20 +49,21 @@ def measures(text: Column) -> Column:
                 in_line = line.split()
                 key = line_key(in_line)
                 lines[key] = lines.get(key, 0) + len(in_line)
-            low, second = (sorted(lines)[:2] + [0, 0])[:2]
+            content = xxhash.xxh64_intdigest(np.array(sorted(lines), np.int64).tobytes())
             return (
                 len(words),
                 len(joined.translate(None, _CONTINUATION_BYTES)),
                 len(text) - len(text.translate(None, _SYMBOLS)),
                 len(raw) - len(set(raw)),
                 _repeated_words(word_hashes(words)) if len(words) > 3 else 0,
-                [(key, n, second if key == low else low) for key, n in lines.items()],
+                list(lines.items()),
+                content - (content >> 63 << 64),
             )
 
         return one
 
     counts = ", ".join(f"{name}: long" for name in MEASURES)
-    return per_text(prepare, f"{counts}, lines: array<struct<hash: long, words: long, others: long>>")(text)
+    return per_text(prepare, f"{counts}, lines: array<struct<hash: long, words: long>>, content: long")(text)
 
 
 def quality_rules(
@@ -88,9 +86,9 @@ def quality_rules(
     judged = stored(
         judged.select(F.monotonically_increasing_id().alias("row"), "doc", "host", "m.*"), "measured-documents"
     )
-    lines = judged.select("row", "host", F.explode("lines").alias("line")).select("row", "host", "line.*")
+    lines = judged.select("row", "host", "content", F.explode("lines").alias("line")).select("row", "host", "content", "line.*")
     frequent = (
-        lines.groupBy("host", "hash", "others").agg(F.lit(1))
+        lines.groupBy("host", "hash", "content").agg(F.lit(1))
         .groupBy("host", "hash").count().where(F.col("count") > max_documents)
     )
     frequent = stored(frequent.select(F.col("host").alias("at"), F.col("hash").alias("boilerplate")), "frequent-lines")
