@@ -12,18 +12,24 @@ from eventide.llm import decontamination, lines, mixing, quality, simhash
 from eventide.llm.text import read_table, small_batches, stored
 
 
+def _with_new_text(cleaned: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``columns`` of ``doc`` with the new ``text``; ``n_chars`` follows it."""
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return cleaned.select(*[new.get(c, F.col("doc").getField(c)).alias(c) for c in columns])
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Leave out short, repetitive and boilerplate documents."""
+    """Leave out short, repetitive and boilerplate documents, and boilerplate lines of the others."""
     small_batches(spark)
-    return quality.quality_rules(docs).where("kept").select("doc.*")
+    judged = quality.quality_rules(docs, keep=[c for c in docs.columns if c != "text"])
+    return _with_new_text(judged.where("kept"), docs.columns)
 
 
 def distinct_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one occurrence of lines that repeat across documents; ``n_chars`` follows the text."""
+    """Keep one occurrence of lines that repeat across documents."""
     small_batches(spark)
     cleaned = lines.drop_repeated_lines(docs, keep=[c for c in docs.columns if c != "text"])
-    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return cleaned.select(*[new.get(c, F.col("doc").getField(c)).alias(c) for c in docs.columns])
+    return _with_new_text(cleaned, docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -37,9 +37,9 @@ def scanned_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def judged_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quality measures and verdict of every document."""
+    """Quality measures and verdict of every document, and its text without boilerplate lines."""
     judged = quality.quality_rules(read_table(spark, tables_dir, "documents"), keep=["doc_id"])
-    return judged.select("doc.doc_id", *quality.MEASURES, "base_failed", "kept", "boilerplate_words")
+    return judged.select("doc.doc_id", *quality.MEASURES, "base_failed", "kept", "boilerplate_words", "text")
 
 
 def counted_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Quality rules: lines that recur across a host's documents, and documents made mostly of them.
+"""Quality rules: removing lines that recur across a host's documents, and leaving out documents made mostly of them.
 
 A line shared by many documents of a host is boilerplate. Copies of one document
 share lines as well, so documents with the same set of lines count as one.
@@ -16,6 +16,9 @@ from eventide.llm.text import per_text, shingles, stored, word_hashes
 _SYMBOLS = b"#*$%&|<>"
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
+# Words that a document must have, before and after lines are removed.
+MIN_WORDS = 50
+
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -36,19 +39,22 @@ def line_key(words: list[bytes]) -> int:
 def measures(text: Column) -> Column:
     """Word, symbol and repetition counts of a text, its distinct ``lines`` that have a word, and a hash ``content`` of them all.
 
-    A line has its ``hash`` and its number of ``words`` (all its occurrences).
+    A line has its ``hash``, its number of ``words`` (all its occurrences) and its ``places`` in the text, from 0.
     """
 
     def prepare():
         def one(text: bytes) -> tuple:
             words = text.split()
             joined = b"".join(words)
-            raw = [line for line in text.split(b"\n") if line and not line.isspace()]
-            lines: dict[int, int] = {}
-            for line in raw:
-                in_line = line.split()
-                key = line_key(in_line)
-                lines[key] = lines.get(key, 0) + len(in_line)
+            raw = []
+            lines: dict[int, tuple[int, list[int]]] = {}
+            for place, line in enumerate(text.split(b"\n")):
+                if in_line := line.split():
+                    raw.append(line)
+                    key = line_key(in_line)
+                    n, places = lines.get(key, (0, []))
+                    places.append(place)
+                    lines[key] = n + len(in_line), places
             content = xxhash.xxh64_intdigest(np.array(sorted(lines), np.int64).tobytes())
             return (
                 len(words),
@@ -56,14 +62,14 @@ def measures(text: Column) -> Column:
                 len(text) - len(text.translate(None, _SYMBOLS)),
                 len(raw) - len(set(raw)),
                 _repeated_words(word_hashes(words)) if len(words) > 3 else 0,
-                list(lines.items()),
+                [(key, n, places) for key, (n, places) in lines.items()],
                 content - (content >> 63 << 64),
             )
 
         return one
 
     counts = ", ".join(f"{name}: long" for name in MEASURES)
-    return per_text(prepare, f"{counts}, lines: array<struct<hash: long, words: long>>, content: long")(text)
+    return per_text(prepare, f"{counts}, lines: array<struct<hash: long, words: long, places: array<int>>>, content: long")(text)
 
 
 def quality_rules(
@@ -75,16 +81,16 @@ def quality_rules(
 ) -> DataFrame:
     """Judge every row of ``documents`` (``text`` and the ``host`` column).
 
-    Returns ``doc`` (a struct of the columns ``keep``, default all), the measures, ``base_failed`` (under 50 words, or over half
+    Returns ``doc`` (a struct of the columns ``keep``, default all), ``text`` without boilerplate lines, the measures, ``base_failed`` (under 50 words, or over half
     of them in repeated 3-word windows), ``boilerplate_words`` (words in lines
     found in more than ``max_documents`` different documents of the host) and
-    ``kept``: not failed, and at most ``max_boilerplate`` of the words are
-    boilerplate. A null host is a host of its own. Null and empty texts have no
+    ``kept``: not failed, at most ``max_boilerplate`` of the words are
+    boilerplate, and 50 words are left without them. A null host is a host of its own. Null and empty texts have no
     words and fail; repeated rows are judged alike and count as one document.
     """
-    judged = documents.select(F.struct(*(keep or documents.columns)).alias("doc"), F.col(host).alias("host"), measures(F.col("text")).alias("m"))
+    judged = documents.select(F.struct(*(keep or documents.columns)).alias("doc"), F.col(host).alias("host"), "text", measures(F.col("text")).alias("m"))
     judged = stored(
-        judged.select(F.monotonically_increasing_id().alias("row"), "doc", "host", "m.*"), "measured-documents"
+        judged.select(F.monotonically_increasing_id().alias("row"), "doc", "host", "text", "m.*"), "measured-documents"
     )
     lines = judged.select("row", "host", "content", F.explode("lines").alias("line")).select("row", "host", "content", "line.*")
     frequent = (
@@ -94,14 +100,17 @@ def quality_rules(
     frequent = stored(frequent.select(F.col("host").alias("at"), F.col("hash").alias("boilerplate")), "frequent-lines")
     removed = (
         lines.join(frequent, F.col("host").eqNullSafe(F.col("at")) & (F.col("hash") == F.col("boilerplate")))
-        .groupBy("row").agg(F.sum("words").alias("boilerplate_words"))
+        .groupBy("row").agg(F.sum("words").alias("boilerplate_words"), F.flatten(F.collect_list("places")).alias("removed"))
     )
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     words = F.coalesce("boilerplate_words", F.lit(0))
+    left = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("removed", i))
+    enough = (words <= max_boilerplate * F.col("n_words")) & (F.col("n_words") - words >= MIN_WORDS)
     return judged.join(stored(removed, "boilerplate-words"), "row", "left").select(
         "doc",
+        F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text"),
         *MEASURES,
         failed.alias("base_failed"),
         words.alias("boilerplate_words"),
-        (~failed & (words <= max_boilerplate * F.col("n_words"))).alias("kept"),
+        (~failed & enough).alias("kept"),
     )
