@@ -4,11 +4,15 @@ Rolling hashes of word pairs and of four words are joined to their places in
 licence phrases and notices. A match votes for a diagonal: the document word at
 which the template would start. Votes of neighbouring diagonals, apart by a
 word put in or left out, are merged, and a span counts once enough of the
-template is found in a stretch of about its length.
+template is found in a stretch of about its length. Notices of related licences
+differ in a word or two, so a span must hold exactly the template's qualifiers,
+such as "NonCommercial" or "Lesser".
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -43,7 +47,43 @@ NOTICES = {
     ),
     "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "cc-by-sa": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+} | {
+    f"cc-by-{label}": f"This work is licensed under a Creative Commons Attribution-{name} 4.0 International License"
+    for label, name in {
+        "sa": "ShareAlike",
+        "nc": "NonCommercial",
+        "nd": "NoDerivatives",
+        "nc-sa": "NonCommercial-ShareAlike",
+        "nc-nd": "NonCommercial-NoDerivatives",
+    }.items()
+}
+NOTICES |= {
+    "lgpl": NOTICES["gpl"].replace("General Public", "Lesser General Public"),
+    "agpl": NOTICES["gpl"].replace("General Public", "Affero General Public"),
+}
+
+# Other wordings of the same notices.
+OTHER_NOTICES = [
+    (label, notice.replace("NoDerivatives 4.0 International", "NoDerivs 3.0 Unported"))
+    for label, notice in NOTICES.items()
+    if label.endswith("-nd")
+] + [
+    (label, notice.replace("NonCommercial", "Non-Commercial").replace("ShareAlike", "Share Alike"))
+    for label, notice in NOTICES.items()
+    if label.startswith("cc-by-nc") or label == "cc-by-sa"
+] + [("lgpl", NOTICES["lgpl"].replace("Lesser", "Library"))]
+
+# Word pairs that tell related licences apart, and what they stand for.
+QUALIFIERS = {
+    "gnu lesser": "lesser",
+    "gnu library": "lesser",
+    "gnu affero": "affero",
+    "attribution noncommercial": "nc",
+    "attribution non": "nc",
+} | {
+    f"{before} {word}": meaning
+    for before in ("attribution", "noncommercial", "commercial")
+    for word, meaning in {"sharealike": "sa", "share": "sa", "noderivatives": "nd", "noderivs": "nd", "no": "nd"}.items()
 }
 
 # Words put in or left out between two diagonals that are merged.
@@ -61,14 +101,20 @@ def _with_grams(texts: DataFrame, text: Column) -> DataFrame:
 
 
 def _templates(spark: SparkSession) -> DataFrame:
-    """``hash`` and ``place`` of every word pair of the phrases and of every four words of the notices."""
-    rows = [(label, phrase, True) for phrase, label in PHRASES.items()]
-    rows += [(label, notice, False) for label, notice in NOTICES.items()]
-    texts = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "template int, label string, words string, phrase boolean")
+    """``gram`` and ``place`` of every word pair of the phrases and qualifiers and of every four words of the notices."""
+    rows = [(label, phrase, True, None) for phrase, label in PHRASES.items()]
+    rows += [(None, pair, True, meaning) for pair, meaning in QUALIFIERS.items()]
+    for label, notice in [*NOTICES.items(), *OTHER_NOTICES]:
+        words = " ".join(re.findall("[a-z0-9]+", notice.lower()))
+        held = sorted({meaning for pair, meaning in QUALIFIERS.items() if f" {pair} " in words})
+        rows.append((label, notice, False, ",".join(held)))
+    texts = spark.createDataFrame(
+        [(i, *row) for i, row in enumerate(rows)], "template int, label string, words string, phrase boolean, qualifiers string"
+    )
     grams = _with_grams(texts, F.col("words"))
     grams = grams.withColumn("grams", F.when(F.col("phrase"), F.col("pairs")).otherwise(F.col("fours")))
     length = F.col("n_words").alias("length")
-    return grams.select("template", "label", "phrase", length, F.size("grams").alias("n_grams"), F.posexplode("grams").alias("place", "gram"))
+    return grams.select("template", "label", "phrase", "qualifiers", length, F.size("grams").alias("n_grams"), F.posexplode("grams").alias("place", "gram"))
 
 
 def license_spans(documents: DataFrame, min_share: float = 0.6) -> DataFrame:
@@ -92,7 +138,7 @@ def license_spans(documents: DataFrame, min_share: float = 0.6) -> DataFrame:
         F.posexplode(F.concat(F.array(F.lit(0).cast("long")), "pairs", "fours")).alias("at", "gram"),
     )
     places = places.withColumn("word", F.expr("if(at <= n_pairs, at, at - n_pairs) - 1"))
-    document, template = ["row", "doc_id", "n_words"], ["template", "label", "phrase", "length", "n_grams"]
+    document, template = ["row", "doc_id", "n_words"], ["template", "label", "phrase", "qualifiers", "length", "n_grams"]
     votes = (
         places.join(F.broadcast(_templates(documents.sparkSession)), "gram", "left")
         .where("at = 0 or template is not null")
@@ -109,11 +155,24 @@ def license_spans(documents: DataFrame, min_share: float = 0.6) -> DataFrame:
         .withColumn("share", F.least(F.lit(1.0), F.col("votes") / F.col("n_grams")))
     )
     whole = F.col("phrase") & (F.col("share") == 1)
+    named = whole & F.col("label").isNotNull()
     quoted = ~F.col("phrase") & (F.col("share") >= min_share) & (F.col("last") - F.col("first") < 1.5 * F.col("length"))
-    labels = lambda found: F.array_sort(F.collect_set(F.when(found, F.col("label"))))
-    return spans.groupBy(*document).agg(
-        F.array_sort(F.collect_list(F.when(whole, F.col("first").cast("long")))).alias("phrase_starts"),
-        labels(whole).alias("phrase_labels"),
-        labels(whole | quoted).alias("labels"),
-        F.coalesce(F.max(F.when(whole | quoted, F.col("share"))), F.lit(0.0)).alias("score"),
-    ).drop("row")
+    found = spans.groupBy(*document).agg(
+        F.array_sort(F.collect_list(F.when(named, F.col("first").cast("long")))).alias("phrase_starts"),
+        F.array_sort(F.collect_set(F.when(named, F.col("label")))).alias("phrase_labels"),
+        F.collect_list(F.when(whole & F.col("label").isNull(), F.struct("first", "qualifiers"))).alias("pairs"),
+        F.collect_list(F.when(quoted, F.struct("first", "last", "label", "qualifiers", "share"))).alias("notices"),
+    )
+    # The last match of a notice is of four words, so a qualifier may begin three words on.
+    right = F.expr(
+        "filter(notices, n -> n.qualifiers = array_join(array_sort(array_distinct(transform("
+        "filter(pairs, p -> p.first between n.first and n.last + 3), p -> p.qualifiers))), ','))"
+    )
+    return found.withColumn("notices", right).select(
+        "doc_id",
+        "n_words",
+        "phrase_starts",
+        "phrase_labels",
+        F.array_sort(F.array_union("phrase_labels", "notices.label")).alias("labels"),
+        F.when(F.size("phrase_starts") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.share"), F.lit(0.0))).alias("score"),
+    )
