@@ -56,19 +56,33 @@ def train(samples: DataFrame) -> np.ndarray:
 
 
 def labelled_strings(texts: DataFrame, rows: int = 20_000, seed: int = 7) -> DataFrame:
-    """Training samples: words of ``rows`` documents at most, and as many random strings.
+    """Training samples: strings of ``rows`` documents at most, and random strings.
 
-    Ordinary strings are the documents' own words and joined word pairs, as in
-    identifiers, that hold no known secret. Random ones are drawn from the
+    Ordinary strings are all unbroken strings of the documents outside known
+    secrets, words joined as in identifiers and paths, and dates, numbers and
+    rules of one repeated sign, which few documents may have. Random ones are drawn from the
     Base64, hexadecimal and alphanumeric alphabets by hashing row numbers.
     """
-    words = texts.where("text is not null").limit(rows).select(
+    texts = texts.where("text is not null").limit(rows)
+    known = "|".join([f"(?i:{_ASSIGN.pattern})", _ACCESS.pattern, _HEX.pattern])
+    whole = texts.select(F.regexp_replace("text", known, " ").alias("text")).select(
+        F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z0-9+/_=-]{2,100}"), F.lit(0))).alias("string")
+    )
+    words = texts.select(
         F.explode(F.expr("slice(regexp_extract_all(text, '[A-Za-z_]{2,19}', 0), 1, 60)")).alias("string")
     )
-    ordinary = words.select(
-        F.explode(F.expr("array(string, concat(string, '_', lower(string)), concat(lower(string), '-', string))")).alias("string"),
-        F.lit(False).alias("random"),
+    words = words.select(
+        F.explode(
+            F.expr("array(concat(string, '_', lower(string)), concat(lower(string), '-', string), concat('/', lower(string), '/', string))")
+        ).alias("string")
+    )
+    day = "cast(date_add(date'1990-01-01', cast(id * 7 % 20000 as int)) as string)"
+    signs = [f"if(id % 20 = 0, repeat('{sign}', 40), null)" for sign in "-_=+/"]
+    number = f"cast(conv(substr(sha2(concat('{seed}-', id), 256), 1, 15), 16, 10) as string)"
+    regular = texts.sparkSession.range(rows).select(
+        F.explode(F.expr(f"array({day}, concat({day}, '-', {day}), concat({number}, {number}), {', '.join(signs)})")).alias("string")
     )
+    ordinary = whole.unionByName(words).unionByName(regular).select("string", F.lit(False).alias("random"))
     digest = f"sha2(concat('{seed}:', id), 256)"
     random = texts.sparkSession.range(rows).select(
         F.explode(F.expr(f"array({digest}, base64(unhex({digest})), regexp_replace(base64(unhex({digest})), '[+/=]', ''))")).alias("string"),
