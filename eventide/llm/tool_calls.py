@@ -73,53 +73,61 @@ def _messages(columns: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]])
 
 
 def dependency_levels(calls: DataFrame) -> DataFrame:
-    """``call_id`` and ``level``: the number of calls that must come before it, following ``needs``.
+    """``conv_id``, ``call_id`` and ``level``: the longest chain of calls that must come before it, following ``needs``.
 
-    Each pass doubles the distance looked back. A call that needs an unknown
-    one starts at level 0; calls in or behind a circle have a null level.
+    Each pass doubles the distance looked back. Needs of unknown calls don't
+    count; calls in or behind a circle have a null level.
     """
     shared_root(calls.sparkSession)
-    ids = calls.where("call_id is not null").groupBy("call_id").agg(F.min("needs").alias("needs"))
-    known = ids.select(F.col("call_id").alias("needs"), F.lit(True).alias("known"))
-    back = ids.join(known, "needs", "left").select(
-        "call_id", F.when(F.col("known"), F.col("needs")).alias("next"), F.when(F.col("known"), 1).otherwise(0).alias("level")
-    ).checkpoint()
-    left, reach, total = back.where("next is not null").count(), 1, back.count()
+    # Calls are known by one value, which also tells a null conversation from others.
+    node = lambda call_id: F.when(call_id.isNotNull(), F.to_json(F.array(F.col("conv_id").cast("string"), call_id)))
+    named = calls.where("call_id is not null")
+    ids = named.select("conv_id", "call_id", node(F.col("call_id")).alias("node")).distinct()
+    links = named.select("conv_id", node(F.col("call_id")).alias("node"), F.explode("needs").alias("need"))
+    links = links.select("node", node(F.col("need")).alias("next")).distinct()
+    links = links.join(ids.select(F.col("node").alias("next")), "next", "left_semi").withColumn("level", F.lit(1))
+    back = ids.select("node").join(links, "node", "left").select("node", "next", F.coalesce("level", F.lit(0)).alias("level")).checkpoint()
+    left, reach, total = back.where("next is not null").count(), 1, ids.count()
     while left and reach <= total:
-        further = back.select(F.col("call_id").alias("next"), F.col("next").alias("beyond"), F.col("level").alias("more"))
+        further = back.select(F.col("node").alias("next"), F.col("next").alias("beyond"), F.col("level").alias("more"))
         back = back.join(further, "next", "left").select(
-            "call_id", F.col("beyond").alias("next"), (F.col("level") + F.coalesce("more", F.lit(0))).alias("level")
-        ).checkpoint()
+            "node", F.col("beyond").alias("next"), (F.col("level") + F.coalesce("more", F.lit(0))).alias("level")
+        )
+        back = back.groupBy("node", "next").agg(F.max("level").alias("level")).checkpoint()
         left, reach = back.where("next is not null").count(), 2 * reach
-    return back.select("call_id", F.when(F.col("next").isNull(), F.col("level")).alias("level"))
+    levels = back.groupBy("node").agg(F.when(F.count("next") == 0, F.max("level")).alias("level"))
+    return ids.join(levels, "node").select("conv_id", "call_id", "level")
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
     """Tool calls with their results, in an order in which they can be replayed.
 
     ``calls`` has ``conv_id``, ``turn``, ``call_id``, ``tool``, ``arguments``
-    (JSON) and ``needs`` (the call whose result it uses, or null); ``results``
-    has ``call_id``, ``turn`` and ``content``; ``schemas`` has ``tool`` and its JSON
-    ``schema``. Returns a row per call, and per result without a call, with ``level``,
+    (JSON) and ``needs`` (a list of the calls whose results it uses, or null);
+    ``results`` has ``conv_id``, ``call_id``, ``turn`` and ``content``; ``schemas`` has ``tool`` and its JSON
+    ``schema``. Identifiers hold within a conversation. Returns a row per call, and per result without a call or beyond its first, with ``level``,
     ``message`` and ``result`` (canonical JSON) and ``problem`` (null if none).
     Sorting a conversation by ``level``, ``turn`` and ``call_id`` puts calls after
     all that they need.
 
-    Of several results of a call the first by turn and content counts. Calls
+    Of several results of a call the first by turn and content counts; the others are reported. Calls
     without an id find no result. Bad arguments, unknown tools, missing results, results before their
     call and circular needs are reported, not dropped; repeated calls stay
     repeated; empty tables give what the others hold.
     """
-    first = results.groupBy("call_id").agg(F.min(F.struct("turn", "content")).alias("answer"))
-    first = first.select(F.col("call_id").alias("answered"), "answer", F.lit(True).alias("has_result"))
+    # Equal results are counted, so that a call with very many of them needs no single task.
+    counted = results.groupBy("conv_id", "call_id", "turn", "content").agg(F.count("*").alias("times"))
+    first = counted.groupBy("conv_id", "call_id").agg(F.min(F.struct("turn", "content")).alias("answer"))
+    first = first.select(F.col("conv_id").alias("answered_in"), F.col("call_id").alias("answered"), "answer", F.lit(True).alias("has_result"))
+    levels = dependency_levels(calls).select(F.col("conv_id").alias("level_in"), F.col("call_id").alias("level_of"), "level")
     tools = schemas.groupBy("tool").agg(F.min("schema").alias("schema"))
     checked = (
         calls.select("conv_id", "turn", "call_id", "tool", "arguments")
         .join(tools, "tool", "left")
-        .join(dependency_levels(calls), "call_id", "left")
+        .join(levels, F.col("conv_id").eqNullSafe(F.col("level_in")) & (F.col("call_id") == F.col("level_of")), "left")
         .withColumn("call", _messages("call_id", "tool", "arguments", "schema"))
         .withColumn("has_call", F.lit(True))
-        .join(first, F.col("call_id") == F.col("answered"), "full")
+        .join(first, F.col("conv_id").eqNullSafe(F.col("answered_in")) & (F.col("call_id") == F.col("answered")), "full")
     )
     result = F.to_json(F.struct(F.coalesce("answer.content", F.lit("")).alias("content"), F.col("answered").alias("id")))
     problem = F.coalesce(
@@ -130,8 +138,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
         F.when(F.col("level").isNull() & F.col("call_id").isNotNull(), "circular needs"),
     )
     call_id = F.coalesce("call_id", "answered")
-    return checked.select(
-        "conv_id",
+    linked = checked.select(
+        F.coalesce("conv_id", "answered_in").alias("conv_id"),
         F.coalesce("turn", "answer.turn").alias("turn"),
         call_id.alias("call_id"),
         "level",
@@ -139,3 +147,17 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
         F.when(F.col("has_result"), result).alias("result"),
         problem.alias("problem"),
     )
+    same = F.col("conv_id").eqNullSafe(F.col("answered_in")) & F.col("call_id").eqNullSafe(F.col("answered"))
+    is_first = F.struct("turn", "content").eqNullSafe(F.col("answer")).cast("int")
+    surplus = counted.join(first, same).withColumn("more", F.col("times") - is_first).where("more > 0")
+    return linked.unionByName(
+        surplus.select("*", F.explode(F.expr("sequence(1L, more)"))).select(
+            "conv_id",
+            "turn",
+            "call_id",
+            F.lit(None).cast("int").alias("level"),
+            F.lit(None).cast("string").alias("message"),
+            F.to_json(F.struct(F.coalesce("content", F.lit("")).alias("content"), F.col("call_id").alias("id"))).alias("result"),
+            F.when(F.col("call_id").isNull(), "result without a call").otherwise("another result").alias("problem"),
+        )
+    )

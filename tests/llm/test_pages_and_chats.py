@@ -41,14 +41,18 @@ def test_tool_calls(spark):
         (2, 2, "f", "add", '{"x": 1}', "e"),
         (2, 3, None, None, None, None),
     ]
-    results = [("a", 4, "é\n"), ("b", 6, "3"), ("b", 8, "late"), ("e", 2, "1"), ("f", 3, "1"), ("z", 1, "lost"), ("c", 8, None)]
+    calls = [(*call, need and [need]) for *call, need in calls]
+    results = [(1, "a", 4, "é\n"), (1, "b", 6, "3"), (1, "b", 8, "late"), (2, "e", 2, "1"), (2, "f", 3, "1"), (2, "z", 1, "lost"), (1, "c", 8, None)]
     schema = '{"type": "object", "required": ["x"], "properties": {"x": {"type": "integer"}}}'
     linked = link_tool_calls(
-        spark.createDataFrame(calls, "conv_id long, turn long, call_id string, tool string, arguments string, needs string"),
-        spark.createDataFrame(results, "call_id string, turn long, content string"),
+        spark.createDataFrame(calls, "conv_id long, turn long, call_id string, tool string, arguments string, needs array<string>"),
+        spark.createDataFrame(results, "conv_id long, call_id string, turn long, content string"),
         spark.createDataFrame([("add", schema)], "tool string, schema string"),
     )
-    found = {r.call_id: r for r in linked.collect()}
+    rows = linked.collect()
+    assert [(r.call_id, r.turn, json.loads(r.result)["content"]) for r in rows if r.problem == "another result"] == [("b", 8, "late")]
+    found = {r.call_id: r for r in rows if r.problem != "another result"}
+    assert len(rows) == len(found) + 1
     assert [found[c].level for c in "abcdef"] == [0, 1, 2, 0, None, None]
     assert found["b"].message == '{"arguments":{"x":1,"y":2},"id":"b","name":"add"}'
     assert json.loads(found["b"].result) == {"content": "3", "id": "b"}
@@ -62,3 +66,18 @@ def test_tool_calls(spark):
         "z": "result without a call",
         None: "arguments: not JSON",
     }
+
+
+def test_conversations_may_reuse_call_ids(spark):
+    needs = {"call_1": [], "call_2": ["call_1"], "call_3": ["call_1", "call_2"]}
+    calls = [(conv, turn, name, "add", "{}", needs[name]) for conv in (1, 2, None) for turn, name in enumerate(needs)]
+    results = [(conv, name, 5, f"{name} of {conv}") for conv in (1, 2, None) for name in needs]
+    linked = link_tool_calls(
+        spark.createDataFrame(calls, "conv_id long, turn long, call_id string, tool string, arguments string, needs array<string>"),
+        spark.createDataFrame(results, "conv_id long, call_id string, turn long, content string"),
+        spark.createDataFrame([("add", "{}")], "tool string, schema string"),
+    ).collect()
+    assert len(linked) == len(calls)
+    for r in linked:
+        assert json.loads(r.result)["content"] == f"{r.call_id} of {r.conv_id}"
+        assert (r.level, r.problem) == (list(needs).index(r.call_id), None)
