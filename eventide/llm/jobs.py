@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import decontamination, extraction, licenses, lines, mixing, quality, secrets, simhash, tokens
+from eventide.llm import (
+    collocations,
+    decontamination,
+    extraction,
+    licenses,
+    lines,
+    mixing,
+    quality,
+    secrets,
+    simhash,
+    tokens,
+)
 from eventide.llm.text import read_table
 
 TOKENIZER = "piece_bpe_32k.model"
@@ -93,3 +104,8 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
 def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every stored web page."""
     return extraction.extract_main_text(read_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def collocated_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language among phrases that occur 100 times or more."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"), support=100, longest=5, top=2000)
