@@ -11,6 +11,7 @@ from eventide.llm import (
     collocations,
     decontamination,
     extraction,
+    hard_negatives,
     licenses,
     lines,
     mixing,
@@ -109,3 +110,14 @@ def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def collocated_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2,000 strongest collocations of each language among phrases that occur 100 times or more."""
     return collocations.collocations(read_table(spark, tables_dir, "documents"), support=100, longest=5, top=2000)
+
+
+def mined_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding; one label in seven is moved on by one, as label noise."""
+    x = "cast(x as double)"
+    rows = read_table(spark, tables_dir, "embeddings").where(
+        f"forall(embedding, x -> x is not null and not isnan(x) and abs({x}) < double('inf'))"
+    )
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    whole = rows.select("vec_id", moved.alias("label"), F.expr(f"transform(embedding, x -> floor(256 * {x}))").alias("vector"))
+    return hard_negatives.hard_negatives(whole, F.col("vec_id") % 100 == 0)
