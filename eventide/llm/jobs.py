@@ -16,6 +16,7 @@ from eventide.llm import (
     lines,
     mixing,
     quality,
+    repeats,
     secrets,
     simhash,
     tokens,
@@ -121,3 +122,16 @@ def mined_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
     moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     whole = rows.select("vec_id", moved.alias("label"), F.expr(f"transform(embedding, x -> floor(256 * {x}))").alias("vector"))
     return hard_negatives.hard_negatives(whole, F.col("vec_id") % 100 == 0)
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 400 bytes that stand elsewhere too."""
+    cleaned = repeats.remove_repeats(read_table(spark, tables_dir, "documents"), length=400, keep=["doc_id"])
+    removed = F.expr("aggregate(spans, 0L, (n, s) -> n + s[1] - s[0])")
+    return cleaned.select(
+        "doc.doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
