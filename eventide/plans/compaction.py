@@ -17,20 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from eventide import session
 from eventide.operators import rollups
 from eventide.plans.rollup_jobs import MAINTENANCE_AS_OF
+from eventide.sources.files import file_system
 from eventide.sources.tables import read_table
 
 ROLLUP_SCHEMA = "minute timestamp, product_id string, views bigint"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def _versions(spark: SparkSession, store: str, folder: str, prefix: str) -> list[tuple[int, str, bool]]:
     """``(number, folder name, complete)`` of every ``<prefix>N-<attempt>`` folder."""
-    fs, base = _fs(spark, os.path.join(store, folder))
+    fs, base = file_system(spark, os.path.join(store, folder))
     if not fs.exists(base):
         return []
     out = []
