@@ -289,6 +289,15 @@ def histogram_quantile(bucket_rates: DataFrame, *, by, q: float = 0.95) -> DataF
     # per series and bucket bound of one endpoint and instant.
     summed = bucket_rates.repartition(*by, "ts").groupBy(*by, "ts", "le").agg(F.sum("rate").alias("rate"))
     grouped = summed.groupBy(*by, "ts").agg(F.array_sort(F.collect_list(F.struct("le", "rate"))).alias("b"))
+    return quantile_of_sums(grouped, q=q).select(*by, "ts", "seconds")
+
+
+def quantile_of_sums(grouped: DataFrame, *, q: float, tolerance: float = 0.0) -> DataFrame:
+    """Replace ``b``, the sorted ``le`` and ``rate`` of a group's buckets, by ``seconds``, their ``q`` quantile.
+
+    A bucket within the part ``tolerance`` of the rank counts as reaching it.
+    """
+    others = [c for c in grouped.columns if c != "b"]
     # Running maximum so counts never fall as le grows.
     mono = F.aggregate(
         F.col("b"),
@@ -303,10 +312,10 @@ def histogram_quantile(bucket_rates: DataFrame, *, by, q: float = 0.95) -> DataF
             ),
         ),
     )
-    staged = grouped.select(*by, "ts", mono.alias("b"))
+    staged = grouped.select(*others, mono.alias("b"))
     inf_count = F.try_element_at(F.filter(F.col("b"), lambda x: x["le"] == F.lit(math.inf)), F.lit(1))["rate"]
-    staged = staged.select(*by, "ts", "b", (inf_count * F.lit(q)).alias("rank"), inf_count.alias("total"))
-    idx = F.array_position(F.transform(F.col("b"), lambda x: x["rate"] >= F.col("rank")), True).cast("int")
+    staged = staged.select(*others, "b", (inf_count * F.lit(q)).alias("rank"), inf_count.alias("total"))
+    idx = F.array_position(F.transform(F.col("b"), lambda x: x["rate"] >= F.col("rank") * (1 - tolerance)), True).cast("int")
     hit = F.try_element_at(F.col("b"), idx)
     prev = F.when(idx > 1, F.try_element_at(F.col("b"), idx - 1))
     lo = F.coalesce(prev["le"], F.lit(0.0))
@@ -318,7 +327,7 @@ def histogram_quantile(bucket_rates: DataFrame, *, by, q: float = 0.95) -> DataF
         .when(hit["le"] == F.lit(math.inf), highest_finite)
         .otherwise(lo + (hit["le"] - lo) * (F.col("rank") - below) / (hit["rate"] - below))
     )
-    return staged.select(*by, "ts", seconds.alias("seconds"))
+    return staged.select(*others, seconds.alias("seconds"))
 
 
 def processed_rate(write_log: DataFrame, *, origin, range_s: int = 60, step_s: int = DEFAULT_STEP_S) -> DataFrame:
