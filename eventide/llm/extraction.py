@@ -27,7 +27,7 @@ _BLOCKS = frozenset(
 _CONTAINERS = frozenset("article body center div main section table tbody td tr".split())
 # Elements that never hold article text.
 _SKIPPED = frozenset(
-    "aside button canvas dialog footer form head iframe math menu nav noscript object script select style svg template textarea".split()
+    "aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split()
 )
 # Words in a class, id or role that mark what is no article text either.
 _MARKS = re.compile(
@@ -35,12 +35,27 @@ _MARKS = re.compile(
     r"navigation|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?=$|[\s_-])",
     re.IGNORECASE,
 )
+# Inside an article, titles and bylines carry these words too.
+_PAGE_PARTS = re.compile(r"(?:^|[\s_-])(?:banner|header|masthead|menu|notice)(?=$|[\s_-])", re.IGNORECASE)
+# Elements that a page's head may hold; any other one ends it, as its end tag may be left out.
+_IN_HEAD = frozenset("base link meta noscript script style template title".split())
+_TEXTS = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 # Part of a page's text that its container must hold.
 ENOUGH = 0.8
 
 
+def _is_marked(value: str, tag: str, in_article: bool) -> bool:
+    """Whether a class, id or role says that an element holds no article text.
+
+    A heading or paragraph of an article needs to be named so and nothing else.
+    """
+    if in_article and tag in _TEXTS:
+        return bool(value.split()) and all(_MARKS.fullmatch(word) for word in value.split())
+    return bool(_MARKS.search(_PAGE_PARTS.sub(" ", value) if in_article else value))
+
+
 class _Blocks(HTMLParser):
     """Collects ``(path, text, title)`` of each block of text in page order; unclosed tags are tolerated."""
 
@@ -57,6 +72,8 @@ class _Blocks(HTMLParser):
         self.text.clear()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1][0] == "head" and tag not in _IN_HEAD:
+            self.open.pop()
         if tag in _BLOCKS:
             self.flush()
             if self.open[-1][0] == "p" or tag == self.open[-1][0] in ("li", "td", "tr", "dt", "dd"):
@@ -72,7 +89,7 @@ class _Blocks(HTMLParser):
             skipped
             or tag in _SKIPPED
             or tag == "header" and not in_article
-            or tag not in ("html", "body", "article", "main") and any(_MARKS.search(value) for value in marks.values())
+            or tag not in ("html", "body", "article", "main") and any(_is_marked(value, tag, in_article) for value in marks.values())
         )
         if tag in _CONTAINERS:
             classes = "".join(f".{c}" for c in sorted(re.sub(r"\d+", "#", marks.get("class", "")).split()))

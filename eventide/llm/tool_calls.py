@@ -13,14 +13,43 @@ from pyspark.sql import types as T
 from eventide.session import shared_root
 
 _TYPES = {
-    "string": str,
-    "integer": int,
-    "number": (int, float),
-    "boolean": bool,
-    "array": list,
-    "object": dict,
-    "null": type(None),
+    "string": lambda v: isinstance(v, str),
+    "integer": lambda v: _is_number(v) and v == int(v),
+    "number": lambda v: _is_number(v),
+    "boolean": lambda v: isinstance(v, bool),
+    "array": lambda v: isinstance(v, list),
+    "object": lambda v: isinstance(v, dict),
+    "null": lambda v: v is None,
 }
+# Keyword, the values it applies to, and what a value has to hold to.
+_LIMITS = {
+    "enum": (lambda v: True, lambda v, options: any(_equal(v, o) for o in options)),
+    "const": (lambda v: True, lambda v, other: _equal(v, other)),
+    "minimum": (lambda v: _is_number(v), lambda v, limit: v >= limit),
+    "maximum": (lambda v: _is_number(v), lambda v, limit: v <= limit),
+    "exclusiveMinimum": (lambda v: _is_number(v), lambda v, limit: v > limit),
+    "exclusiveMaximum": (lambda v: _is_number(v), lambda v, limit: v < limit),
+    "minLength": (_TYPES["string"], lambda v, limit: len(v) >= limit),
+    "maxLength": (_TYPES["string"], lambda v, limit: len(v) <= limit),
+    "minItems": (_TYPES["array"], lambda v, limit: len(v) >= limit),
+    "maxItems": (_TYPES["array"], lambda v, limit: len(v) <= limit),
+}
+_PARTS = {"type", "required", "properties", "additionalProperties", "items"}
+# Keywords that describe a value and don't limit it.
+_NOTES = {"title", "description", "default", "examples", "deprecated", "$schema", "$id", "$comment"}
+
+
+def _is_number(value: object) -> bool:
+    return isinstance(value, (int, float)) and not isinstance(value, bool)
+
+
+def _equal(a: object, b: object) -> bool:
+    """JSON equality: 1 equals 1.0 but not true."""
+    if isinstance(a, list) and isinstance(b, list):
+        return len(a) == len(b) and all(map(_equal, a, b))
+    if isinstance(a, dict) and isinstance(b, dict):
+        return a.keys() == b.keys() and all(_equal(v, b[k]) for k, v in a.items())
+    return a == b and isinstance(a, bool) == isinstance(b, bool)
 
 
 def canonical_json(value: object) -> str:
@@ -34,35 +63,47 @@ def _unique_keys(pairs: list[tuple[str, object]]) -> dict:
     return dict(pairs)
 
 
-def schema_problem(value: object, schema: dict, at: str = "arguments") -> str | None:
-    """The first breach of ``type``, ``enum``, ``required``, ``properties``, ``additionalProperties`` or ``items``."""
+def schema_problem(value: object, schema: object, at: str = "arguments") -> str | None:
+    """The first breach of a JSON schema, or the first of its keywords that isn't supported."""
+    if isinstance(schema, bool):
+        return None if schema else f"{at}: not allowed"
+    if not isinstance(schema, dict):
+        return f"{at}: schema not supported"
     kinds = schema.get("type", [])
-    kinds = [kinds] if isinstance(kinds, str) else kinds
-    fits = [isinstance(value, _TYPES[k]) and (k == "boolean" or not isinstance(value, bool)) for k in kinds]
-    if kinds and not any(fits):
+    kinds = kinds if isinstance(kinds, list) else [kinds]
+    unknown = sorted(schema.keys() - _LIMITS.keys() - _PARTS - _NOTES) or [k for k in kinds if k not in _TYPES]
+    if unknown:
+        return f"{at}: {unknown[0]} in schema not supported"
+    if kinds and not any(_TYPES[k](value) for k in kinds):
         return f"{at}: not of type {' or '.join(kinds)}"
-    if "enum" in schema and value not in schema["enum"]:
-        return f"{at}: not an allowed value"
+    for keyword, (applies, holds) in _LIMITS.items():
+        if keyword in schema and applies(value) and not holds(value, schema[keyword]):
+            return f"{at}: breaks {keyword}"
+    inner = []
     if isinstance(value, dict):
-        known = schema.get("properties", {})
+        known, others = schema.get("properties", {}), schema.get("additionalProperties", True)
         missing = [k for k in schema.get("required", []) if k not in value]
-        extra = [k for k in sorted(value) if k not in known] if schema.get("additionalProperties") is False else []
-        if missing or extra:
-            return f"{at}: {missing[0]} is missing" if missing else f"{at}: {extra[0]} is unknown"
-        inner = [(f"{at}.{k}", value[k], known[k]) for k in sorted(known) if k in value]
-    else:
-        inner = [(f"{at}[{i}]", v, schema["items"]) for i, v in enumerate(value)] if isinstance(value, list) and "items" in schema else []
+        if missing:
+            return f"{at}: {missing[0]} is missing"
+        inner = [(f"{at}.{k}", value[k], known.get(k, others)) for k in sorted(value)]
+    elif isinstance(value, list):
+        inner = [(f"{at}[{i}]", v, schema.get("items", True)) for i, v in enumerate(value)]
     return next((p for where, v, s in inner if (p := schema_problem(v, s, where))), None)
 
 
 def _message(call_id: str | None, tool: str | None, arguments: str | None, schema: str | None) -> tuple[str | None, str | None]:
-    """The call as canonical JSON, or the problem that its arguments have."""
+    """The call as canonical JSON, or the problem that its arguments or its tool's schema have."""
     try:
         value = json.loads(arguments or "", object_pairs_hook=_unique_keys)
-        problem = schema_problem(value, json.loads(schema)) if schema else "unknown tool"
-        return (None, problem) if problem else (canonical_json({"arguments": value, "id": call_id, "name": tool}), None)
+        message = canonical_json({"arguments": value, "id": call_id, "name": tool})
+        message.encode()  # fails on half a character
     except (ValueError, RecursionError):
         return None, "arguments: not JSON"
+    try:
+        problem = schema_problem(value, json.loads(schema)) if schema else "unknown tool"
+    except (ValueError, TypeError, AttributeError, RecursionError, OverflowError):
+        problem = "schema not valid"
+    return (None, problem.encode(errors="replace").decode()) if problem else (message, None)
 
 
 @F.arrow_udf(T.StructType([T.StructField("message", T.StringType()), T.StructField("problem", T.StringType())]))
@@ -87,8 +128,10 @@ def dependency_levels(calls: DataFrame) -> DataFrame:
     links = links.select("node", node(F.col("need")).alias("next")).distinct()
     links = links.join(ids.select(F.col("node").alias("next")), "next", "left_semi").withColumn("level", F.lit(1))
     back = ids.select("node").join(links, "node", "left").select("node", "next", F.coalesce("level", F.lit(0)).alias("level")).checkpoint()
-    left, reach, total = back.where("next is not null").count(), 1, ids.count()
-    while left and reach <= total:
+    # No chain is longer than its conversation has calls.
+    longest = ids.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
+    left, reach = back.where("next is not null").count(), 1
+    while left and reach <= longest:
         further = back.select(F.col("node").alias("next"), F.col("next").alias("beyond"), F.col("level").alias("more"))
         back = back.join(further, "next", "left").select(
             "node", F.col("beyond").alias("next"), (F.col("level") + F.coalesce("more", F.lit(0))).alias("level")
