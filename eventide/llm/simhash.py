@@ -26,6 +26,17 @@ SEED = 42
 _PARITY_MASKS = [sum(1 << (p - 1) for p in range(1, 64) if p >> k & 1) for k in range(6)]
 
 
+# Midpoints between an anchor and a fingerprint, as positions (1 to 63) where they differ from the anchor; 0 is
+# the anchor itself. ``d`` holds the bits at these positions in which the two differ, ``others`` all but its lowest.
+_MIDPOINTS = """case
+    when fingerprint = anchor then sequence(0, 63)
+    else filter(array(
+        if(bit_count(fingerprint ^ anchor) = 1, 0, null),
+        if(d = 0, null, bit_count(d ^ (d - 1))),
+        if(others = 0, null, bit_count(others ^ (others - 1)))
+    ), m -> m is not null) end"""
+
+
 def majority_bits(hashes: np.ndarray) -> int:
     """The signed 64-bit number whose bits are set in over half of ``hashes``; 0 for none."""
     ones = np.zeros(64, np.int64)
@@ -84,8 +95,9 @@ def links_within_two_bits(fingerprints: DataFrame) -> DataFrame:
     )
     together = sent.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1")
     around = (
-        together.select("anchor", "fingerprint", F.explode(F.expr("sequence(0, 63)")).alias("m"))
-        .where(f"bit_count(fingerprint ^ anchor ^ {_flip('m')}) <= 1")
+        together.withColumn("d", F.expr("(fingerprint ^ anchor) & 9223372036854775807L"))
+        .withColumn("others", F.expr("if(d = 0, 0L, d & (d - 1))"))
+        .select("anchor", "fingerprint", F.explode(F.expr(_MIDPOINTS)).alias("m"))
         .withColumn("first", F.min("fingerprint").over(Window.partitionBy("anchor", "m")))
     )
     return around.where("fingerprint <> first").select(F.col("fingerprint").alias("a"), F.col("first").alias("b")).distinct()
