@@ -14,7 +14,7 @@ words only where every pair of neighbouring words can be frequent overall.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -31,10 +31,12 @@ _PIECES = bytes(
     0xFF if c in b".,;:!?\n\v\f\r" else 32 if c == 9 else c + 32 if 65 <= c <= 90 else c for c in range(256)
 )
 _END = b"\xff"
-_END_HASH = word_hashes([_END])[0]
+_END_HASH = word_hashes([_END])[0] >> np.uint64(32)
 
-# A shard's arrays take about 50 bytes a word while it is mined.
-SHARD_WORDS = 6_000_000
+# A shard takes about 10 bytes a word, and phrases are sorted some millions at a time. The larger
+# the shards, the higher their support and the fewer the candidates.
+SHARD_WORDS = 24_000_000
+PART_WORDS = 3_000_000
 # Distinct phrases counted by a task before it passes them on.
 COUNTED_PHRASES = 300_000
 
@@ -44,49 +46,46 @@ def piece_words(text: bytes) -> list[bytes]:
     return text.translate(_PIECES).replace(_END, b" \xff ").split()
 
 
-def _phrase_hashes(words: np.ndarray, starts: np.ndarray, size: int, lang: str) -> np.ndarray:
-    """One hash for each phrase of ``size`` words from ``starts``; it differs by language."""
-    out = np.full(len(starts), xxhash.xxh64_intdigest(lang, size), np.uint64)
-    for i in range(size):
-        out = (out ^ words[starts + i]) * np.uint64(0x9E3779B97F4A7C15)
-        out ^= out >> np.uint64(32)
-    return out
+def _short(words: list[bytes]) -> np.ndarray:
+    """32 bits for each word. Words that share them only add candidates."""
+    return (word_hashes(words) >> np.uint64(32)).astype(np.uint32)
 
 
-def _phrases(words: np.ndarray, sizes: range, lang: str, often: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple]:
-    """``size, starts, hashes`` of phrases within pieces, by rising size.
+def _phrases(words: np.ndarray, alive: np.ndarray, size: int, lang: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Starts and hashes of phrases of ``size`` words whose shorter phrases are ``alive``, in parts."""
+    for at in range(0, len(words), PART_WORDS):
+        part = alive[at : at + PART_WORDS + 1]
+        starts = np.flatnonzero(part[:PART_WORDS] if size == 1 else part[:-1] & part[1:]) + at
+        out = np.full(len(starts), xxhash.xxh64_intdigest(lang, size), np.uint64)
+        for i in range(size):
+            out = (out ^ words[starts + i]) * np.uint64(0x9E3779B97F4A7C15)
+            out ^= out >> np.uint64(32)
+        yield starts, out
 
-    A phrase follows only if ``often(size, hashes)`` held for both phrases that are a word shorter.
+
+def _mine_shard(words: np.ndarray, lang: str, support: int, sizes: range, pairs: np.ndarray | None) -> Iterator[tuple]:
+    """``hashes, counts`` of all phrases that occur ``support`` times or more in one shard.
+
+    A phrase is tried only where both phrases that are a word shorter were frequent.
     """
     alive = words != _END_HASH
+    slices = len(words) // PART_WORDS + 1
     for size in range(1, sizes[-1] + 1):
-        starts = np.flatnonzero(alive if size == 1 else alive[:-1] & alive[1:])
-        if not len(starts):
-            return
-        hashes = _phrase_hashes(words, starts, size, lang)
-        chosen = often(size, hashes)
-        if size in sizes:
-            yield size, starts[chosen], hashes[chosen]
-        alive = np.zeros(len(words), bool)
-        alive[starts[chosen]] = True
-
-
-def _mine_shard(words: np.ndarray, lang: str, support: int, sizes: range, pairs: np.ndarray | None) -> Iterator[tuple]:
-    """``hashes, counts`` of all phrases that occur ``support`` times or more in one shard."""
-    found = []
-
-    def often(size: int, hashes: np.ndarray) -> np.ndarray:
-        if size not in sizes:
-            return passes(pairs, hashes) if size == sizes[0] - 1 else np.ones(len(hashes), bool)
-        values, counts = np.unique(hashes, return_counts=True)
-        values, counts = values[counts >= support], counts[counts >= support]
-        found.append((values, counts))
         table = np.zeros(1 << 24, bool)
-        table[values >> np.uint64(40)] = True
-        return table[hashes >> np.uint64(40)]
-
-    for _ in _phrases(words, sizes, lang, often):
-        yield found.pop()
+        for s in range(slices if size in sizes else 0):
+            hashes = [h[h % np.uint64(slices) == s] for _, h in _phrases(words, alive, size, lang)]
+            values, counts = np.unique(np.concatenate(hashes), return_counts=True)
+            often = counts >= support
+            table[values[often] >> np.uint64(40)] = True
+            yield values[often], counts[often]
+        longer = np.zeros(len(words), bool)
+        for starts, hashes in _phrases(words, alive, size, lang):
+            if size in sizes:
+                starts = starts[table[hashes >> np.uint64(40)]]
+            elif size == sizes[0] - 1:
+                starts = starts[passes(pairs, hashes)]
+            longer[starts] = True
+        alive = longer
 
 
 def _candidates(texts: DataFrame, support: int, sizes: range, pairs: np.ndarray | None) -> np.ndarray:
@@ -102,8 +101,10 @@ def _candidates(texts: DataFrame, support: int, sizes: range, pairs: np.ndarray
         held = 0
 
         def settle() -> Iterator[pa.RecordBatch]:
-            for lang, parts in shard.items():
+            while shard:
+                lang, parts = shard.popitem()
                 words = np.concatenate(parts)
+                parts.clear()
                 size = int((words != _END_HASH).sum())
                 local = max(1, -(-support * size // max(totals[lang], 1)))
                 if local > 1:
@@ -115,19 +116,19 @@ def _candidates(texts: DataFrame, support: int, sizes: range, pairs: np.ndarray
 
         for batch in batches:
             for lang, total, text in zip(*(batch[c].to_pylist() for c in ("lang", "total", "text"))):
-                words = word_hashes(piece_words(text) + [_END])
+                words = _short(piece_words(text) + [_END])
                 shard.setdefault(lang, []).append(words)
                 totals[lang] = total
                 held += len(words)
                 if held >= SHARD_WORDS:
                     yield from settle()
-                    shard, held = {}, 0
+                    held = 0
         yield from settle()
 
     found = stored(texts.mapInArrow(mine, "lang string, hash long, over long"), "local-phrases")
-    unreported = found.where("hash is null").groupBy("lang").agg(F.sum("over").alias("rest"))
-    bounds = found.where("hash is not null").groupBy("lang", "hash").agg(F.sum("over").alias("over"))
-    return hash_filter(bounds.join(unreported, "lang", "left").where(F.col("over") + F.coalesce("rest", F.lit(0)) >= support))
+    unreported = found.where("hash is null").groupBy("lang").agg(F.sum("over").alias("rest")).agg(F.max("rest")).first()[0] or 0
+    bounds = found.where("hash is not null").groupBy("hash").agg(F.sum("over").alias("over"))
+    return hash_filter(bounds.where(F.col("over") + unreported >= support))
 
 
 def _counts(texts: DataFrame, sizes: range, pairs: np.ndarray | None, candidates: np.ndarray) -> DataFrame:
@@ -147,20 +148,29 @@ def _counts(texts: DataFrame, sizes: range, pairs: np.ndarray | None, candidates
                 }
             )
 
-        def often(size: int, hashes: np.ndarray) -> np.ndarray:
-            if size in sizes:
-                return passes(candidates, hashes)
-            return passes(pairs, hashes) if size == sizes[0] - 1 else np.ones(len(hashes), bool)
+        def add(words: list[bytes], lang: str) -> None:
+            hashed = _short(words)
+            alive = hashed != _END_HASH
+            for size in range(1, sizes[-1] + 1):
+                longer = np.zeros(len(words), bool)
+                for starts, hashes in _phrases(hashed, alive, size, lang):
+                    known = candidates if size in sizes else pairs if size == sizes[0] - 1 else None
+                    if known is not None:
+                        found = passes(known, hashes)
+                        starts, hashes = starts[found], hashes[found]
+                    longer[starts] = True
+                    if size in sizes:
+                        _, first, counts = np.unique(hashes, return_index=True, return_counts=True)
+                        for start, n in zip(starts[first].tolist(), counts.tolist()):
+                            seen[lang, b" ".join(words[start : start + size]), size] += n
+                alive = longer
 
         for batch in batches:
             by_lang: dict[str, list[bytes]] = {}
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
                 by_lang.setdefault(lang, []).extend([*piece_words(text), _END])
             for lang, words in by_lang.items():
-                for size, starts, hashes in _phrases(word_hashes(words), sizes, lang, often):
-                    _, first, counts = np.unique(hashes, return_index=True, return_counts=True)
-                    for start, n in zip(starts[first].tolist(), counts.tolist()):
-                        seen[lang, b" ".join(words[start : start + size]), size] += n
+                add(words, lang)
             if len(seen) >= COUNTED_PHRASES:
                 yield settle()
                 seen.clear()
@@ -183,7 +193,8 @@ def frequent_phrases(documents: DataFrame, support: int = 100, longest: int = 5)
     )
     n_words = per_text(lambda: lambda text: len(text.translate(_PIECES).replace(_END, b" ").split()), "long")
     totals = stored(texts.groupBy("lang").agg(F.sum(n_words("text")).alias("total")), "words-by-language")
-    shards = (totals.agg(F.sum("total")).first()[0] or 0) // SHARD_WORDS + 1
+    # Tasks get half a shard, so that none ends with a small rest, whose support would be low.
+    shards = (totals.agg(F.sum("total")).first()[0] or 0) * 2 // SHARD_WORDS + 1
     shared_out = texts.coalesce(shards).join(totals, "lang")
     pairs, found = None, []
     for sizes in (range(1, min(longest, 2) + 1), range(3, longest + 1)):

@@ -49,9 +49,10 @@ def plain_collocations(rows, support: int, longest: int, top: int) -> list[tuple
     return sorted(out)
 
 
-@pytest.mark.parametrize("shard_words", [6_000_000, 3000, 1])
-def test_same_as_counting_all_phrases(spark, data_dir, monkeypatch, shard_words):
+@pytest.mark.parametrize("shard_words,part_words", [(24_000_000, 3_000_000), (5000, 1000), (500, 90)])
+def test_same_as_counting_all_phrases(spark, data_dir, monkeypatch, shard_words, part_words):
     monkeypatch.setattr(collocations, "SHARD_WORDS", shard_words)
+    monkeypatch.setattr(collocations, "PART_WORDS", part_words)
     odd = spark.createDataFrame(ODD, "lang string, text string, hash long")
     stored = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
     for documents, support in ((odd, 3), (stored, 15), (odd.limit(0), 3)):
