@@ -95,7 +95,7 @@ def _suffix_order(symbols: np.ndarray) -> np.ndarray:
     for i in (1, 2, 3):
         key = key * base + padded[i : len(symbols) + i]
     known, count = 4, len(symbols)
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key)
     while True:
         ordered = key[order]
         rank = np.empty(count, np.int64)
@@ -105,7 +105,7 @@ def _suffix_order(symbols: np.ndarray) -> np.ndarray:
         following = np.zeros(count, np.int64)
         following[: count - known] = rank[known:] + 1
         key, known = rank * (count + 1) + following, 2 * known
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
 
 
 def repeated_places(texts: list[bytes], length: int) -> np.ndarray:
@@ -155,17 +155,40 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2] - edges[::2]
 
 
-def _anchor_table(texts: DataFrame, length: int) -> DataFrame:
+def _shared_anchors(texts: DataFrame, length: int) -> np.ndarray:
+    """A filter of the anchors that occur more than once; most don't, and nothing else is kept of them."""
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchors = Anchors(length)
         for batch in batches:
-            for row, text in zip(batch["row"].to_pylist(), batch["text"].to_pylist()):
-                start, count, anchor, around = anchors.of(text).view(np.int64)
-                place = _mixed((start.view(np.uint64) << np.uint64(40)) ^ np.uint64(row)).view(np.int64)
-                columns = [np.full(len(start), row), start, count, anchor, around, place]
-                yield pa.record_batch(columns, ["row", "start", "count", "anchor", "around", "place"])
+            found = [anchors.of(text)[2] for text in batch["text"].to_pylist()]
+            yield pa.record_batch([np.concatenate(found or [np.zeros(0, np.uint64)]).view(np.int64)], ["hash"])
+
+    anchors = texts.select("text").mapInArrow(find, "hash long")
+    return hash_filter(anchors.groupBy("hash").count().where("count > 1"))
+
 
-    return texts.mapInArrow(find, "row long, start long, count long, anchor long, around long, place long")
+def _anchor_table(texts: DataFrame, length: int, shared: np.ndarray) -> DataFrame:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        anchors = Anchors(length)
+        for batch in batches:
+            rows, texts = batch["row"].to_numpy(), batch["text"].to_pylist()
+            found = [anchors.of(text) for text in texts]
+            found = [f[:, passes(shared, f[2])].view(np.int64) for f in found]
+            row = np.repeat(rows, [f.shape[1] for f in found])
+            columns = np.concatenate([np.zeros((4, 0), np.int64), *found], axis=1)
+            yield pa.record_batch([row, *columns], ["row", "start", "count", "anchor", "around"])
+
+    return texts.mapInArrow(find, "row long, start long, count long, anchor long, around long")
+
+
+def _place_hashes(row: np.ndarray, start: np.ndarray) -> np.ndarray:
+    return _mixed((start.astype(np.uint64) << np.uint64(40)) ^ row.astype(np.uint64))
+
+
+def _place_hash(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for row, start in batches:
+        yield pa.array(_place_hashes(row.to_numpy(), start.to_numpy()).view(np.int64))
 
 
 def _examples(texts: DataFrame, length: int, examples: np.ndarray, crowded: np.ndarray) -> DataFrame:
@@ -176,7 +199,7 @@ def _examples(texts: DataFrame, length: int, examples: np.ndarray, crowded: np.n
         for batch in batches:
             for row, text in zip(batch["row"].to_pylist(), batch["text"].to_pylist()):
                 found = anchors.of(text)
-                found = found[:, passes(examples, _mixed((found[0] << np.uint64(40)) ^ np.uint64(row)))]
+                found = found[:, passes(examples, _place_hashes(np.full(found.shape[1], row), found[0]))]
                 if not found.shape[1]:
                     continue
                 many = passes(crowded, found[2])
@@ -245,18 +268,23 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
 
     ``spans`` holds the start and end of every stretch that such strings cover, in order.
     """
-    places = stored(_anchor_table(texts, length), "anchors")
-    kinds = places.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min("place").alias("place"))
+    places = stored(_anchor_table(texts, length, _shared_anchors(texts, length)), "anchors")
+    kinds = places.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min(F.struct("row", "start")).alias("place"))
     kinds = stored(kinds, "surroundings")
-    mixed = stored(kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1"), "mixed-anchors")
-    examples = hash_filter(kinds.join(mixed, "anchor", "left_semi").select(F.col("place").alias("hash")))
+    # Surroundings that stand twice are repeated as a whole; only single ones are compared with the anchor's others.
+    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")
+    mixed = stored(mixed, "mixed-anchors")
+    examples = hash_filter(
+        kinds.join(mixed, "anchor", "left_semi").select(F.arrow_udf(_place_hash, "long")("place.row", "place.start").alias("hash"))
+    )
     crowded = hash_filter(mixed.where(F.col("kinds") > MANY_SURROUNDINGS).select(F.col("anchor").alias("hash")))
     found = stored(_examples(texts, length, examples, crowded), "surrounding-texts")
 
     ordered = _ordered_repeats(found.where("part is not null").drop("hashes"), length)
-    strings = found.where("part is null").select("row", "start", "anchor", F.posexplode("hashes").alias("place", "hash"))
-    twice = strings.groupBy("anchor", "hash").count().where("count > 1")
-    by_hash = strings.join(twice, ["anchor", "hash"], "left_semi").selectExpr("row", "start + place as start", "1L as count")
+    strings = found.where("part is null").select("row", "start", F.posexplode("hashes").alias("place", "hash"))
+    strings = strings.selectExpr("row", "start + place as start", "hash")
+    twice = strings.groupBy("hash").count().where("count > 1").select("hash")
+    by_hash = strings.join(twice, "hash", "left_semi").selectExpr("row", "start", "1L as count")
     whole = places.join(kinds.where("n > 1"), ["anchor", "around"], "left_semi").select("row", "start", "count")
     covered = ordered.union(by_hash).union(whole)
     span = F.array("start", F.col("start") + F.col("count") + (length - 1))
