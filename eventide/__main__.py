@@ -12,14 +12,14 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from eventide.plans import analytics, compaction, ingest, monitoring, rollup_jobs, storage, topics
+from eventide.plans import analytics, behaviour, compaction, ingest, monitoring, rollup_jobs, sales, storage, topics
 from eventide.streaming import pipelines
 from eventide.streaming import rollups as stream_rollups
 
 
 def available_jobs() -> dict:
     jobs = {}
-    for module in (analytics, compaction, ingest, monitoring, rollup_jobs, storage, topics):
+    for module in (analytics, behaviour, compaction, ingest, monitoring, rollup_jobs, sales, storage, topics):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.endswith("_job") and fn.__module__ == module.__name__:
                 jobs[name[: -len("_job")]] = fn

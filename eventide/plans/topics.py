@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -211,6 +211,49 @@ def store_missing_records_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return rows.select(*POSITIONS, "kind", *FLAT_COLUMN_NAMES)
 
 
+def storage_delay(published: DataFrame, stored: DataFrame) -> DataFrame:
+    """Seconds from an event to its storage, per topic and hour of storage: median, 95 % and largest.
+
+    A position stored several times counts at its earliest time; records never
+    stored and positions without a record don't count. Equal delays are counted together
+    before they are put in order, so percentiles are exact without holding every record.
+    """
+    first = stored.groupBy(*POSITIONS).agg(F.min("stored_at").alias("stored_at"))
+    events = published.groupBy(*POSITIONS).agg(F.min("timestamp").alias("happened_at"))
+    delay = F.unix_micros("stored_at") - F.unix_micros("happened_at")
+    delays = first.join(events, POSITIONS).groupBy("topic", F.date_trunc("hour", "stored_at").alias("hour"), delay.alias("delay"))
+    group = Window.partitionBy("topic", "hour")
+    counted = delays.agg(F.count("*").alias("n")).select(
+        "*",
+        F.sum("n").over(group).alias("total"),
+        F.sum("n").over(group.orderBy("delay").rowsBetween(Window.unboundedPreceding, 0)).alias("reached"),
+    )
+    seconds = lambda percent: F.min(F.when(F.col("reached") * 100 >= F.col("total") * percent, F.col("delay"))) / 1e6
+    return counted.groupBy("topic", "hour").agg(
+        F.sum("n").alias("stored"),
+        seconds(50).alias("median_s"),
+        seconds(95).alias("p95_s"),
+        (F.max("delay") / 1e6).alias("max_s"),
+        F.sum(F.when(F.col("delay") > 5_000_000, F.col("n")).otherwise(0)).alias("over_5s"),
+    )
+
+
+def storage_delay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How fresh and how late the consumer has stored the topics' records."""
+    return storage_delay(_topic_records(spark, tables_dir), read_table(spark, tables_dir, "stored_records"))
+
+
+STORAGE_DELAY_SQL = """
+WITH delays AS (
+  SELECT topic, date_trunc('hour', stored_at) AS hour, epoch_us(stored_at) - epoch_us("timestamp") AS delay
+  FROM (SELECT topic, "partition", "offset", min(stored_at) AS stored_at FROM stored_records GROUP BY ALL)
+  JOIN (SELECT topic, "partition", "offset", min("timestamp") AS "timestamp" FROM topic_records GROUP BY ALL)
+  USING (topic, "partition", "offset"))
+SELECT topic, hour, count(*) AS stored, quantile_disc(delay, 0.5) / 1e6 AS median_s, quantile_disc(delay, 0.95) / 1e6 AS p95_s,
+       max(delay) / 1e6 AS max_s, count(*) FILTER (WHERE delay > 5000000) AS over_5s
+FROM delays GROUP BY ALL
+"""
+
 CONSUMER_LAG_SQL = """
 WITH newest AS (SELECT topic, "partition", max("offset") AS newest_stored FROM stored_records GROUP BY ALL)
 SELECT topic, "partition", max("offset") AS newest_published, any_value(newest_stored) AS newest_stored,

@@ -34,7 +34,7 @@ def _norm(value):
         return int(value)
     if isinstance(value, (bytes, bytearray, memoryview)):
         return bytes(value).hex()
-    if isinstance(value, (pd.Timestamp, dt.datetime)):
+    if isinstance(value, (pd.Timestamp, dt.date)):
         return pd.Timestamp(value).tz_localize(None).isoformat() if pd.Timestamp(value).tzinfo else pd.Timestamp(value).isoformat()
     if hasattr(value, "item"):
         return _norm(value.item())

@@ -1,4 +1,4 @@
-"""Session behaviour per product, and the consumer's position, against their reference SQL."""
+"""Session behaviour, daily sales, and the consumer's position and delay, against their reference SQL."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from eventide.plans import behaviour, topics
+from eventide.plans import behaviour, sales, topics
 from tests.helpers import assert_same_rows, duckdb_rows
 
 CASES = [
@@ -14,6 +14,8 @@ CASES = [
     (behaviour.revenue_by_referrer_job, behaviour.REVENUE_BY_REFERRER_SQL),
     (behaviour.products_viewed_together_job, behaviour.PRODUCTS_VIEWED_TOGETHER_SQL),
     (topics.consumer_lag_job, topics.CONSUMER_LAG_SQL),
+    (topics.storage_delay_job, topics.STORAGE_DELAY_SQL),
+    (sales.daily_sales_job, sales.DAILY_SALES_SQL),
 ]
 
 
