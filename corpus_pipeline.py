@@ -45,9 +45,13 @@ def uncontaminated_documents(spark: SparkSession, docs: DataFrame, tables_dir: s
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources have their target weights; ``copy`` counts from 1."""
+    """Repeat or leave out documents so that sources have their target weights.
+
+    ``copy`` counts from 1 and replaces a column of that name.
+    """
     mixed = mixing.mix_sources(docs).where("copies > 0")
-    return mixed.select("doc", F.explode(F.expr("sequence(1L, copies)")).alias("copy")).select("doc.*", "copy")
+    repeated = mixed.select("doc", F.explode(F.expr("sequence(1L, copies)")).alias("copy"))
+    return repeated.select(*[F.col("doc").getField(c).alias(c) for c in docs.columns if c.lower() != "copy"], "copy")
 
 
 STAGES = [
