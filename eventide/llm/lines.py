@@ -3,9 +3,13 @@
 Lines are normalised to their lower-cased words. Equal ones are one line;
 different ones are linked if their edit similarity is high enough. To meet for
 that, they must share one of eight keys, each a pair of adjacent words drawn from
-the line by hash (MinHash), and be close in length and SimHash fingerprint. Long
-words are drawn more often, as they are rarer and weigh more in edits. Of each
-connected group the first occurrence stays.
+the line by hash (MinHash), and be close in length and SimHash fingerprint; lines
+that share a single key must be closer. Long words are drawn more often, as they
+are rarer and weigh more in edits. Of each connected group the first occurrence stays.
+
+Only keys that several lines have are sorted by key, and only lines to compare
+and texts to change leave the tasks that read them: filters of fixed size tell
+which. The joins that follow are exact, so what a filter lets through only costs time.
 """
 
 from __future__ import annotations
@@ -21,12 +25,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.components import connected_groups
+from eventide.llm.filters import hash_filter, passes
 from eventide.llm.text import alphanumeric_words, per_text, stored, word_hashes
 
 # Differing bits of fingerprints up to which lines are compared by edits. Lines
 # with a fifth of their words replaced differ in 9 bits on average, and 1 % of them in more than 17.
 MAX_BITS = 18
 
+# The same for lines that share only one key. Unrelated lines differ in 32 bits on average, and one pair in 30 million in so few.
+MAX_BITS_ONE_KEY = 11
+
 # Keys of a line, and the power of a word pair's length by which it is drawn more often.
 KEYS = 8
 LENGTH_POWER = 3
@@ -42,25 +50,42 @@ ROWS_AT_ONCE = 50_000
 
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
+# The lowest bit of each byte of a 64-bit number.
+_LOW_BITS = 0x0101010101010101
+
 
 def line_fingerprints(text: Column, min_words: int) -> Column:
-    """Each line of at least ``min_words`` words: ``place`` (from 0), exact hash ``line``, SimHash ``bits``, ``size`` in characters, ``keys``."""
+    """Each different line with a word, where it first stands: ``place`` (from 0), exact hash ``line``, SimHash ``bits``, ``size`` in characters, ``keys``.
+
+    Lines of fewer than ``min_words`` words have no keys.
+    """
+    return _read_lines(text, min_words)["found"]
+
+
+def _read_lines(text: Column, min_words: int) -> Column:
+    """``found``, the ``line_fingerprints`` of a text, and ``repeats``, the places of lines equal to an earlier one in it."""
+    fingerprints = "place: int, line: long, bits: long, size: long, keys: array<long>"
 
     def prepare():
-        def one(text: bytes) -> list[tuple[int, int, int, int, list[int]]]:
+        def one(text: bytes) -> dict[str, list]:
             places, exact, sizes, bits, keys, words, starts = [], [], [], [], [], [], []
+            seen, repeats = set(), []
 
             def count():
                 hashes = word_hashes(words)
                 bits.extend(majority_bits_of_runs(hashes, starts))
-                keys.extend(drawn_pairs_of_runs(words, hashes, starts))
+                long_enough = np.diff(starts, append=len(words)) >= min_words
+                keys.extend(k if kept else [] for k, kept in zip(drawn_pairs_of_runs(words, hashes, starts), long_enough))
                 words.clear()
                 starts.clear()
 
             for place, line in enumerate(text.split(b"\n")):
                 found = alphanumeric_words(line)
-                if len(found) >= max(1, min_words):
-                    joined = b" ".join(found)
+                joined = b" ".join(found)
+                if joined in seen:
+                    repeats.append(place)
+                elif found:
+                    seen.add(joined)
                     places.append(place)
                     exact.append(xxhash.xxh64_intdigest(joined))
                     sizes.append(len(joined.translate(None, _CONTINUATION_BYTES)))
@@ -70,11 +95,12 @@ def line_fingerprints(text: Column, min_words: int) -> Column:
                         count()
             if words:
                 count()
-            return list(zip(places, np.array(exact, np.uint64).view(np.int64).tolist(), bits, sizes, keys))
+            exact = np.array(exact, np.uint64).view(np.int64).tolist()
+            return {"found": list(zip(places, exact, bits, sizes, keys)), "repeats": repeats}
 
         return one
 
-    return per_text(prepare, "array<struct<place: int, line: long, bits: long, size: long, keys: array<long>>>")(text)
+    return per_text(prepare, f"found: array<struct<{fingerprints}>>, repeats: array<int>")(text)
 
 
 def drawn_pairs_of_runs(words: list[bytes], hashes: np.ndarray, starts: list[int]) -> list[list[int]]:
@@ -98,22 +124,63 @@ def drawn_pairs_of_runs(words: list[bytes], hashes: np.ndarray, starts: list[int
 
 def majority_bits_of_runs(hashes: np.ndarray, starts: list[int]) -> list[int]:
     """``majority_bits`` of each run of ``hashes`` that begins at one of ``starts`` and ends before the next."""
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    ones = np.add.reduceat(bits, starts, axis=0, dtype=np.uint32)
+    # Every eighth bit of a hash adds to a byte of its own. Parts of 255 words can't overflow one.
+    parts = np.union1d(starts, np.arange(0, len(hashes), 255))
+    ones = np.stack([np.add.reduceat(hashes >> np.uint64(k) & np.uint64(_LOW_BITS), parts).view(np.uint8) for k in range(8)], axis=1)
+    ones = np.add.reduceat(ones.reshape(-1, 64), np.searchsorted(parts, starts), axis=0, dtype=np.uint32)
     sizes = np.diff(starts, append=len(hashes))
     return np.packbits(2 * ones > sizes[:, None], axis=1, bitorder="little").view(np.int64)[:, 0].tolist()
 
 
+def _equal_bytes(unequal: str) -> str:
+    """SQL for how many of the eight bytes of ``unequal``, the XOR of two numbers, are zero."""
+    for shift in (4, 2, 1):
+        unequal = f"({unequal} | shiftrightunsigned({unequal}, {shift}))"
+    return f"(8 - bit_count({unequal} & {_LOW_BITS}L))"
+
+
+def _in_filter(hashes: DataFrame) -> Callable[..., Column]:
+    """A function from a column of hashes to whether each may be in ``hash`` of ``hashes``."""
+    bits = hash_filter(hashes)
+
+    def apply(column: pa.Array) -> pa.Array:
+        return pa.array(passes(bits, column.to_numpy(zero_copy_only=False).view(np.uint64)))
+
+    return F.arrow_udf(apply, "boolean")
+
+
+def _shared_keys(lines: DataFrame) -> Column:
+    """The column ``keys`` without most of the keys that a single one of ``lines`` has."""
+
+    def part(key: Column) -> Column:
+        return (key % 2**31).cast("int")
+
+    parts = lines.select(F.explode(F.array_distinct("keys")).alias("key")).select(part(F.col("key")).alias("part"))
+    shared = parts.groupBy("part").agg(F.count("*").alias("n")).where("n > 1")
+    bits = hash_filter(shared.select(F.xxhash64("part").alias("hash")))
+
+    def apply(keys: pa.Array, hashes: pa.Array) -> pa.Array:
+        chosen = passes(bits, hashes.flatten().to_numpy(zero_copy_only=False).view(np.uint64))
+        ends = np.cumsum(keys.value_lengths().fill_null(0).to_numpy())
+        offsets = np.concatenate([[0], np.cumsum(chosen)])[np.concatenate([[0], ends])]
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), keys.flatten().filter(pa.array(chosen)))
+
+    return F.arrow_udf(apply, "array<long>")("keys", F.transform("keys", lambda key: F.xxhash64(part(key))))
+
+
 def _sharing_keys(lines: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """Rows of distinct lines (``line``, ``bits``, ``size``, ``keys``, ``times``) for each ``key`` where others may be close.
 
-    ``usual`` is the most frequent line with this key and ``before`` a
+    ``marks`` holds a byte of each key of the line, ``usual`` is the most frequent line with this key and ``before`` a
     close one just before it in order of frequency; null if there is none.
     """
-    sent = lines.select(F.explode(F.array_distinct("keys")).alias("key"), "bits", "line", "size", "times")
+    marks = F.expr("aggregate(keys, 0L, (all, key) -> shiftleft(all, 8) | (key & 255))").alias("marks")
+    sent = lines.where("size(keys) > 0").select(_shared_keys(lines).alias("keys"), marks, "bits", "line", "size", "times")
+    sent = sent.select(F.explode(F.array_distinct("keys")).alias("key"), "bits", "line", "size", "marks", "times")
     dealt = sent.repartition("key").sortWithinPartitions("key", F.desc("times"), "bits", "line")
-    return dealt.select("key", "bits", "line", "size").mapInArrow(
-        partial(_with_close_ones, min_similarity=min_similarity), "key long, bits long, line long, size long, usual long, before long"
+    return dealt.select("key", "bits", "line", "size", "marks").mapInArrow(
+        partial(_with_close_ones, min_similarity=min_similarity),
+        "key long, bits long, line long, size long, marks long, usual long, before long",
     )
 
 
@@ -123,15 +190,19 @@ def _with_close_ones(batches: Iterator[pa.RecordBatch], min_similarity: float =
     Rows come sorted by key. Each is compared with its ``NEIGHBOURS`` on both
     sides; where a key has rows beyond them, it stays for the join to decide.
     """
-    names = ["key", "bits", "line", "size", "usual", "before"]
+    names = ["key", "bits", "line", "size", "marks", "usual", "before"]
     reach = NEIGHBOURS + 1
 
     def near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        bits = np.bitwise_count((a[0] ^ b[0]).view(np.uint64)) <= MAX_BITS
+        unequal = (a[3] ^ b[3]).view(np.uint64)
+        for shift in (4, 2, 1):
+            unequal = unequal | unequal >> np.uint64(shift)
+        one_key = np.bitwise_count(unequal & np.uint64(_LOW_BITS)) > KEYS - 2
+        bits = np.bitwise_count((a[0] ^ b[0]).view(np.uint64)) <= np.where(one_key, min(MAX_BITS, MAX_BITS_ONE_KEY), MAX_BITS)
         return bits & (np.minimum(a[2], b[2]) >= min_similarity * np.maximum(a[2], b[2]) - 1e-9)
 
-    # Columns are key, bits, line and size, and the last three again for the first row of the key.
-    rows, decided = np.empty((7, 0), np.int64), 0
+    # Columns are key, bits, line, size and marks, and the last four again for the first row of the key.
+    rows, decided = np.empty((9, 0), np.int64), 0
     for new in _larger(batches):
         rows = np.concatenate([rows, new if new is not None else rows[:, :0]], axis=1)
         key, line = rows[0], rows[2]
@@ -139,22 +210,22 @@ def _with_close_ones(batches: Iterator[pa.RecordBatch], min_similarity: float =
             continue
         # The first row of each key, which may have come long before these.
         first = np.maximum.accumulate(np.where(np.diff(key, prepend=~key[0]) != 0, np.arange(len(key)), 0))
-        rows[4:] = rows[4:, first]
+        rows[5:] = rows[5:, first]
         before, stays = line.copy(), np.zeros(len(key), bool)
         for step in range(reach, 0, -1):
             close = key[step:] == key[:-step]
             if step < reach:
-                close &= near(rows[1:4, step:], rows[1:4, :-step])
+                close &= near(rows[1:5, step:], rows[1:5, :-step])
                 before[step:][close] = line[:-step][close]
             stays[step:] |= close
             stays[:-step] |= close
         end = len(key) if new is None else max(decided, len(key) - reach)
         chosen = np.flatnonzero(stays[decided:end]) + decided
-        usual_close = near(rows[1:4], rows[4:]) & (rows[5] != line)
+        usual_close = near(rows[1:5], rows[5:]) & (rows[6] != line)
         yield pa.RecordBatch.from_arrays(
             [
-                *(pa.array(column[chosen]) for column in rows[:4]),
-                pa.array(rows[5][chosen], mask=~usual_close[chosen]),
+                *(pa.array(column[chosen]) for column in rows[:5]),
+                pa.array(rows[6][chosen], mask=~usual_close[chosen]),
                 pa.array(before[chosen], mask=(before == line)[chosen]),
             ],
             names,
@@ -163,7 +234,7 @@ def _with_close_ones(batches: Iterator[pa.RecordBatch], min_similarity: float =
 
 
 def _larger(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray | None]:
-    """Columns ``key``, ``bits``, ``line`` and ``size``, and the last three again, of some ``ROWS_AT_ONCE`` rows; then None."""
+    """Columns ``key``, ``bits``, ``line``, ``size`` and ``marks``, and the last four again, of some ``ROWS_AT_ONCE`` rows; then None."""
     held, size = [], 0
     for batch in batches:
         columns = [column.to_numpy() for column in batch.columns]
@@ -186,24 +257,36 @@ def _first_pairs(sent: DataFrame) -> DataFrame:
 def _pairs_between_groups(sent: DataFrame, groups: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """All pairs ``a``, ``b`` of close lines that share a key and that ``groups`` (``node``, ``root``) doesn't join, each once."""
     sent = sent.join(groups, F.col("line") == F.col("node"), "left")
-    sent = sent.select("line", "bits", "size", "key", F.coalesce("root", "line").alias("root"))
+    sent = sent.select("line", "bits", "size", "marks", "key", F.coalesce("root", "line").alias("root"))
     a, b = sent.alias("a"), sent.alias("b")
     meet = (F.col("a.key") == F.col("b.key")) & (F.col("a.line") < F.col("b.line")) & (F.col("a.root") != F.col("b.root"))
     sizes = F.least("a.size", "b.size") >= min_similarity * F.greatest("a.size", "b.size") - 1e-9
-    near = (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= MAX_BITS) & sizes
+    one_key = F.expr(f"{_equal_bytes('(a.marks ^ b.marks)')} < 2")
+    allowed = F.when(one_key, min(MAX_BITS, MAX_BITS_ONE_KEY)).otherwise(MAX_BITS)
+    near = (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= allowed) & sizes
     return a.join(b, meet & near).select(F.col("a.line").alias("a"), F.col("b.line").alias("b")).distinct()
 
 
-def _normalised(line: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(line), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "))
-
-
 def _alike(pairs: DataFrame, lines: DataFrame, read: DataFrame, min_similarity: float) -> DataFrame:
     """The ``pairs`` of lines whose edit similarity is high enough, by the texts of their first occurrences."""
     members = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    members = stored(lines.join(members, "line").select("line", "first.*"), "lines-to-compare")
-    line_words = _normalised(F.get(F.split("text", "\n"), F.col("place"))).alias("words")
-    words = stored(read.select("row", "text").join(members, "row").select("line", line_words), "words-to-compare")
+    members = stored(lines.join(members, "line").select("line", "row", "place"), "lines-to-compare")
+    bits = hash_filter(members.select(F.xxhash64("row", "place").alias("hash")))
+
+    def standing_at(texts: pa.Array, places: pa.Array, hashes: pa.Array) -> pa.Array:
+        chosen = passes(bits, hashes.flatten().to_numpy(zero_copy_only=False).view(np.uint64))
+        ends = np.cumsum(places.value_lengths().fill_null(0).to_numpy())
+        places, found = places.flatten().to_numpy(), []
+        for text, start, end in zip(texts, [0, *ends], ends):
+            at = places[start:end][chosen[start:end]].tolist()
+            split = text.as_py().split("\n") if at else []
+            found.append([{"place": p, "words": b" ".join(alphanumeric_words(split[p].encode())).decode()} for p in at])
+        return pa.array(found, pa.list_(pa.struct({"place": pa.int32(), "words": pa.string()})))
+
+    hashes = F.transform("found.place", lambda place: F.xxhash64("row", place))
+    picked = F.arrow_udf(standing_at, "array<struct<place: int, words: string>>")("text", "found.place", hashes)
+    words = read.select("row", F.explode(picked).alias("at")).select("row", "at.*")
+    words = stored(words.join(members, ["row", "place"]).select("line", "words"), "words-to-compare")
     compared = pairs.join(words.toDF("a", "a_words"), "a").join(words.toDF("b", "b_words"), "b")
     alike = compared.where(_edit_similar(min_similarity)("a_words", "b_words"))
     return stored(alike.select("a", "b"), "alike-lines")
@@ -259,35 +342,48 @@ def edits_within(a: str, b: str, allowed: int) -> bool:
     return len(b) + more.bit_count() - less.bit_count() <= allowed
 
 
+def _without_places(texts: pa.Array, removed: pa.Array) -> pa.Array:
+    """Each text without its lines at the ``removed`` places."""
+    kept = []
+    for text, places in zip(texts.to_pylist(), removed.to_pylist()):
+        places = set(places)
+        kept.append("\n".join(line for i, line in enumerate(text.split("\n")) if i not in places))
+    return pa.array(kept, pa.string())
+
+
 def drop_repeated_lines(
     documents: DataFrame, keep: list[str] | None = None, min_words: int = 5, min_similarity: float = 0.8
 ) -> DataFrame:
     """Remove all but the first occurrence of repeated lines from ``text``.
 
-    Occurrences are in the order of rows and lines. Lines of fewer than
-    ``min_words`` words recur by chance and always stay. Edit similarity is one
+    Occurrences are in the order of rows and lines. Exact repeats (of the
+    normalised line) go whatever their length; lines without a word always stay.
+    Lines of at least ``min_words`` words are also compared with different ones. Edit similarity is one
     less the edit distance of two normalised lines over the longer length. Of
     lines that are similar enough, one or two in a hundred are not found, as they share no key.
 
     Returns ``doc`` (a struct of the columns ``keep``, default all), ``text``
     without the repeats, and the numbers of ``lines`` and of ``removed_lines``.
     Null texts stay null and empty ones empty; a repeated row loses all lines
-    that count; no rows give none.
+    that have a word; no rows give none.
     """
     read = documents.select(
         F.monotonically_increasing_id().alias("row"),
         F.struct(*(keep or documents.columns)).alias("doc"),
         "text",
-        line_fingerprints(F.col("text"), min_words).alias("found"),
+        _read_lines(F.col("text"), min_words).alias("read"),
     )
-    read = stored(read, "fingerprinted-lines")
+    read = stored(read.select("row", "doc", "text", "read.*"), "fingerprinted-lines")
     found = read.select("row", F.explode("found").alias("at")).select("row", "at.*")
-    lines = found.groupBy("line").agg(
-        *(F.min(name).alias(name) for name in ("bits", "size", "keys")),
-        F.min(F.struct("row", "place")).alias("first"),
+    # Keys travel as columns of their own, which a hash aggregate can hold.
+    keys = [f"key_{k}" for k in range(KEYS)]
+    lines = found.select("*", *(F.get("keys", F.lit(k)).alias(name) for k, name in enumerate(keys))).groupBy("line").agg(
+        *(F.min(name).alias(name) for name in ("bits", "size", *keys)),
+        F.min("row").alias("row"),
+        F.min_by("place", "row").alias("place"),
         F.count("*").alias("times"),
     )
-    lines = stored(lines, "distinct-lines")
+    lines = stored(lines.select("line", "bits", "size", F.array_compact(F.array(*keys)).alias("keys"), "row", "place", "times"), "distinct-lines")
 
     sent = stored(_sharing_keys(lines, min_similarity), "lines-sharing-keys")
     # A few pairs per line join most of what belongs together; all other close pairs between groups follow.
@@ -296,19 +392,26 @@ def drop_repeated_lines(
     between = stored(_pairs_between_groups(sent, formed, min_similarity), "pairs-between-groups")
     linked = formed.select("node", "root").union(_alike(between, lines, read, min_similarity)).toDF("a", "b")
     groups = connected_groups(linked).withColumnRenamed("node", "line")
-    grouped = lines.join(groups, "line")
+    first = F.struct("row", "place")
+    grouped = lines.join(groups, "line").select("line", "root", first.alias("first"))
     firsts = grouped.groupBy("root").agg(F.min("first").alias("kept"))
-    grouped = grouped.join(firsts, "root").select("line", "kept")
-    repeated = stored(
-        grouped.union(lines.where("times > 1").join(grouped, "line", "left_anti").select("line", F.col("first").alias("kept"))), "repeated-lines"
-    )
-    removed = (
-        found.join(repeated, "line").where("struct(row, place) <> kept").groupBy("row").agg(F.collect_set("place").alias("removed"))
-    )
-    kept_lines = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("removed", i))
-    return read.join(stored(removed, "removed-lines"), "row", "left").select(
-        "doc",
-        F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept_lines, "\n")).alias("text"),
-        F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("lines"),
-        F.coalesce(F.size("removed"), F.lit(0)).alias("removed_lines"),
-    )
+    grouped = stored(grouped.join(firsts, "root").select("line", "kept"), "grouped-lines")
+    copied = lines.where("times > 1").join(grouped, "line", "left_anti").select("line", first.alias("kept"))
+    repeated = stored(grouped.union(copied), "repeated-lines")
+
+    may_repeat = _in_filter(repeated.select(F.col("line").alias("hash")))
+    removed = found.select("row", "place", "line").where(may_repeat("line")).join(repeated, "line").where("struct(row, place) <> kept")
+    removed = stored(removed.groupBy("row").agg(F.collect_list("place").alias("removed")), "removed-lines")
+    return _with_lines_removed(read, removed)
+
+
+def _with_lines_removed(read: DataFrame, removed: DataFrame) -> DataFrame:
+    """The texts of ``read`` without the lines that they ``repeat`` themselves and those at the places ``removed`` (by ``row``)."""
+    may_change = _in_filter(removed.select(F.xxhash64("row").alias("hash")))
+    read = read.select("row", "doc", "text", "repeats", may_change(F.xxhash64("row")).alias("elsewhere"))
+    lines = F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("lines")
+    same = read.where("not elsewhere and size(repeats) = 0").select("doc", "text", lines, F.lit(0).alias("removed_lines"))
+    changed = read.where("elsewhere or size(repeats) > 0").join(removed, "row", "left")
+    changed = changed.where("text is not null").withColumn("removed", F.concat("repeats", F.coalesce("removed", F.array().cast("array<int>"))))
+    new_text = F.arrow_udf(_without_places, "string")("text", "removed").alias("text")
+    return same.union(changed.select("doc", new_text, lines, F.size("removed").alias("removed_lines")))

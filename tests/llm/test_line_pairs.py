@@ -33,19 +33,22 @@ def test_edits_within_is_exact():
 def test_only_rows_without_a_close_one_are_left_out(monkeypatch, rows_at_once):
     monkeypatch.setattr(lines, "ROWS_AT_ONCE", rows_at_once)
     monkeypatch.setattr(lines, "MAX_BITS", 3)
+    monkeypatch.setattr(lines, "MAX_BITS_ONE_KEY", 1)
     draw = random.Random(rows_at_once)
     sizes = [1, 2, 3, lines.NEIGHBOURS, lines.NEIGHBOURS + 1, lines.NEIGHBOURS + 2, 60] * 4
     rows = [(key, draw.getrandbits(7) - 64) for key, size in enumerate(sizes) for _ in range(size)]
     rows = [(key, bits, line) for line, (key, bits) in enumerate(rows)]
     length = [draw.choice([70, 80, 100]) for _ in rows]
-    columns = zip(["key", "bits", "line", "size"], [*zip(*rows), length])
+    marks = [draw.choice([0, 0x0101010101010100, 0x0101010101010101]) for _ in rows]  # each two share eight keys, seven, one or none
+    columns = zip(["key", "bits", "line", "size", "marks"], [*zip(*rows), length, marks])
     table = pa.table({name: pa.array(column, pa.int64()) for name, column in columns})
     batches = table.to_batches(max_chunksize=5)
     found = [row for batch in lines._with_close_ones(iter(batches)) for row in batch.to_pylist()]
 
     def close(a, b):
         (_, bits, line), (_, its, other) = rows[a], rows[b]
-        return ((bits ^ its) & (1 << 64) - 1).bit_count() <= 3 and {length[line], length[other]} != {70, 100}
+        shared = sum(x == y for x, y in zip(marks[line].to_bytes(8), marks[other].to_bytes(8)))
+        return ((bits ^ its) & (1 << 64) - 1).bit_count() <= (3 if shared > 1 else 1) and {length[line], length[other]} != {70, 100}
 
     having_close = {l for k, _, l in rows if any(k == key and l != other and close(l, other) for key, _, other in rows)}
     kept = [row["line"] for row in found]
