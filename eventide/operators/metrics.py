@@ -40,21 +40,26 @@ def _ceil_index(micros: Column, origin_us: int, step_us: int) -> Column:
     return (-F.floor(-delta / F.lit(step_us))).cast("long")
 
 
-def _grid_samples(sparse: DataFrame, labels, measures: dict[str, str], end_k: int) -> DataFrame:
-    """Expand sparse increments into cumulative values at every grid instant.
+def _grid_runs(sparse: DataFrame, labels, measures: dict[str, str], end_k: int) -> DataFrame:
+    """Cumulative values of sparse increments, each with the grid instants ``k`` to ``until`` at which it holds.
 
     ``sparse`` holds ``labels``, ``k`` (grid index) and increment columns.
-    Each running total is repeated on the instants up to the next increment
-    (or ``end_k``), so no dense grid has to be joined in.
+    Each running total holds up to the next increment (or ``end_k``), so no
+    dense grid has to be joined in.
     """
     w = Window.partitionBy(*labels).orderBy("k")
-    running = sparse.select(
+    return sparse.select(
         *labels,
         "k",
         F.coalesce(F.lead("k").over(w) - 1, F.lit(end_k)).alias("until"),
         *[F.sum(src).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias(dst) for dst, src in measures.items()],
     )
-    return running.select(*labels, F.explode(F.sequence("k", "until")).alias("k"), *measures)
+
+
+def _grid_samples(sparse: DataFrame, labels, measures: dict[str, str], end_k: int) -> DataFrame:
+    """Expand sparse increments into cumulative values at every grid instant."""
+    runs = _grid_runs(sparse, labels, measures, end_k)
+    return runs.select(*labels, F.explode(F.sequence("k", "until")).alias("k"), *measures)
 
 
 def request_increments(
@@ -89,20 +94,20 @@ def counts_from_increments(
 
 
 def request_count_samples(
-    requests: DataFrame, *, origin, end, step_s: int = DEFAULT_STEP_S, labels=SERIES_LABELS
+    requests: DataFrame, *, origin, end, step_s: int = DEFAULT_STEP_S, labels=SERIES_LABELS, runs: bool = False
 ) -> DataFrame:
     """Cumulative request count per series at each instant ``origin + k*step``.
 
     A series starts at the first instant at or after its earliest request and
     runs through ``end``; ``value`` counts its requests with ``ts <= instant``.
+    With ``runs``, instants in a row with equal values are one row, from ``ts`` through ``until``.
     """
     origin_dt, step_us = to_datetime(origin), step_s * 1_000_000
     end_k = (_micros(end) - _micros(origin_dt)) // step_us
     sparse = request_increments(requests, origin=origin, end=end, step_s=step_s, labels=labels)
-    grid = _grid_samples(sparse, labels, {"value": "n"}, end_k)
-    return grid.select(
-        *labels, grid_instant(F.col("k"), origin_dt, step_s).alias("ts"), F.col("value").cast("double").alias("value")
-    )
+    grid = (_grid_runs if runs else _grid_samples)(sparse, labels, {"value": "n"}, end_k)
+    instants = [grid_instant(F.col(k), origin_dt, step_s).alias(name) for k, name in (("k", "ts"), ("until", "until")) if k in grid.columns]
+    return grid.select(*labels, *instants, F.col("value").cast("double").alias("value"))
 
 
 def latency_increments(
@@ -235,45 +240,51 @@ def grid_counter_rate(
 
     Counters built by :func:`request_count_samples` have one sample per
     instant from their first through the end, so the samples in
-    ``(t - range, t]`` are exactly the last ``range / step`` rows of the
+    ``(t - range, t]`` are exactly the last ``range / step`` of the
     series: a sliding window replaces sending each sample to every instant.
     Rates are given at the sample instants; resets are handled as in
     :func:`counter_rate`.
+
+    A row may stand for a run of equal samples, from ``ts`` through ``until``. Once
+    a value has filled the range its rate stays the same, so the rest of a run is
+    one row in the window too, and series are put in order before they are spread over the grid.
     """
-    rows = range_s // step_s
-    w = Window.partitionBy(*labels).orderBy("ts")
+    rows, step_us = range_s // step_s, step_s * 1_000_000
+    if "until" in counters.columns:
+        us, until = F.unix_micros("ts"), F.unix_micros("until")
+        starts = F.sequence(us, F.least(until, us + (rows - 1) * step_us), F.lit(step_us))
+        samples = counters.select(*labels, "value", until.alias("until_us"), F.posexplode(starts).alias("place", "us"))
+        last_us = F.when(F.col("place") == rows - 1, F.col("until_us")).otherwise(F.col("us"))
+        samples = samples.select(*labels, "us", "value", last_us.alias("until_us"))
+    else:
+        samples = counters.select(*labels, F.unix_micros("ts").alias("us"), "value", F.unix_micros("ts").alias("until_us"))
+    w = Window.partitionBy(*labels).orderBy("us")
     frame = w.rowsBetween(-(rows - 1), 0)
-    us = F.unix_micros("ts")
     previous = F.lag("value").over(w)
-    with_reset = counters.select(
-        *labels,
-        "ts",
-        "value",
-        us.alias("us"),
-        F.when(previous > F.col("value"), previous).otherwise(F.lit(0.0)).alias("reset"),
+    with_reset = samples.select(
+        "*", F.when(previous > F.col("value"), previous).otherwise(F.lit(0.0)).alias("reset")
     )
     framed = with_reset.select(
         *labels,
-        "ts",
+        "us",
+        "until_us",
         F.count(F.lit(1)).over(frame).alias("n"),
-        F.first("us").over(frame).alias("first_us"),
-        F.col("us").alias("last_us"),
         F.first("value").over(frame).alias("first"),
         F.col("value").alias("last"),
         F.sum("reset").over(w.rowsBetween(-(rows - 2), 0)).alias("resets"),
     )
-    t_s = F.col("last_us") / F.lit(1e6)
-    first_s, last_s = F.col("first_us") / F.lit(1e6), F.col("last_us") / F.lit(1e6)
+    t_s = F.col("us") / F.lit(1e6)
+    first_s = (F.col("us") - (F.col("n") - 1) * step_us) / F.lit(1e6)
     inc = F.col("last") - F.col("first") + F.col("resets")
-    span = last_s - first_s
+    span = t_s - first_s
     avg = span / (F.col("n") - 1)
     head = first_s - (t_s - F.lit(float(range_s)))
-    tail = t_s - last_s
     head = F.when(head >= avg * 1.1, avg / 2).otherwise(head)
-    tail = F.when(tail >= avg * 1.1, avg / 2).otherwise(tail)
     head = F.when(inc > 0, F.least(head, span * F.col("first") / inc)).otherwise(head)
-    rate = inc * (span + head + tail) / span / F.lit(float(range_s))
-    return framed.where(F.col("n") >= 2).select(*labels, "ts", rate.alias("rate"))
+    rate = inc * (span + head) / span / F.lit(float(range_s))
+    rated = framed.where(F.col("n") >= 2).select(*labels, "us", "until_us", rate.alias("rate"))
+    instants = F.explode(F.sequence("us", "until_us", F.lit(step_us))).alias("us")
+    return rated.select(*labels, instants, "rate").select(*labels, F.timestamp_micros("us").alias("ts"), "rate")
 
 
 def histogram_quantile(bucket_rates: DataFrame, *, by, q: float = 0.95) -> DataFrame:

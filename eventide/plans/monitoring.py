@@ -146,8 +146,9 @@ def request_log_dashboard_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
     The counters have a sample at every instant, so the rate uses a sliding
     window over the last four samples; no extra shuffle follows the counters.
+    Runs of equal samples stay one row until they have their rate.
     """
-    counters = metrics.request_count_samples(_requests(spark, tables_dir), origin=SPAN_START, end=SPAN_END)
+    counters = metrics.request_count_samples(_requests(spark, tables_dir), origin=SPAN_START, end=SPAN_END, runs=True)
     return metrics.grid_counter_rate(counters, labels=metrics.SERIES_LABELS, range_s=60)
 
 

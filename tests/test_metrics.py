@@ -108,3 +108,15 @@ def test_grid_rate_equals_general_rate(spark):
     assert g.keys() == h.keys()
     for key in g:
         assert h[key] == pytest.approx(g[key], rel=1e-9, abs=1e-12)
+
+
+def test_rates_of_runs_equal_those_of_all_samples(spark):
+    end = ts("2024-01-30 03:00:00")
+    times = ["00:00:01", "00:00:02", "00:00:31", "00:01:01", "00:01:50", "00:02:05", "00:40:00", "02:59:50", "03:00:00"]
+    rows = [(series, "i", "/", "GET", 200, ts(f"2024-01-30 {t}")) for series, first in (("a", 0), ("b", 3), ("c", 8)) for t in times[first:]]
+    log = spark.createDataFrame(rows, "job string, instance string, endpoint string, method string, status int, ts timestamp")
+    samples = metrics.request_count_samples(log, origin=ORIGIN, end=end)
+    runs = metrics.request_count_samples(log, origin=ORIGIN, end=end, runs=True)
+    assert runs.count() == 13 and samples.count() == 720 + 716 + 1
+    rates = [metrics.grid_counter_rate(df, labels=metrics.SERIES_LABELS).collect() for df in (samples, runs)]
+    assert sorted(rates[0]) == sorted(rates[1]) and len(rates[0]) == samples.count() - 3
