@@ -90,12 +90,17 @@ def every_instant(panel: DataFrame, increments: DataFrame, *, end_k: int) -> Dat
     """The newest ``seconds`` at every instant from each endpoint's second sample on, null without requests in range.
 
     ``panel`` may hold several versions of an instant; the highest ``batch_id`` counts.
+    Only instants in the panel are put in order; those between them follow from their neighbours.
     """
-    started = increments.groupBy(*PANEL_KEYS).agg((F.min("k") + 1).alias("first")).where(F.col("first") <= end_k)
-    empty = started.select(*PANEL_KEYS, F.explode(F.sequence("first", F.lit(end_k))).alias("k"))
-    versions = empty.withColumns({"seconds": F.lit(None).cast("double"), "batch_id": F.lit(-1).cast("long")})
-    versions = versions.unionByName(panel.select(*PANEL_KEYS, "k", "seconds", "batch_id"))
-    newest = versions.groupBy(*PANEL_KEYS, "k").agg(
-        F.max(F.struct("batch_id", "seconds"))["seconds"].alias("seconds"), F.min("batch_id").alias("oldest")
-    )
-    return newest.where("oldest = -1").drop("oldest")
+    keys = list(PANEL_KEYS)
+    started = increments.groupBy(*keys).agg((F.min("k") + 1).alias("k")).where(F.col("k") <= end_k)
+    started = started.withColumns({"seconds": F.lit(None).cast("double"), "batch_id": F.lit(-1).cast("long")})
+    versions = started.select(*keys, "k", "seconds", "batch_id").unionByName(panel.select(*keys, "k", "seconds", "batch_id"))
+    newest = versions.groupBy(*keys, "k").agg(F.max_by("seconds", "batch_id").alias("seconds"), F.min("batch_id").alias("oldest"))
+
+    endpoint = Window.partitionBy(*keys).orderBy("k")
+    following = F.coalesce(F.lead("k").over(endpoint), F.lit(end_k + 1))
+    begun = F.min("oldest").over(endpoint.rowsBetween(Window.unboundedPreceding, 0)) == -1
+    runs = newest.select(*keys, "k", "seconds", (following - 1).alias("until"), begun.alias("begun")).where("begun")
+    instants = runs.select(*keys, "seconds", F.posexplode(F.sequence("k", "until")).alias("place", "k"))
+    return instants.select(*keys, "k", F.when(F.col("place") == 0, F.col("seconds")).alias("seconds"))

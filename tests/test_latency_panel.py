@@ -62,3 +62,15 @@ def test_a_sum_just_below_the_rank_reaches_it(spark):
     groups = spark.createDataFrame([(1, sums)], "g int, b array<struct<le: double, rate: double>>")
     assert metrics.quantile_of_sums(groups, q=0.95, tolerance=1e-9).first().seconds == pytest.approx(1.0)
     assert metrics.quantile_of_sums(groups, q=0.95).first().seconds == 2.0
+
+
+def test_instants_without_requests_are_added_last(spark, capsys):
+    panel = "job string, endpoint string, k long, seconds double, batch_id long"
+    panel = spark.createDataFrame([("api", "/x", 3, 0.5, 0), ("api", "/x", 4, 0.1, 0), ("api", "/x", 4, None, 1), ("api", "/x", 7, 0.2, 1)], panel)
+    increments = spark.createDataFrame([("api", "/x", 3), ("api", "/x", 7), ("api", "/y", 9)], "job string, endpoint string, k long")
+    rows = latency.every_instant(panel, increments, end_k=10)
+    expected = [("/x", k, 0.2 if k == 7 else None) for k in range(4, 11)] + [("/y", 10, None)]
+    assert sorted((r.endpoint, r.k, r.seconds) for r in rows.collect()) == expected
+    rows.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Generate") < plan.index("Exchange")  # they are neither sorted nor sent to other tasks
