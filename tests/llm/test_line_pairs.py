@@ -62,3 +62,13 @@ def test_only_rows_without_a_close_one_are_left_out(monkeypatch, rows_at_once):
 
 def test_no_rows_give_no_rows():
     assert sum(len(batch) for batch in lines._with_close_ones(iter([]))) == 0
+
+
+def test_comparisons_that_end_early_are_exact(monkeypatch):
+    monkeypatch.setattr(lines, "STEPS_BETWEEN_CHECKS", 3)
+    draw = random.Random(5)
+    for _ in range(500):
+        a, b = ("".join(draw.choices("abc", k=draw.randrange(30))) for _ in range(2))
+        distance = edit_distance(a, b)
+        assert lines.edits_within(a, b, distance)
+        assert distance == 0 or not lines.edits_within(a, b, distance - 1)
